@@ -85,8 +85,10 @@ def tier_note(level: Column, thresholds=RELAX_THRESHOLDS) -> Column:
             .when(level == 3 + n, F.lit(NOTE_OTHER_CLUSTERS)).otherwise(F.lit(NOTE_CHEAPEST)))
 
 
-RANK_ORDER = [F.col("score").asc_nulls_last(), F.col("rent_to_income").asc_nulls_last(),
-              F.col("bezirk").asc(), F.col("ortsteil").asc()]
+def rank_order() -> list[Column]:
+    """Order within a tier: score, then ratio (NULLs last), then the area key."""
+    return [F.col("score").asc_nulls_last(), F.col("rent_to_income").asc_nulls_last(),
+            F.col("bezirk").asc(), F.col("ortsteil").asc()]
 
 
 def top_in_first_tier(scored: DataFrame, k: int) -> DataFrame:
@@ -96,6 +98,6 @@ def top_in_first_tier(scored: DataFrame, k: int) -> DataFrame:
     the ranking is a global top-k (``TakeOrderedAndProject``).
     """
     best = scored.select(F.min("level")).scalar()
-    top = scored.where(F.col("level") == best).orderBy(*RANK_ORDER).limit(k)
-    w = Window.orderBy(*RANK_ORDER)
+    top = scored.where(F.col("level") == best).orderBy(*rank_order()).limit(k)
+    w = Window.orderBy(*rank_order())
     return top.withColumn("rank", F.row_number().over(w))

@@ -127,7 +127,7 @@ def recommend_profiles(profiles: DataFrame, areas: DataFrame, n_areas: int, k_ma
         "score": R.score_expr(F.col("rent_to_income"), F.col("_amen")),
         "level": R.tier_level(pref, aff, F.col("rent_to_income"), F.col("relax")),
     })
-    order = R.RANK_ORDER
+    order = R.rank_order()
     w_tier = Window.partitionBy(*PROFILE_COLS, "level").orderBy(*order)
     top = pairs.withColumn("_r", F.row_number().over(w_tier)).where(F.col("_r") <= k_max)
     best = F.min("level").over(Window.partitionBy(*PROFILE_COLS))
