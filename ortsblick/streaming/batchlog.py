@@ -1,0 +1,83 @@
+"""Idempotent micro-batch output for ``foreachBatch`` sinks.
+
+Each micro-batch writes its tables under a fresh attempt folder and then
+appends one commit record (batch id and paths).  Readers only see committed
+attempts, and the first commit of a batch id wins, so a batch re-run after a
+failure or a restart never adds rows twice.  Nothing is overwritten or
+deleted.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMIT = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("table", T.StringType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+def stable_id(text: str) -> str:
+    """Short stable id of an input location, used to name state folders."""
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
+
+
+class BatchLog:
+    """Append-only, batch-idempotent tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            c = self.spark.read.schema(_COMMIT).json(f"{self.root}/_commits")
+            c.limit(1).collect()
+            return c
+        except Exception:  # nothing committed yet
+            return None
+
+    def committed_batches(self) -> set[int]:
+        c = self._commits()
+        if c is None:
+            return set()
+        return {r[0] for r in c.select("batch_id").distinct().collect()}
+
+    def paths(self, table: str) -> list[str]:
+        """Committed data paths of ``table`` (first commit per batch id)."""
+        c = self._commits()
+        if c is None:
+            return []
+        rows = (c.where(F.col("table") == table).groupBy("batch_id")
+                .agg(F.min("path").alias("path")).collect())
+        return sorted(r["path"] for r in rows)
+
+    def read(self, table: str, schema: T.StructType) -> DataFrame:
+        """Union of the committed batches of ``table`` (empty with ``schema`` if none)."""
+        ps = self.paths(table)
+        if not ps:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*ps)
+
+    def write(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
+        """Write all ``tables`` of one batch, then commit them together.
+
+        Returns False (and writes nothing) when the batch id is already committed.
+        """
+        if batch_id in self.committed_batches():
+            return False
+        attempt = uuid.uuid4().hex[:12]
+        records = []
+        for name, df in tables.items():
+            path = f"{self.root}/{name}/batch={batch_id}/attempt={attempt}"
+            df.write.mode("errorifexists").parquet(path)
+            records.append((batch_id, name, path))
+        self.spark.createDataFrame(records, _COMMIT).coalesce(1).write.mode("append") \
+            .json(f"{self.root}/_commits")
+        return True
