@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ortsblick.functions.rent import interpolate_rent
 from ortsblick.operators import affordability as R
+from ortsblick.plans import sqlparts as Q
 from ortsblick.plans.areas import final_area_master
 
 KEYS = ["bezirk", "ortsteil"]
@@ -49,3 +50,25 @@ def top_affordable_areas(spark: SparkSession, base: str, k: int = 5) -> DataFram
     return top.select(
         F.col("rank").cast("int").alias("rank"), *KEYS, "rent_per_m2", "est_monthly_rent",
         "rent_to_income", "score", R.tier_note(F.col("level")).alias("note"))
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the test suite.
+RENT_PER_M2_SQL = (f"SELECT bezirk, ortsteil, subdistrict_avg_mietspiegel_classification AS rent_class, "
+                   f"{Q.rent_curve('subdistrict_avg_mietspiegel_classification')} AS rent_per_m2 "
+                   f"FROM ({Q.FINAL_MASTER_BODY})")
+AREA_AFFORDABILITY_SQL = (f"SELECT bezirk, ortsteil, rpm2 AS rent_per_m2, est AS est_monthly_rent, "
+                          f"ratio AS rent_to_income, affordable FROM ({Q.AFFORDABILITY_BODY})")
+AREA_SCORES_SQL = (f"SELECT bezirk, ortsteil, ratio AS rent_to_income, score "
+                   f"FROM ({Q.AFFORDABILITY_BODY})")
+TOP_AFFORDABLE_AREAS_SQL = f"""
+WITH a AS (SELECT *, CASE WHEN affordable THEN 1 WHEN ratio <= 0.32 THEN 2 WHEN ratio <= 0.35 THEN 3
+                          WHEN ratio <= 0.40 THEN 4 ELSE 5 END AS level FROM ({Q.AFFORDABILITY_BODY})),
+t AS (SELECT * FROM a WHERE level = (SELECT min(level) FROM a))
+SELECT CAST(rank AS INTEGER) AS rank, bezirk, ortsteil, rpm2 AS rent_per_m2, est AS est_monthly_rent,
+       ratio AS rent_to_income, score,
+       CASE level WHEN 1 THEN 'exact_match' WHEN 2 THEN 'relaxed_threshold_0.32'
+            WHEN 3 THEN 'relaxed_threshold_0.35' WHEN 4 THEN 'relaxed_threshold_0.40'
+            ELSE 'no_affordable_in_cluster' END AS note
+FROM (SELECT *, row_number() OVER (ORDER BY score ASC NULLS LAST, ratio ASC NULLS LAST, bezirk,
+                                   ortsteil) AS rank FROM t)
+WHERE rank <= 5"""

@@ -13,6 +13,7 @@ from ortsblick.functions.keys import merge_key, norm_de, slug, slug_norm, strip_
 from ortsblick.functions.numbers import nan_to_null, parse_decimal
 from ortsblick.operators import areas as A
 from ortsblick.operators import poi as P
+from ortsblick.plans import sqlparts as Q
 from ortsblick.session import output_root
 from ortsblick.sources.store import publish_and_read
 from ortsblick.sources.tables import Inputs
@@ -128,3 +129,31 @@ def area_register_clean(spark: SparkSession, base: str) -> DataFrame:
         merge_key("bezirk").alias("bezirk_norm"), merge_key("ortsteil").alias("ortsteil_norm"))
     w = Window.partitionBy("subdistrict_id", "ortsteil_norm").orderBy("subdistrict_id", "bezirk")
     return out.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the test suite.
+STREET_LOOKUP_SQL = Q.STREET_LOOKUP_BODY
+POPULATION_PIVOT_SQL = Q.POPULATION_PIVOT_BODY
+POPULATION_SHARES_SQL = Q.POPULATION_SHARES_FINAL
+AREA_RENT_INCOME_SQL = Q.RENT_INCOME_BODY
+AREA_MASTER_SQL = Q.AREA_MASTER_BODY
+COERCE_INCOME_FIELDS_SQL = (
+    f"SELECT {Q.trim_ws('plr')} AS plr, {Q.parse_decimal('full_time_employees')} AS full_time_employees, "
+    "CASE WHEN isnan(median_income_eur) THEN NULL ELSE median_income_eur END AS median_income_eur, "
+    f"full_time_employees IS NOT NULL AND ({Q.parse_decimal('full_time_employees')}) IS NULL "
+    "AS bad_employees FROM plr_income")
+SPELLING_NORM_DE_SQL = (
+    f"SELECT subdistrict_id, {Q.norm_de('bezirk')} AS bezirk_std, {Q.norm_de('ortsteil')} AS ortsteil_std "
+    "FROM area_register")
+UNIQUE_AREA_REFERENCE_SQL = f"""
+SELECT subdistrict_id, district_id, bezirk, ortsteil, ortsteil_alias, bezirk_std, ortsteil_std, n_ids
+FROM (SELECT *, row_number() OVER (PARTITION BY bezirk_std, ortsteil_std ORDER BY subdistrict_id) AS rn,
+             count(*) OVER (PARTITION BY bezirk_std, ortsteil_std) AS n_ids
+      FROM (SELECT *, {Q.norm_de('bezirk')} AS bezirk_std, {Q.norm_de('ortsteil')} AS ortsteil_std
+            FROM area_register))
+WHERE rn = 1"""
+AREA_NAME_KEYS_SQL = f"""
+SELECT raw, {Q.merge_key('raw')} AS key, CAST(count(DISTINCT src) AS INTEGER) AS n_sources
+FROM (SELECT ortsteil AS raw, 1 AS src FROM population_cube
+      UNION ALL SELECT stadtteil, 2 FROM street_directory
+      UNION ALL SELECT ortsteil, 3 FROM area_register) WHERE raw IS NOT NULL GROUP BY raw"""

@@ -1,10 +1,29 @@
-"""Reference SQL (DuckDB dialect) stating the results of the simpler jobs.
+"""Reference SQL (DuckDB dialect) of the jobs whose result plain SQL can state.
 
-Each entry computes, over the raw tables registered as views under their own
-names, exactly what the job of the same name returns.  The test suite runs
-both and compares them.
+Each statement runs over the raw tables registered as views under their own
+names and returns exactly what the job of the same name returns.  The SQL
+itself lives beside each job; this module only collects it.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from ortsblick.plans import affordability, areas, poi
+
+ORACLE_SQL: dict[str, str] = {
+    "street_lookup": areas.STREET_LOOKUP_SQL,
+    "population_pivot": areas.POPULATION_PIVOT_SQL,
+    "population_shares": areas.POPULATION_SHARES_SQL,
+    "area_rent_income": areas.AREA_RENT_INCOME_SQL,
+    "area_master_build": areas.AREA_MASTER_SQL,
+    "coerce_income_fields": areas.COERCE_INCOME_FIELDS_SQL,
+    "spelling_norm_de": areas.SPELLING_NORM_DE_SQL,
+    "unique_area_reference": areas.UNIQUE_AREA_REFERENCE_SQL,
+    "area_name_keys": areas.AREA_NAME_KEYS_SQL,
+    "poi_tag_counts": poi.POI_TAG_COUNTS_SQL,
+    "poi_group_counts": poi.POI_GROUP_COUNTS_SQL,
+    "poi_area_counts": poi.POI_AREA_COUNTS_SQL,
+    "rent_per_m2_by_area": affordability.RENT_PER_M2_SQL,
+    "area_affordability": affordability.AREA_AFFORDABILITY_SQL,
+    "area_scores": affordability.AREA_SCORES_SQL,
+    "top_affordable_areas": affordability.TOP_AFFORDABLE_AREAS_SQL,
+}
