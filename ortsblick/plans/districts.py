@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ortsblick.functions.keys import canonical_district, district_base_key, strip_ws
 from ortsblick.functions.numbers import is_decimal_text, parse_sheet_value, strip_to_numeric
+from ortsblick.plans import sqlparts as Q
 from ortsblick.session import output_root
 from ortsblick.sources.store import publish, publish_and_read
 from ortsblick.sources.tables import Inputs
@@ -200,3 +201,21 @@ def promote_numeric_values(spark: SparkSession, base: str) -> DataFrame:
                  F.count_if(F.col("value").isNotNull() & ~ok).alias("n_failed"))
             .select("source", "indicator", (F.col("n_failed") == 0).alias("numeric"),
                     "n_values", "n_failed"))
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the test suite.
+DISTRICT_NAME_CANONICAL_SQL = (
+    "SELECT raw, replace(" + Q.trim_ws("lower(replace(replace(replace(raw, 'ö', 'oe'), 'Ö', 'oe'), "
+                                       "'.', ''))") + ", ' ', '-') AS canonical "
+    "FROM (SELECT DISTINCT bezirk AS raw FROM district_sources WHERE bezirk IS NOT NULL)")
+INDICATOR_HEADERS_SQL = (
+    "SELECT source, indicator, lower(translate(replace(" + Q.trim_ws("indicator")
+    + ", 'ß', 'ss'), ' -' || chr(9) || chr(10), '____')) AS name, count(*) AS n_rows "
+    "FROM district_sources GROUP BY source, indicator")
+PROMOTE_NUMERIC_SQL = r"""
+SELECT source, indicator, n_failed = 0 AS numeric, n_values, n_failed
+FROM (SELECT source, indicator, count(value) AS n_values,
+             count(*) FILTER (WHERE value IS NOT NULL AND NOT regexp_matches(
+                 regexp_replace(value, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$'))
+             AS n_failed
+      FROM district_sources GROUP BY source, indicator)"""

@@ -11,6 +11,7 @@ from ortsblick.operators.areas import BAND_COLUMNS, BAND_PREFIX
 from ortsblick.operators.poi import POI_COLUMNS
 from ortsblick.operators.stats import to_long, with_rank
 from ortsblick.plans.areas import final_area_master
+from ortsblick.plans import sqlparts as Q
 from ortsblick.plans.poi import poi_rates_per_1k
 
 KEYS = ["bezirk", "ortsteil"]
@@ -163,3 +164,19 @@ def top_areas_by_amenity_richness(spark: SparkSession, base: str, n: int = 10) -
     order = [F.col("amenity_richness").desc_nulls_last(), F.col("bezirk"), F.col("ortsteil")]
     top = r.orderBy(*order).limit(n).select(*KEYS, "amenity_richness")
     return with_rank(top, order).select("rank", *KEYS, "amenity_richness")
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the test suite.
+_BAND_SUM = " + ".join(f"coalesce({c}, 0)" for c in BAND_COLUMNS)
+POPULATION_SANITY_SQL = (
+    f"SELECT bezirk, ortsteil, total_population, CAST({_BAND_SUM} AS DOUBLE) AS age_group_sum, "
+    f"total_population - ({_BAND_SUM}) AS pop_diff FROM ({Q.FINAL_MASTER_BODY})")
+AREA_CATEGORY_COUNTS_SQL = f"""
+SELECT classification_category, n,
+       CAST(row_number() OVER (ORDER BY n DESC, classification_category ASC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT classification_category, count(*) AS n FROM ({Q.FINAL_MASTER_BODY})
+      GROUP BY classification_category)"""
+TOP_AREAS_BY_POPULATION_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, bezirk, ortsteil, total_population
+FROM (SELECT *, row_number() OVER (ORDER BY total_population DESC NULLS LAST, bezirk, ortsteil) AS rank
+      FROM ({Q.FINAL_MASTER_BODY})) WHERE rank <= 15"""

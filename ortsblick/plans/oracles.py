@@ -7,7 +7,7 @@ itself lives beside each job; this module only collects it.
 
 from __future__ import annotations
 
-from ortsblick.plans import affordability, areas, poi
+from ortsblick.plans import affordability, areas, districts, features, poi, quality, recommend
 
 ORACLE_SQL: dict[str, str] = {
     "street_lookup": areas.STREET_LOOKUP_SQL,
@@ -26,4 +26,12 @@ ORACLE_SQL: dict[str, str] = {
     "area_affordability": affordability.AREA_AFFORDABILITY_SQL,
     "area_scores": affordability.AREA_SCORES_SQL,
     "top_affordable_areas": affordability.TOP_AFFORDABLE_AREAS_SQL,
+    "district_name_canonical": districts.DISTRICT_NAME_CANONICAL_SQL,
+    "indicator_headers_standardized": districts.INDICATOR_HEADERS_SQL,
+    "promote_numeric_values": districts.PROMOTE_NUMERIC_SQL,
+    "household_sizes": recommend.HOUSEHOLD_SIZES_SQL,
+    "duplicate_key_report": quality.DUPLICATE_KEY_REPORT_SQL,
+    "population_sanity": features.POPULATION_SANITY_SQL,
+    "area_category_counts": features.AREA_CATEGORY_COUNTS_SQL,
+    "top_areas_by_population": features.TOP_AREAS_BY_POPULATION_SQL,
 }

@@ -13,6 +13,7 @@ from ortsblick.plans.features import (CLASS_COL, FEATURE_COLUMNS, INCOME_COL, KE
                                       area_features, master_with_features)
 from ortsblick.plans.poi import RATE_COLUMNS, poi_rates_per_1k
 from ortsblick.plans.areas import final_area_master
+from ortsblick.plans import sqlparts as Q
 from ortsblick.session import checkpoint_root
 from ortsblick.sources.tables import Inputs
 
@@ -270,3 +271,13 @@ def approx_rate_percentiles(spark: SparkSession, base: str) -> DataFrame:
         F.col("_v"), F.array_repeat(F.lit(None).cast("double"), len(APPROX_PS)))).alias("_i", "value"))
     ps = F.array(*[F.lit(p) for p in APPROX_PS])
     return rows.select("column", ps[F.col("_i")].alias("p"), "value", "n")
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the test suite.
+DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"check\", CAST(sum(c) AS BIGINT) AS n_rows, count(*) AS n_keys, "
+    f"count(*) FILTER (WHERE c > 1) AS n_dup_keys, CAST(sum(c) - count(*) AS BIGINT) AS surplus "
+    f"FROM (SELECT count(*) AS c FROM {t} GROUP BY {k})"
+    for t, k in [("poi_features", "osm_type, osm_id, fetched_for"), ("households", "request_id"),
+                 ("questions", "question_id"),
+                 ("population_cube", "bezirk, ortsteil, age_group, gender"), ("plr_income", "plr")])

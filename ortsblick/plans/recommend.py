@@ -19,6 +19,7 @@ from ortsblick.functions.keys import trim_lower
 from ortsblick.functions.rent import interpolate_rent
 from ortsblick.operators import affordability as R
 from ortsblick.plans.areas import final_area_master
+from ortsblick.plans import sqlparts as Q
 from ortsblick.session import checkpoint_root, output_root
 from ortsblick.sources.store import publish_and_read
 from ortsblick.sources.tables import Inputs
@@ -207,3 +208,16 @@ def household_rerank(spark: SparkSession, base: str) -> DataFrame:
         F.col("rank"))
     return rows.select("request_id", F.row_number().over(order_w).cast("int").alias("new_rank"),
                        "rank", *KEYS, "hh_match_score")
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the test suite.
+HOUSEHOLD_SIZES_SQL = f"""
+SELECT request_id, required_m2,
+       CAST(CASE WHEN size_m2 IS NOT NULL THEN size_m2 WHEN t = 'wg' THEN 18 ELSE required_m2 END
+            AS INTEGER) AS priced_m2
+FROM (SELECT request_id, size_m2, t,
+             CAST(CASE t WHEN 'single' THEN 35 WHEN 'couple' THEN 55
+                         WHEN 'family' THEN 55 + 15 * coalesce(children, 0)
+                         WHEN 'wg' THEN 18 * coalesce(wg_people, 3) WHEN 'senior' THEN 40
+                         ELSE 35 END AS INTEGER) AS required_m2
+      FROM (SELECT DISTINCT ON (request_id) *, {Q.trim_lower('hh_type')} AS t FROM households))"""
