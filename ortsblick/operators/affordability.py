@@ -92,12 +92,13 @@ def rank_order() -> list[Column]:
 
 
 def top_in_first_tier(scored: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` rows of the first non-empty tier of one area table.
+    """Top ``k`` rows of the first non-empty tier of one area table, in one pass.
 
-    The minimum level is a scalar subquery, so the plan stays one lazy query;
-    the ranking is a global top-k (``TakeOrderedAndProject``).
+    A top-k per tier (a window limited to ``k`` rows, applied map-side before
+    the shuffle) leaves at most ``k`` rows per tier; the lowest tier among
+    those few rows is the first non-empty one.  The input is read once.
     """
-    best = scored.select(F.min("level")).scalar()
-    top = scored.where(F.col("level") == best).orderBy(*rank_order()).limit(k)
-    w = Window.orderBy(*rank_order())
-    return top.withColumn("rank", F.row_number().over(w))
+    w = Window.partitionBy("level").orderBy(*rank_order())
+    top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    best = F.min("level").over(Window.partitionBy(F.lit(0)))
+    return top.withColumn("_best", best).where(F.col("level") == F.col("_best")).drop("_best")

@@ -11,7 +11,8 @@ OUTPUT_CONF = "spark.ortsblick.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "ortsblick",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     On a cluster ``master`` stays ``None`` so the launcher decides.  Adaptive
@@ -29,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "ortsblick",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
