@@ -19,7 +19,7 @@ from ortsblick.operators.areas import AGE_GROUPS, BAND_COLUMNS, BAND_PREFIX
 from ortsblick.operators.poi import POI_COLUMNS
 from ortsblick.plans.areas import final_area_master, unique_area_reference_df
 from ortsblick.plans.districts import district_master, tourism_with_changes
-from ortsblick.session import output_root
+from ortsblick.session import checkpoint_root, output_root
 from ortsblick.sources.store import publish_and_read
 from ortsblick.sources.tables import Inputs
 
@@ -92,8 +92,10 @@ def district_ids(spark: SparkSession, base: str) -> DataFrame:
     return reg.select("district_id", district_base_key("bezirk").alias("bezirk")).distinct()
 
 
-def district_tourism_fact_df(spark: SparkSession, base: str) -> DataFrame:
-    t = tourism_with_changes(spark, base).where(F.col("year") == SNAPSHOT_YEAR)
+def district_tourism_fact_df(spark: SparkSession, base: str,
+                             tourism: DataFrame | None = None) -> DataFrame:
+    t = (tourism if tourism is not None else tourism_with_changes(spark, base)) \
+        .where(F.col("year") == SNAPSHOT_YEAR)
     j = t.join(district_ids(spark, base), "bezirk")
     return j.select(
         pad_id("district_id", 2).alias("district_id"), F.lit(SNAPSHOT_YEAR).alias("year"),
@@ -108,8 +110,9 @@ def district_tourism_fact(spark: SparkSession, base: str) -> DataFrame:
                             "fact_district_tourism", cluster_by=["district_id"])
 
 
-def district_indicator_fact_df(spark: SparkSession, base: str) -> DataFrame:
-    m = district_master(spark, base).where(~F.col("source").isin("tourism_totals", "tourism_changes"))
+def district_indicator_fact_df(spark: SparkSession, base: str,
+                               master: DataFrame | None = None) -> DataFrame:
+    m = (master if master is not None else district_master(spark, base)).where(~F.col("source").isin("tourism_totals", "tourism_changes"))
     j = m.join(district_ids(spark, base), "bezirk")
     return j.select(pad_id("district_id", 2).alias("district_id"),
                     F.lit(SNAPSHOT_YEAR).alias("year"), "source", "indicator", "value")
@@ -131,8 +134,9 @@ def master_with_ids(spark: SparkSession, base: str) -> DataFrame:
     return j.withColumn("subdistrict_id", pad_id("subdistrict_id", 3))
 
 
-def area_demographics_fact_df(spark: SparkSession, base: str) -> DataFrame:
-    m = master_with_ids(spark, base)
+def area_demographics_fact_df(spark: SparkSession, base: str,
+                              with_ids: DataFrame | None = None) -> DataFrame:
+    m = with_ids if with_ids is not None else master_with_ids(spark, base)
     total, youth, senior = (F.col("total_population"), F.col("subdistrict_youth_population"),
                             F.col("subdistrict_senior_population"))
     return m.select(
@@ -152,8 +156,10 @@ def area_demographics_fact(spark: SparkSession, base: str) -> DataFrame:
                             "fact_area_demographics", cluster_by=["subdistrict_id"])
 
 
-def area_age_fact_df(spark: SparkSession, base: str) -> DataFrame:
-    m = master_with_ids(spark, base).select("subdistrict_id", *BAND_COLUMNS)
+def area_age_fact_df(spark: SparkSession, base: str,
+                     with_ids: DataFrame | None = None) -> DataFrame:
+    m = (with_ids if with_ids is not None else master_with_ids(spark, base)) \
+        .select("subdistrict_id", *BAND_COLUMNS)
     long = m.unpivot("subdistrict_id", BAND_COLUMNS, "band", "population")
     return long.where(F.col("population").isNotNull()).select(
         "subdistrict_id", F.lit(SNAPSHOT_YEAR).alias("year"),
@@ -167,9 +173,11 @@ def area_age_fact(spark: SparkSession, base: str) -> DataFrame:
                             "fact_area_age", cluster_by=["subdistrict_id", "age_band_label"])
 
 
-def area_age_group_fact_df(spark: SparkSession, base: str) -> DataFrame:
+def area_age_group_fact_df(spark: SparkSession, base: str,
+                           age_fact: DataFrame | None = None) -> DataFrame:
     bands = F.broadcast(age_band_frame(spark).select("age_band_id", F.col("label").alias("age_band_label")))
-    return area_age_fact_df(spark, base).join(bands, "age_band_label").select(
+    facts = age_fact if age_fact is not None else area_age_fact_df(spark, base)
+    return facts.join(bands, "age_band_label").select(
         "subdistrict_id", "age_band_id", "population")
 
 
@@ -179,8 +187,10 @@ def area_age_group_fact(spark: SparkSession, base: str) -> DataFrame:
                             "fact_area_age_group", cluster_by=["subdistrict_id", "age_band_id"])
 
 
-def area_poi_fact_df(spark: SparkSession, base: str) -> DataFrame:
-    m = master_with_ids(spark, base).select("subdistrict_id", *POI_COLUMNS)
+def area_poi_fact_df(spark: SparkSession, base: str,
+                     with_ids: DataFrame | None = None) -> DataFrame:
+    m = (with_ids if with_ids is not None else master_with_ids(spark, base)) \
+        .select("subdistrict_id", *POI_COLUMNS)
     long = m.unpivot("subdistrict_id", POI_COLUMNS, "poi_name", "poi_count")
     return long.where(F.col("poi_count").isNotNull()).select(
         "subdistrict_id", F.lit(SNAPSHOT_YEAR).alias("year"), "poi_name",
@@ -194,13 +204,42 @@ def area_poi_fact(spark: SparkSession, base: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
-    """Rewrite every dimension and fact; returns (table, rows) of the new runs."""
-    jobs = [age_band_dimension, subdistrict_dimension, district_dimension,
-            district_tourism_fact, district_indicator_fact, area_demographics_fact,
-            area_age_fact, area_age_group_fact, area_poi_fact]
-    parts = [job(spark, base).groupBy().count().select(F.lit(job.__name__).alias("table"),
-                                                       F.col("count").alias("rows"))
-             for job in jobs]
+    """Rewrite every dimension and fact; returns (table, rows) of the new runs.
+
+    The shared inputs (area master with ids, district master, tourism) are
+    computed once and checkpointed, so the map features and sheets are read
+    and aggregated once per refresh instead of once per fact.
+    """
+    checkpoint_root(spark)
+    root = output_root(spark)
+    with_ids = master_with_ids(spark, base).checkpoint()
+    dmaster = district_master(spark, base).checkpoint()
+    tourism = tourism_with_changes(spark, base).checkpoint()
+    age = publish_and_read(area_age_fact_df(spark, base, with_ids), root, "fact_area_age",
+                           cluster_by=["subdistrict_id", "age_band_label"])
+    tables = {
+        "age_band_dimension": age_band_dimension(spark, base),
+        "subdistrict_dimension": subdistrict_dimension(spark, base),
+        "district_dimension": district_dimension(spark, base),
+        "district_tourism_fact": publish_and_read(
+            district_tourism_fact_df(spark, base, tourism), root, "fact_district_tourism",
+            cluster_by=["district_id"]),
+        "district_indicator_fact": publish_and_read(
+            district_indicator_fact_df(spark, base, dmaster), root, "fact_district_indicator",
+            cluster_by=["district_id"]),
+        "area_demographics_fact": publish_and_read(
+            area_demographics_fact_df(spark, base, with_ids), root, "fact_area_demographics",
+            cluster_by=["subdistrict_id"]),
+        "area_age_fact": age,
+        "area_age_group_fact": publish_and_read(
+            area_age_group_fact_df(spark, base, age), root, "fact_area_age_group",
+            cluster_by=["subdistrict_id", "age_band_id"]),
+        "area_poi_fact": publish_and_read(
+            area_poi_fact_df(spark, base, with_ids), root, "fact_area_poi",
+            cluster_by=["subdistrict_id", "poi_name"]),
+    }
+    parts = [df.groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"))
+             for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
