@@ -180,3 +180,8 @@ TOP_AREAS_BY_POPULATION_SQL = f"""
 SELECT CAST(rank AS INTEGER) AS rank, bezirk, ortsteil, total_population
 FROM (SELECT *, row_number() OVER (ORDER BY total_population DESC NULLS LAST, bezirk, ortsteil) AS rank
       FROM ({Q.FINAL_MASTER_BODY})) WHERE rank <= 15"""
+AREA_FEATURES_SQL = Q.AREA_FEATURES_BODY
+TOP_AREAS_BY_AMENITY_RICHNESS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, bezirk, ortsteil, amenity_richness
+FROM (SELECT *, row_number() OVER (ORDER BY amenity_richness DESC NULLS LAST, bezirk, ortsteil) AS rank
+      FROM ({Q.POI_RATES_BODY})) WHERE rank <= 10"""

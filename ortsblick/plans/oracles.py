@@ -34,4 +34,9 @@ ORACLE_SQL: dict[str, str] = {
     "population_sanity": features.POPULATION_SANITY_SQL,
     "area_category_counts": features.AREA_CATEGORY_COUNTS_SQL,
     "top_areas_by_population": features.TOP_AREAS_BY_POPULATION_SQL,
+    "poi_rates_per_1k": poi.POI_RATES_SQL,
+    "area_features": features.AREA_FEATURES_SQL,
+    "top_areas_by_amenity_richness": features.TOP_AREAS_BY_AMENITY_RICHNESS_SQL,
+    "feature_describe": quality.FEATURE_DESCRIBE_SQL,
+    "linear_trend": quality.LINEAR_TREND_SQL,
 }

@@ -281,3 +281,25 @@ DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(
     for t, k in [("poi_features", "osm_type, osm_id, fetched_for"), ("households", "request_id"),
                  ("questions", "question_id"),
                  ("population_cube", "bezirk, ortsteil, age_group, gender"), ("plr_income", "plr")])
+_RATES_LONG = (f"SELECT bezirk, ortsteil, \"column\", CAST(value AS DOUBLE) AS value FROM "
+               f"(UNPIVOT ({Q.POI_RATES_BODY}) ON {', '.join(Q.RATE_COLUMNS)} "
+               f"INTO NAME \"column\" VALUE value)")
+FEATURE_DESCRIBE_SQL = f"""
+SELECT "column", n, mean, std, min, p[1] AS p01, p[2] AS p05, p[3] AS p25, p[4] AS p50, p[5] AS p75,
+       p[6] AS p95, p[7] AS p99, max,
+       CAST(row_number() OVER (ORDER BY mean DESC NULLS LAST, "column") AS INTEGER) AS rank
+FROM (SELECT "column", count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
+             min(value) AS min, max(value) AS max,
+             quantile_cont(value, [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]) AS p
+      FROM ({_RATES_LONG}) GROUP BY "column")"""
+_TREND = " UNION ALL ".join(
+    f"SELECT '{y}' AS y, '{x}' AS x, count(*) AS n, covar_samp({x}, {y}) AS c, var_samp({x}) AS v, "
+    f"avg({x}) AS mx, avg({y}) AS my FROM (SELECT * FROM ({Q.AREA_FEATURES_BODY}) JOIN "
+    f"({Q.FINAL_MASTER_BODY}) USING (bezirk, ortsteil)) WHERE {x} IS NOT NULL AND {y} IS NOT NULL"
+    for y, x in [("subdistrict_avg_median_income_eur", "subdistrict_avg_mietspiegel_classification"),
+                 ("total_pois", "total_population"),
+                 ("rent_to_income_ratio", "subdistrict_avg_mietspiegel_classification")])
+LINEAR_TREND_SQL = f"""
+SELECT y, x, CASE WHEN n >= 2 AND v > 0 THEN c / v END AS slope,
+       my - (CASE WHEN n >= 2 AND v > 0 THEN c / v END) * mx AS intercept, n
+FROM ({_TREND})"""

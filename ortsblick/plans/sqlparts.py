@@ -164,3 +164,40 @@ FROM (SELECT *, CASE WHEN subdistrict_avg_median_income_eur IS NULL
       FROM (SELECT *, rpm2 * 60.0 AS est
             FROM (SELECT *, {rent_curve('subdistrict_avg_mietspiegel_classification')} AS rpm2
                   FROM ({FINAL_MASTER_BODY}))))"""
+
+RATE_COLUMNS = [f"{p}_per_1k" for p in POI_COLUMNS]
+FOOD = ["supermarket", "cafes", "bakeries", "restaurant", "confectionery", "ice_cream", "greengrocer"]
+
+
+def _plus(cols: list[str]) -> str:
+    return " + ".join(cols)
+
+
+POI_RATES_BODY = f"""
+SELECT bezirk, ortsteil, total_population, {', '.join(f"{r}" for r in RATE_COLUMNS)},
+       {' + '.join(f"coalesce({r}, 0)" for r in RATE_COLUMNS)} AS amenity_richness,
+       CASE WHEN ({_plus(POI_COLUMNS)}) = 0 THEN NULL
+            ELSE CAST(({_plus(FOOD)}) AS DOUBLE) / ({_plus(POI_COLUMNS)}) END AS food_share
+FROM (SELECT *, {', '.join(f"CASE WHEN total_population IS NULL OR total_population = 0 THEN NULL ELSE {p} * 1000.0 / total_population END AS {p}_per_1k" for p in POI_COLUMNS)}
+      FROM ({FINAL_MASTER_BODY}))"""
+
+_BANDS = [c for _, c in BANDS]
+
+
+def _ratio(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) IS NULL OR ({den}) = 0 THEN NULL ELSE CAST(({num}) AS DOUBLE) / ({den}) END"
+
+
+AREA_FEATURES_BODY = f"""
+SELECT bezirk, ortsteil, age_std_dev, total_pois, green_poi_total,
+       {_ratio('green_poi_total', 'total_pois')} AS green_poi_ratio, food_drink_total,
+       {_ratio('food_drink_total * 1000', 'total_population')} AS food_drink_density, education_total,
+       {_ratio('education_total * 1000', 'total_population')} AS education_density,
+       {_ratio('subdistrict_avg_mietspiegel_classification', 'subdistrict_avg_median_income_eur')} AS rent_to_income_ratio,
+       {_ratio('subdistrict_total_full_time_employees', 'total_population')} AS employment_rate
+FROM (SELECT *, list_aggregate([{', '.join(_BANDS)}], 'stddev_samp') AS age_std_dev,
+             CAST({_plus(POI_COLUMNS)} AS DOUBLE) AS total_pois,
+             CAST(green_space + garden + nature_reserve AS DOUBLE) AS green_poi_total,
+             CAST(restaurant + cafes + bar + nightclub AS DOUBLE) AS food_drink_total,
+             CAST(schools AS DOUBLE) AS education_total
+      FROM ({FINAL_MASTER_BODY}))"""
