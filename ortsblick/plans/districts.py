@@ -219,3 +219,17 @@ FROM (SELECT source, indicator, count(value) AS n_values,
                  regexp_replace(value, '[^0-9.\-]', '', 'g'), '^-?([0-9]+\.?[0-9]*|\.[0-9]+)$'))
              AS n_failed
       FROM district_sources GROUP BY source, indicator)"""
+
+
+def district_enrichment(spark: SparkSession, base: str) -> DataFrame:
+    """Wide district table: one row per district, one column per sheet header.
+
+    Columns are named ``<sheet>__<standard header>`` from the distinct headers
+    (a small list read once); values come from the long district master, so
+    every sheet is joined at once by a single pivot instead of a chain of full
+    outer joins.
+    """
+    m = district_master(spark, base).withColumn(
+        "_col", F.concat_ws("__", F.col("source"), standard_header("indicator")))
+    names = sorted(r[0] for r in m.select("_col").distinct().collect())
+    return m.groupBy("bezirk").pivot("_col", names).agg(F.first("value"))

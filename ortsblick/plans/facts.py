@@ -25,7 +25,7 @@ def read_fact_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``key`` is the object key for keyed documents and NULL for record lists.
     """
-    docs = spark.read.option("wholetext", "true").text(path).select(
+    docs = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value"))
     as_map = F.from_json("value", T.MapType(T.StringType(), FACT_RECORD))
     as_list = F.from_json("value", T.ArrayType(FACT_RECORD))
@@ -64,7 +64,7 @@ def area_fact_index(records: DataFrame) -> DataFrame:
 
 def read_credits(spark: SparkSession, path: str) -> DataFrame:
     """(district slug, credits array) from documents mapping slugs to credit lists."""
-    docs = spark.read.option("wholetext", "true").text(path)
+    docs = spark.read.text(path, wholetext=True)
     m = F.from_json("value", T.MapType(T.StringType(), T.ArrayType(T.StringType())))
     return docs.select(F.explode(m).alias("district_slug", "credits"))
 

@@ -11,7 +11,7 @@ from ortsblick.operators import stats as ST
 from ortsblick.operators.poi import POI_COLUMNS
 from ortsblick.plans.features import (CLASS_COL, FEATURE_COLUMNS, INCOME_COL, KEYS,
                                       area_features, master_with_features)
-from ortsblick.plans.poi import RATE_COLUMNS, poi_rates_per_1k
+from ortsblick.plans.poi import RATE_COLUMNS, add_rates, poi_rates_per_1k
 from ortsblick.plans.areas import final_area_master
 from ortsblick.plans import sqlparts as Q
 from ortsblick.session import checkpoint_root
@@ -303,3 +303,41 @@ LINEAR_TREND_SQL = f"""
 SELECT y, x, CASE WHEN n >= 2 AND v > 0 THEN c / v END AS slope,
        my - (CASE WHEN n >= 2 AND v > 0 THEN c / v END) * mx AS intercept, n
 FROM ({_TREND})"""
+
+
+ANOMALY_P99_RATES = ["supermarket_per_1k", "cafes_per_1k", "green_space_per_1k"]
+
+
+def area_anomaly_report(spark: SparkSession, base: str) -> DataFrame:
+    """Areas with a data-quality or outlier flag, with their counts and rates.
+
+    Flags: missing or non-positive population, any NULL or negative POI count,
+    amenity richness above the 95th or below the 5th percentile, and
+    supermarket, cafe or green-space rates above the 99th percentile.  The
+    percentiles are scalar subqueries (one aggregate each over the area table).
+    """
+    r = add_rates(master_with_features(spark, base))
+    rich = F.col("amenity_richness")
+    p95 = r.select(F.percentile("amenity_richness", 0.95)).scalar()
+    p05 = r.select(F.percentile("amenity_richness", 0.05)).scalar()
+    any_null = F.lit(False)
+    any_neg = F.lit(False)
+    for c in POI_COLUMNS:
+        any_null = any_null | F.col(c).isNull()
+        any_neg = any_neg | (F.col(c) < 0)
+    flags = {
+        "missing_pop": F.col("total_population").isNull() | (F.col("total_population") <= 0),
+        "poi_any_null": any_null,
+        "poi_any_negative": any_neg,
+        "amenity_rich_gt_p95": F.coalesce(rich > p95, F.lit(False)),
+        "amenity_rich_lt_p05": F.coalesce(rich < p05, F.lit(False)),
+    }
+    for c in ANOMALY_P99_RATES:
+        p99 = r.select(F.percentile(c, 0.99)).scalar()
+        flags[f"{c}_gt_p99"] = F.coalesce(F.col(c) > p99, F.lit(False))
+    any_flag = F.lit(False)
+    for v in flags.values():
+        any_flag = any_flag | v
+    out = r.select(*KEYS, *[v.alias(k) for k, v in flags.items()], any_flag.alias("any_flag"),
+                   "total_population", *POI_COLUMNS, *RATE_COLUMNS)
+    return out.where("any_flag")
