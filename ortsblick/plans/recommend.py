@@ -95,6 +95,7 @@ def area_candidates(spark: SparkSession, base: str) -> DataFrame:
         interpolate_rent(R.CLASS_COL).alias("rent_per_m2"),
         F.col(R.INCOME_COL).alias("_income"),
         R.amenity_sum(present=m.columns).alias("_amen"),
+        *[F.col(c) for c in RERANK_COLUMNS if c in m.columns],
     ).checkpoint()
 
 
@@ -116,8 +117,12 @@ def pair_profiles_with_areas(profiles: DataFrame, areas: DataFrame, n_areas: int
     return p.join(a, ["k4_cluster", "_salt"]).drop("_salt")
 
 
-def recommend_profiles(profiles: DataFrame, areas: DataFrame, n_areas: int, k_max: int) -> DataFrame:
-    """Top ``k_max`` areas of the first non-empty tier for every profile."""
+def recommend_profiles(profiles: DataFrame, areas: DataFrame, n_areas: int, k_max: int,
+                       extra: list[str] | None = None) -> DataFrame:
+    """Top ``k_max`` areas of the first non-empty tier for every profile.
+
+    ``extra`` area columns are carried to the result.
+    """
     pairs = pair_profiles_with_areas(profiles, areas, n_areas)
     est = F.col("rent_per_m2") * F.col("priced_m2").cast("double")
     pairs = pairs.withColumn("est_monthly_rent", est)
@@ -135,20 +140,21 @@ def recommend_profiles(profiles: DataFrame, areas: DataFrame, n_areas: int, k_ma
     top = top.withColumn("_best", best).where(F.col("level") == F.col("_best"))
     return top.select(*PROFILE_COLS, F.col("_r").cast("int").alias("rank"), *KEYS, "k4_cluster",
                       "rent_per_m2", "est_monthly_rent", "rent_to_income", "score",
-                      R.tier_note(F.col("level")).alias("note"))
+                      R.tier_note(F.col("level")).alias("note"), *(extra or []))
 
 
-def recommendations_for(requests: DataFrame, areas: DataFrame) -> DataFrame:
+def recommendations_for(requests: DataFrame, areas: DataFrame,
+                        extra: list[str] | None = None) -> DataFrame:
     """Recommendations for a batch of distinct requests against an area table."""
     req = with_profile(requests)
     k_max = req.agg(F.max("k")).first()[0] or 0
     n_areas = areas.count()
     profiles = req.select(*PROFILE_COLS).distinct()
-    ranked = recommend_profiles(profiles, areas, n_areas, max(k_max, 1))
+    ranked = recommend_profiles(profiles, areas, n_areas, max(k_max, 1), extra)
     out = req.select("request_id", "k", *PROFILE_COLS).join(ranked, PROFILE_COLS)
     return out.where(F.col("rank") <= F.col("k")).select(
         "request_id", "rank", *KEYS, "k4_cluster", "rent_per_m2", "est_monthly_rent",
-        "rent_to_income", "score", "note")
+        "rent_to_income", "score", "note", *(extra or []))
 
 
 def household_recommendations_df(spark: SparkSession, base: str) -> DataFrame:
@@ -188,9 +194,9 @@ def household_rerank(spark: SparkSession, base: str) -> DataFrame:
     z-scores use the mean and population deviation over the request's own
     rows (windows partitioned by request id, at most k rows each).
     """
-    recs = household_recommendations_df(spark, base)
-    counts = final_area_master(spark, base).select(*KEYS, *RERANK_COLUMNS)
-    rows = recs.join(counts, KEYS).join(weight_map(distinct_requests(spark, base)), "request_id")
+    requests = distinct_requests(spark, base)
+    recs = recommendations_for(requests, area_candidates(spark, base), RERANK_COLUMNS)
+    rows = recs.join(weight_map(requests), "request_id")
     w = Window.partitionBy("request_id")
     score = F.lit(0.0)
     any_weight = F.lit(False)
