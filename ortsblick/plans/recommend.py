@@ -188,15 +188,13 @@ def weight_map(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", *[v.alias(k) for k, v in cols.items()])
 
 
-def household_rerank(spark: SparkSession, base: str) -> DataFrame:
-    """Reorder each request's chosen areas by household preferences.
+def rerank(rows: DataFrame) -> DataFrame:
+    """New order of each request's rows from its weights (``w_<column>``).
 
     z-scores use the mean and population deviation over the request's own
-    rows (windows partitioned by request id, at most k rows each).
+    rows (windows partitioned by request id, at most k rows each).  Without
+    any weight the old order stays.
     """
-    requests = distinct_requests(spark, base)
-    recs = recommendations_for(requests, area_candidates(spark, base), RERANK_COLUMNS)
-    rows = recs.join(weight_map(requests), "request_id")
     w = Window.partitionBy("request_id")
     score = F.lit(0.0)
     any_weight = F.lit(False)
@@ -216,6 +214,13 @@ def household_rerank(spark: SparkSession, base: str) -> DataFrame:
                        "rank", *KEYS, "hh_match_score")
 
 
+def household_rerank(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder each request's chosen areas by household-type and amenity preferences."""
+    requests = distinct_requests(spark, base)
+    recs = recommendations_for(requests, area_candidates(spark, base), RERANK_COLUMNS)
+    return rerank(recs.join(weight_map(requests), "request_id"))
+
+
 # Reference SQL (DuckDB) of the jobs above, used by the test suite.
 HOUSEHOLD_SIZES_SQL = f"""
 SELECT request_id, required_m2,

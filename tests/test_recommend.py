@@ -73,3 +73,26 @@ def test_batch_equals_per_request(spark, sf001):
     k = {r.request_id: r.k for r in reqs}
     assert all(r["count(note)"] <= k[r.request_id] for r in per)
     assert len(per) == len(k)
+
+
+def test_rerank_weights_and_order(spark):
+    from ortsblick.sources.tables import SCHEMAS
+    hh = spark.createDataFrame([(1, None, None, "Single", None, None, 1.0, None, 0.3, None, 3, False,
+                                 ["Bars"], 1.0, True),
+                                (2, None, None, "Couple", None, None, 1.0, None, 0.3, None, 3, False,
+                                 [], 0.5, False)], SCHEMAS["households"])
+    weights = RC.weight_map(hh)
+    w = {r.request_id: r for r in weights.collect()}
+    assert w[1].w_bar == pytest.approx(0.5) and w[1].w_nightclub == pytest.approx(-0.5)
+    assert w[2].w_bar == 0.0 and w[2].w_nightclub == 0.0
+    recs = spark.createDataFrame(
+        [(r, 1, "b", "x", 500.0, 0, 0, 9, 0, 0) for r in (1, 2)]
+        + [(r, 2, "b", "y", 400.0, 0, 0, 1, 0, 0) for r in (1, 2)]
+        + [(r, 3, "b", "z", 300.0, 0, 0, 5, 0, 0) for r in (1, 2)],
+        "request_id long, rank int, bezirk string, ortsteil string, est_monthly_rent double, "
+        "cafes long, restaurant long, bar long, nightclub long, schools long")
+    out = RC.rerank(recs.join(weights, "request_id")).collect()
+    order = {r.request_id: [o.ortsteil for o in sorted([x for x in out if x.request_id == r.request_id],
+                                                       key=lambda x: x.new_rank)] for r in out}
+    assert order[1] == ["x", "z", "y"]          # more bars rank first
+    assert order[2] == ["x", "y", "z"]          # no weights: old order
