@@ -29,7 +29,8 @@ KEYS = ["bezirk", "ortsteil"]
 # flats (WG) price one room per person.
 SIZE_SINGLE, SIZE_COUPLE, SIZE_FAMILY_BASE, SIZE_PER_CHILD = 35, 55, 55, 15
 SIZE_WG_ROOM, SIZE_SENIOR, SIZE_OTHER, DEFAULT_WG_PEOPLE = 18, 40, 35, 3
-AREA_BROADCAST_LIMIT = 2_000_000
+# Largest area table (rows of about 150 bytes) broadcast to every task.
+AREA_BROADCAST_LIMIT = 200_000
 AREAS_PER_SALT = 50_000
 PROFILE_COLS = ["priced_m2", "threshold", "pref_all", "pref_clusters", "relax"]
 

@@ -5,8 +5,9 @@ Point-in-polygon is an equi-join on grid cells: each boundary is replicated to
 the cells its bounding box covers (with only the edges crossing that cell's
 latitude band), each point falls in one cell, and the even-odd ray test runs
 as an ``aggregate`` over the candidate's edge array inside generated code.
-The boundary-cell side is broadcast only below a measured row count; above it
-the join shuffles on the cell and adaptive execution splits hot cells.
+The boundary-cell side is broadcast only below a measured size (rows and
+edges counted by one aggregate); above it the join shuffles on the cell and
+adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from ortsblick.session import output_root
 from ortsblick.sources.store import publish, publish_and_read
 from ortsblick.sources.tables import Inputs
 
-CELL_BROADCAST_LIMIT = 1_000_000
+# Largest boundary-cell table (estimated bytes) shipped to every task.
+CELL_BROADCAST_BYTES = 64 * 1024 * 1024
+CELL_ROW_BYTES, EDGE_BYTES = 64, 40
 # Map colours by segment (RGB); unmatched features are grey.
 CLUSTER_COLORS = {0: [31, 119, 180], 1: [255, 127, 14], 2: [44, 160, 44], 3: [214, 39, 40]}
 UNMATCHED_COLOR = [180, 180, 180]
@@ -96,11 +99,12 @@ def pois_in_boundaries(spark: SparkSession, base: str) -> DataFrame:
     edges = boundary_edges(Inputs(spark, base).boundaries)
     cell = choose_cell_size(edges)
     cells = boundary_cells(edges, cell)
-    n_cells = cells.count()
+    size = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("edges")).alias("e")).first()
+    est_bytes = (size["n"] or 0) * CELL_ROW_BYTES + (size["e"] or 0) * EDGE_BYTES
     pts = latest_features(spark, base).select(
         "osm_type", "osm_id", "lon", "lat",
         F.floor(F.col("lon") / F.lit(cell)).alias("cx"), F.floor(F.col("lat") / F.lit(cell)).alias("cy"))
-    side = F.broadcast(cells) if n_cells <= CELL_BROADCAST_LIMIT else cells
+    side = F.broadcast(cells) if est_bytes <= CELL_BROADCAST_BYTES else cells
     j = pts.join(side, ["cx", "cy"])
     return j.where(contains(F.col("lon"), F.col("lat"), F.col("edges"))).select(
         "osm_type", "osm_id", "feature_id", "area")
