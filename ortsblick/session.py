@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -40,12 +39,14 @@ def build_session(master: str | None = None, app_name: str = "ortsblick",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run, a test) a fresh folder is created
-    and set, so that ``DataFrame.checkpoint`` and streaming state work.
+    When the session names none, a ``_checkpoints`` folder under the output
+    root (shared storage on a cluster) is set instead, so that
+    ``DataFrame.checkpoint`` works; a machine-local temporary folder is never
+    used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="ortsblick-ckpt-")
+        path = output_root(spark) + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
