@@ -81,12 +81,23 @@ def pair_long(df: DataFrame, ids: list[str], columns: list[str]) -> DataFrame:
         F.col("vx").isNotNull() & F.col("vy").isNotNull())
 
 
-def mirror_pairs(res: DataFrame) -> DataFrame:
-    """Add the (y, x) row of every off-diagonal (x, y) result row."""
+def mirror_pairs(res: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Add the (y, x) row of every off-diagonal (x, y) result row.
+
+    With ``columns``, pairs without a single complete row are added with
+    ``n = 0`` and a NULL ``r`` (the column list is schema, not data).
+    """
     other = [c for c in res.columns if c not in ("x", "y")]
     flipped = res.where(F.col("x") != F.col("y")).select(
         F.col("y").alias("x"), F.col("x").alias("y"), *other)
-    return res.unionByName(flipped)
+    out = res.unionByName(flipped)
+    if columns:
+        spark = res.sparkSession
+        names = spark.createDataFrame([(c,) for c in columns], "x string")
+        grid = names.select("x", F.explode(F.array(*[F.lit(c) for c in columns])).alias("y"))
+        out = grid.join(out, ["x", "y"], "left").select(
+            "x", "y", "r", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    return out
 
 
 def pearson_from_pairs(pairs: DataFrame, vx: str = "vx", vy: str = "vy") -> DataFrame:

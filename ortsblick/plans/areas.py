@@ -157,3 +157,16 @@ SELECT raw, {Q.merge_key('raw')} AS key, CAST(count(DISTINCT src) AS INTEGER) AS
 FROM (SELECT ortsteil AS raw, 1 AS src FROM population_cube
       UNION ALL SELECT stadtteil, 2 FROM street_directory
       UNION ALL SELECT ortsteil, 3 FROM area_register) WHERE raw IS NOT NULL GROUP BY raw"""
+AREA_SLUGS_SQL = f"""
+SELECT name, {Q.slug_norm('name')} AS norm, translate({Q.slug_norm('name')}, ' _', '--') AS slug
+FROM (SELECT properties.OTEIL AS name FROM boundaries UNION SELECT ortsteil FROM area_register)
+WHERE name IS NOT NULL"""
+AREA_REGISTER_CLEAN_SQL = f"""
+SELECT subdistrict_id, district_id, bezirk, ortsteil, ortsteil_alias, bezirk_norm, ortsteil_norm
+FROM (SELECT *, row_number() OVER (PARTITION BY subdistrict_id, ortsteil_norm
+                                   ORDER BY subdistrict_id, bezirk) AS rn
+      FROM (SELECT subdistrict_id, district_id, {Q.trim_ws('bezirk')} AS bezirk,
+                   {Q.trim_ws('ortsteil')} AS ortsteil, ortsteil_alias,
+                   {Q.merge_key('bezirk')} AS bezirk_norm, {Q.merge_key('ortsteil')} AS ortsteil_norm
+            FROM area_register))
+WHERE rn = 1"""

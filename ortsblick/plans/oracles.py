@@ -7,7 +7,8 @@ itself lives beside each job; this module only collects it.
 
 from __future__ import annotations
 
-from ortsblick.plans import affordability, areas, districts, features, poi, quality, recommend
+from ortsblick.plans import (affordability, areas, districts, features, poi, quality, recommend,
+                             spatial)
 
 ORACLE_SQL: dict[str, str] = {
     "street_lookup": areas.STREET_LOOKUP_SQL,
@@ -39,4 +40,12 @@ ORACLE_SQL: dict[str, str] = {
     "top_areas_by_amenity_richness": features.TOP_AREAS_BY_AMENITY_RICHNESS_SQL,
     "feature_describe": quality.FEATURE_DESCRIBE_SQL,
     "linear_trend": quality.LINEAR_TREND_SQL,
+    "boundaries_in_register": spatial.BOUNDARIES_IN_REGISTER_SQL,
+    "boundary_register_mismatch": spatial.BOUNDARY_REGISTER_MISMATCH_SQL,
+    "area_slugs": areas.AREA_SLUGS_SQL,
+    "area_register_clean": areas.AREA_REGISTER_CLEAN_SQL,
+    "missing_value_report": quality.MISSING_VALUE_REPORT_SQL,
+    "string_value_samples": quality.STRING_VALUE_SAMPLES_SQL,
+    "pearson_matrix": quality.PEARSON_MATRIX_SQL,
+    "histogram_bins": quality.HISTOGRAM_BINS_SQL,
 }

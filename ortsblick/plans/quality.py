@@ -141,7 +141,7 @@ def correlation_input(spark: SparkSession, base: str) -> DataFrame:
 def pearson_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Pearson correlation of every pair of area measures, pairwise-complete rows."""
     pairs = ST.pair_long(correlation_input(spark, base), KEYS, CORRELATION_COLUMNS)
-    return ST.mirror_pairs(ST.pearson_from_pairs(pairs))
+    return ST.mirror_pairs(ST.pearson_from_pairs(pairs), CORRELATION_COLUMNS)
 
 
 def strong_correlations(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
@@ -157,7 +157,7 @@ def spearman_matrix(spark: SparkSession, base: str) -> DataFrame:
     n = pairs.count()
     rx = ST.average_ranks(pairs, ["x", "y"], "vx", n_rows=n).withColumnRenamed("rank", "rx")
     rxy = ST.average_ranks(rx, ["x", "y"], "vy", n_rows=n).withColumnRenamed("rank", "ry")
-    return ST.mirror_pairs(ST.pearson_from_pairs(rxy, "rx", "ry"))
+    return ST.mirror_pairs(ST.pearson_from_pairs(rxy, "rx", "ry"), CORRELATION_COLUMNS)
 
 
 def histogram_bins(spark: SparkSession, base: str, bins: int = 20) -> DataFrame:
@@ -341,3 +341,50 @@ def area_anomaly_report(spark: SparkSession, base: str) -> DataFrame:
     out = r.select(*KEYS, *[v.alias(k) for k, v in flags.items()], any_flag.alias("any_flag"),
                    "total_population", *POI_COLUMNS, *RATE_COLUMNS)
     return out.where("any_flag")
+_POI_COLS = ["osm_id", "osm_type", "fetched_for", "shop", "amenity", "leisure", "landuse", "natural",
+             "name", "lon", "lat", "fetched_at"]
+_MISSING = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL"
+    + (f" OR isnan(\"{c}\")" if c in ("lon", "lat") else "") + ") AS n_missing, count(*) AS n_rows "
+    f"FROM poi_features" for c in _POI_COLS)
+MISSING_VALUE_REPORT_SQL = f"""
+SELECT "column", n_missing, n_missing * 100.0 / n_rows AS pct_missing,
+       CAST(row_number() OVER (ORDER BY n_missing * 100.0 / n_rows DESC, "column") AS INTEGER) AS rank
+FROM ({_MISSING}) WHERE n_missing > 0"""
+STRING_VALUE_SAMPLES_SQL = """
+WITH l AS (SELECT segment_id, "column", value FROM (UNPIVOT rent_index
+           ON street_name, district, house_numbers, classification INTO NAME "column" VALUE value)
+           WHERE value IS NOT NULL),
+f AS (SELECT "column", value, min(segment_id) AS first FROM l GROUP BY "column", value),
+r AS (SELECT *, row_number() OVER (PARTITION BY "column" ORDER BY first, value) AS position,
+             count(*) OVER (PARTITION BY "column") AS n_distinct FROM f)
+SELECT "column", CAST(position AS INTEGER) AS position, value, n_distinct FROM r WHERE position <= 5"""
+_CORR_COLS = CORRELATION_COLUMNS
+_CORR_INPUT = (f"SELECT * FROM ({Q.AREA_FEATURES_BODY}) JOIN (SELECT bezirk, ortsteil, total_population, "
+               "subdistrict_avg_mietspiegel_classification, subdistrict_avg_median_income_eur "
+               f"FROM ({Q.FINAL_MASTER_BODY})) USING (bezirk, ortsteil)")
+PEARSON_MATRIX_SQL = f"""
+WITH i AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM ({_CORR_INPUT})),
+l AS (SELECT rid, c, CAST(v AS DOUBLE) AS v FROM (UNPIVOT i ON {', '.join(_CORR_COLS)} INTO NAME c VALUE v)),
+p AS (SELECT a.c AS x, b.c AS y,
+             CASE WHEN count(*) >= 2 AND stddev_samp(a.v) > 0 AND stddev_samp(b.v) > 0
+                  THEN covar_samp(a.v, b.v) / (stddev_samp(a.v) * stddev_samp(b.v)) END AS r,
+             count(*) AS n
+      FROM l a JOIN l b USING (rid) GROUP BY a.c, b.c),
+g AS (SELECT x, y FROM (VALUES {', '.join(f"('{c}')" for c in _CORR_COLS)}) t1(x),
+      (VALUES {', '.join(f"('{c}')" for c in _CORR_COLS)}) t2(y))
+SELECT g.x, g.y, p.r, CAST(coalesce(p.n, 0) AS BIGINT) AS n FROM g LEFT JOIN p USING (x, y)"""
+_FEAT_LONG = (f"SELECT \"column\", CAST(value AS DOUBLE) AS value FROM (UNPIVOT ({Q.AREA_FEATURES_BODY}) "
+              f"ON {', '.join(FEATURE_COLUMNS)} INTO NAME \"column\" VALUE value)")
+HISTOGRAM_BINS_SQL = f"""
+WITH v AS ({_FEAT_LONG}),
+s AS (SELECT "column", min(value) AS lo, max(value) AS hi FROM v GROUP BY "column"),
+b AS (SELECT v."column", CASE WHEN hi = lo THEN 0
+             ELSE least(CAST(floor(20.0 * (value - lo) / (hi - lo)) AS INTEGER), 19) END AS bin
+      FROM v JOIN s USING ("column")),
+c AS (SELECT "column", bin, count(*) AS n FROM b GROUP BY "column", bin),
+g AS (SELECT "column", lo, hi, unnest(CASE WHEN hi = lo THEN [0] ELSE range(0, 20) END) AS bin FROM s)
+SELECT g."column", CAST(g.bin AS INTEGER) AS bin, lo + g.bin * ((hi - lo) / 20) AS lower,
+       CASE WHEN hi = lo THEN lo ELSE lo + (g.bin + 1) * ((hi - lo) / 20) END AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM g LEFT JOIN c ON g."column" = c."column" AND g.bin = c.bin"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ortsblick.functions.keys import merge_key, slug, slug_norm, strip_ws
 from ortsblick.operators import poi as P
 from ortsblick.plans.areas import final_area_master
+from ortsblick.plans import sqlparts as Q
 from ortsblick.session import output_root
 from ortsblick.sources.store import publish, publish_and_read
 from ortsblick.sources.tables import Inputs
@@ -178,3 +179,19 @@ def boundaries_with_clusters(spark: SparkSession, base: str) -> DataFrame:
     color = F.coalesce(F.try_element_at(palette, F.col("k4_cluster")), grey)
     return j.select("feature_id", "name", "bezirk", "k4_cluster", "total_population",
                     color.alias("color"))
+
+
+# Reference SQL (DuckDB) of the jobs above, used by the test suite.
+BOUNDARIES_IN_REGISTER_SQL = f"""
+SELECT feature_id, name, matched_key FROM (
+  SELECT feature_id, name, {Q.slug_norm('name')} AS matched_key
+  FROM (SELECT feature_id, {Q.feature_name_sql()} AS name FROM boundaries))
+WHERE matched_key IN (SELECT {Q.slug_norm('ortsteil')} FROM area_register
+                      UNION SELECT {Q.slug_norm('ortsteil_alias')} FROM area_register
+                      WHERE ortsteil_alias IS NOT NULL) AND matched_key <> ''"""
+BOUNDARY_REGISTER_MISMATCH_SQL = f"""
+WITH b AS (SELECT DISTINCT {Q.slug_norm(Q.feature_name_sql())} AS key FROM boundaries),
+     r AS (SELECT DISTINCT {Q.slug_norm('ortsteil')} AS key FROM area_register WHERE ortsteil IS NOT NULL)
+SELECT 'boundaries_only' AS side, key FROM b WHERE key <> '' AND key NOT IN (SELECT key FROM r)
+UNION ALL
+SELECT 'register_only', key FROM r WHERE key NOT IN (SELECT key FROM b WHERE key <> '')"""

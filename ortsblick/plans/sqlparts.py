@@ -201,3 +201,15 @@ FROM (SELECT *, list_aggregate([{', '.join(_BANDS)}], 'stddev_samp') AS age_std_
              CAST(restaurant + cafes + bar + nightclub AS DOUBLE) AS food_drink_total,
              CAST(schools AS DOUBLE) AS education_total
       FROM ({FINAL_MASTER_BODY}))"""
+
+
+def slug_norm(x: str) -> str:
+    t = f"translate({x}, '–—‒−‐‑', '------')"
+    for a, b in [("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss"), ("Ä", "Ae"), ("Ö", "Oe"), ("Ü", "Ue")]:
+        t = f"replace({t}, '{a}', '{b}')"
+    return rf"lower(regexp_replace({trim_ws(t)}, '\s+', ' ', 'g'))"
+
+
+def feature_name_sql() -> str:
+    return ("coalesce(CASE WHEN " + trim_ws("properties.OTEIL") + " <> '' THEN properties.OTEIL END, "
+            "CASE WHEN " + trim_ws("properties.spatial_alias") + " <> '' THEN properties.spatial_alias END, '')")
