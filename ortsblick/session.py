@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,6 @@ def output_root(spark: SparkSession) -> str:
     path = spark.conf.get(OUTPUT_CONF, None)
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/") + "/ortsblick"
-    if "://" not in path and not path.startswith("/"):
+    if not re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path) and not path.startswith("/"):
         path = os.path.abspath(path)
     return path.rstrip("/")
