@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ortsblick.functions.keys import canonical_district, district_base_key, strip_ws
@@ -233,3 +233,16 @@ def district_enrichment(spark: SparkSession, base: str) -> DataFrame:
         "_col", F.concat_ws("__", F.col("source"), standard_header("indicator")))
     names = sorted(r[0] for r in m.select("_col").distinct().collect())
     return m.groupBy("bezirk").pivot("_col", names).agg(F.first("value"))
+
+
+def district_rankings(spark: SparkSession, base: str) -> DataFrame:
+    """Every district ranked by each (sheet, header) of the long district master.
+
+    Highest value first, NULLs last, ties by district key.  The window is
+    partitioned by (sheet, header), each holding one row per district.
+    """
+    m = district_master(spark, base)
+    w = Window.partitionBy("source", "indicator").orderBy(F.col("value").desc_nulls_last(),
+                                                          F.col("bezirk"))
+    return m.select("source", "indicator", F.row_number().over(w).cast("int").alias("rank"),
+                    "bezirk", "value")
