@@ -3,8 +3,9 @@
 Each micro-batch writes its tables under a fresh attempt folder and then
 appends one commit record (batch id and paths).  Readers only see committed
 attempts, and the first commit of a batch id wins, so a batch re-run after a
-failure or a restart never adds rows twice.  Nothing is overwritten or
-deleted.
+failure or a restart never adds rows twice.  Every few batches a table is
+folded into one compacted copy, after which readers skip the folded batches.
+Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+COMPACTED = "__compacted"
 _COMMIT = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("table", T.StringType()),
@@ -49,22 +51,46 @@ class BatchLog:
             return set()
         return {r[0] for r in c.select("batch_id").distinct().collect()}
 
-    def paths(self, table: str) -> list[str]:
-        """Committed data paths of ``table`` (first commit per batch id)."""
+    def _entries(self, table: str) -> list[tuple[int, str]]:
         c = self._commits()
         if c is None:
             return []
         rows = (c.where(F.col("table") == table).groupBy("batch_id")
                 .agg(F.min("path").alias("path")).collect())
-        return sorted(r["path"] for r in rows)
+        return sorted((r["batch_id"], r["path"]) for r in rows)
+
+    def paths(self, table: str) -> list[str]:
+        """Paths to read for ``table``: the newest compaction, then later batches."""
+        compacted = self._entries(f"{table}{COMPACTED}")
+        upto, base = (compacted[-1] if compacted else (-1, None))
+        later = [p for b, p in self._entries(table) if b > upto]
+        return ([base] if base else []) + later
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
-        """Union of the committed batches of ``table`` (empty with ``schema`` if none)."""
+        """Current contents of ``table`` (empty with ``schema`` if nothing is committed)."""
         ps = self.paths(table)
         if not ps:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*ps)
 
+    def compact(self, batch_id: int, table: str, schema: T.StructType, reduce, every: int = 20) -> None:
+        """Fold the batches of ``table`` into one compacted copy every ``every`` batches.
+
+        ``reduce`` maps the current contents to an equivalent smaller table
+        (e.g. the newest row per key).  The compaction is committed under
+        ``batch_id``; readers then skip every batch up to it, so each later
+        micro-batch reads a bounded number of files.
+        """
+        compacted = self._entries(f"{table}{COMPACTED}")
+        upto = compacted[-1][0] if compacted else -1
+        pending = [b for b, _ in self._entries(table) if upto < b <= batch_id]
+        if len(pending) < every:
+            return
+        path = f"{self.root}/{table}{COMPACTED}/upto={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        reduce(self.read(table, schema)).write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(batch_id, f"{table}{COMPACTED}", path)], _COMMIT) \
+            .coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+
     def write(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
         """Write all ``tables`` of one batch, then commit them together.
 
