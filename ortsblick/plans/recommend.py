@@ -118,6 +118,56 @@ def pair_profiles_with_areas(profiles: DataFrame, areas: DataFrame, n_areas: int
     return p.join(a, ["k4_cluster", "_salt"]).drop("_salt")
 
 
+# Relative margin that keeps a strict order of computed ratios under rounding.
+DOMINANCE_MARGIN = 1e-9
+PRUNE_DOMINATED = True
+
+
+def prune_dominated(areas: DataFrame, k: int) -> DataFrame:
+    """Drop areas that cannot reach any request's top k (exact).
+
+    Within a cluster, an area x beats an area y for every flat size when its
+    rent-to-income per m² is lower (by a margin above rounding error) and its
+    amenity sum is at least as high: x then has a lower ratio and score in
+    every tier y belongs to.  An area beaten by k areas of its cluster is
+    never shown.  Two anchor sets certify this cheaply: the k areas with the
+    lowest ratio, and the k lowest among the amenity-richest quarter.  An area
+    without a ratio is beaten by any k areas with one.  All steps are
+    windows or aggregates partitioned by cluster plus one small table per
+    cluster, so no pair of areas is ever formed.
+    """
+    a = F.try_divide(F.col("rent_per_m2"), F.col("_income"))
+    base = areas.withColumn("_a", F.when(F.col("_income") != 0, a))
+    valid = base.where(F.col("_a").isNotNull())
+    q = valid.groupBy("k4_cluster").agg(F.percentile_approx("_amen", 0.75, 1000).alias("_q"))
+    order = [F.col("_a"), F.col("bezirk"), F.col("ortsteil")]
+
+    def anchors(df: DataFrame, tag: str) -> DataFrame:
+        w = Window.partitionBy("k4_cluster").orderBy(*order)
+        top = df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+        return top.groupBy("k4_cluster").agg(
+            F.max("_a").alias(f"_a{tag}"), F.min("_amen").alias(f"_m{tag}"),
+            F.count(F.lit(1)).alias(f"_n{tag}"))
+
+    rich = valid.join(F.broadcast(q), "k4_cluster").where(F.col("_amen") >= F.col("_q")).drop("_q")
+    bounds = anchors(valid, "1").join(anchors(rich, "2"), "k4_cluster", "left")
+    margin = F.lit(1.0 - DOMINANCE_MARGIN)
+
+    def beaten(tag: str) -> Column:
+        return (F.coalesce(F.col(f"_n{tag}"), F.lit(0)) >= k) & (F.col("_a") * margin >= F.col(f"_a{tag}")) \
+            & (F.col("_amen") <= F.col(f"_m{tag}"))
+
+    kept_valid = valid.join(F.broadcast(bounds), "k4_cluster", "left").where(
+        ~F.coalesce(beaten("1") | beaten("2"), F.lit(False))).select(*areas.columns)
+    counts = valid.groupBy("k4_cluster").agg(F.count(F.lit(1)).alias("_nv"))
+    nulls = base.where(F.col("_a").isNull()).join(F.broadcast(counts), "k4_cluster", "left") \
+        .where(F.coalesce(F.col("_nv"), F.lit(0)) < k)
+    wn = Window.partitionBy("k4_cluster").orderBy("bezirk", "ortsteil")
+    kept_nulls = nulls.withColumn("_r", F.row_number().over(wn)).where(F.col("_r") <= k) \
+        .select(*areas.columns)
+    return kept_valid.unionByName(kept_nulls)
+
+
 def recommend_profiles(profiles: DataFrame, areas: DataFrame, n_areas: int, k_max: int,
                        extra: list[str] | None = None) -> DataFrame:
     """Top ``k_max`` areas of the first non-empty tier for every profile.
@@ -151,6 +201,9 @@ def recommendations_for(requests: DataFrame, areas: DataFrame,
     k_max = req.agg(F.max("k")).first()[0] or 0
     n_areas = areas.count()
     profiles = req.select(*PROFILE_COLS).distinct()
+    if PRUNE_DOMINATED:
+        areas = prune_dominated(areas, max(k_max, 1)).checkpoint()
+        n_areas = areas.count()
     ranked = recommend_profiles(profiles, areas, n_areas, max(k_max, 1), extra)
     out = req.select("request_id", "k", *PROFILE_COLS).join(ranked, PROFILE_COLS)
     return out.where(F.col("rank") <= F.col("k")).select(
