@@ -99,3 +99,21 @@ def test_point_in_polygon_matches_brute_force(spark, tmp_path):
     assert got == want
     shared = [fid for (i, fid) in got if i == 2]
     assert len(shared) == 1
+
+
+def test_pois_in_boundaries_on_sample_tables(spark, sf001):
+    from ortsblick.operators import poi as P
+    from ortsblick.sources.tables import Inputs
+    got = {(r.osm_type, r.osm_id, r.feature_id) for r in SP.pois_in_boundaries(spark, sf001).collect()}
+    b = Inputs(spark, sf001).boundaries.collect()
+    pts = P.latest_fetch(Inputs(spark, sf001).poi_features, P.FEATURE_KEY).where(
+        "lon IS NOT NULL AND lat IS NOT NULL").select("osm_type", "osm_id", "lon", "lat").collect()
+    want = set()
+    for f in b:
+        xs = [p[0] for poly in f.coordinates for ring in poly for p in ring]
+        ys = [p[1] for poly in f.coordinates for ring in poly for p in ring]
+        for r in pts:
+            if min(xs) <= r.lon <= max(xs) and min(ys) <= r.lat <= max(ys) and \
+                    brute_inside(r.lon, r.lat, f.coordinates):
+                want.add((r.osm_type, r.osm_id, f.feature_id))
+    assert got == want
