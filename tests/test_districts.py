@@ -49,3 +49,76 @@ def test_preferred_year_and_master(spark, register):
     assert got[("toilets", "ID")] == (1.0, 2)
     assert got[("rent_prices", "minRent")] == (11.0, 3)
     assert ("cars", "Total") not in got
+
+
+def _key(raw):
+    import re
+    if raw is None:
+        return None
+    s = raw.strip().lower()
+    for a, b in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")):
+        s = s.replace(a, b)
+    return re.sub(r"[\s\-–]+", "-", s.replace(".", ""))
+
+
+def _value(text):
+    import re
+    if text is None:
+        return None
+    s = re.sub(r"[,\s]", "", text.strip())
+    s = re.sub(r"^\+", "", s)
+    s = re.sub(r"%$", "", s)
+    return float(s) if re.fullmatch(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)", s) else None
+
+
+def test_district_master_matches_pandas(spark, data_dir):
+    import os
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        if os.path.isdir(folder):
+            check_master(spark, folder)
+
+
+def check_master(spark, folder):
+    from ortsblick.sources.tables import Inputs
+    t = Inputs(spark, folder)
+    reg = {_key(r.bezirk) for r in t.area_register.collect() if r.bezirk is not None}
+
+    def resolve(k):
+        if k is None or k in reg:
+            return k
+        parts = k.split("-")
+        fits = [g for g in reg if len(g.split("-")) == len(parts)
+                and all(gp.startswith(p) for p, gp in zip(parts, g.split("-")))]
+        return fits[0] if len(fits) == 1 else k
+
+    rows = t.district_sources.collect()
+    pref = {}
+    for sheet in ("tourism_totals", "tourism_changes"):
+        years = [r.year for r in rows if r.source == sheet and r.year is not None]
+        if years:
+            pref[sheet] = 2024 if 2024 in years else max(years)
+    groups = {}
+    for r in rows:
+        if r.source in pref and r.year != pref[r.source]:
+            continue
+        k = resolve(_key(r.bezirk))
+        if k is None:
+            continue
+        groups.setdefault((k, r.source, r.indicator), []).append(r.value)
+    want = {}
+    for (k, src, ind), vals in groups.items():
+        parsed = [_value(v) for v in vals if _value(v) is not None]
+        if src == "toilets":
+            v = float(sum(v is not None for v in vals))
+        elif src == "rent_prices":
+            v = sum(parsed) / len(parsed) if parsed else None
+        else:
+            v = sum(parsed) if parsed else None
+        want[(k, src, ind)] = (v, len(vals))
+    got = {(r.bezirk, r.source, r.indicator): (r.value, r.n_rows)
+           for r in D.district_master_build(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, (v, n) in want.items():
+        assert got[key][1] == n
+        assert (got[key][0] is None and v is None) or got[key][0] == pytest.approx(v)
