@@ -103,3 +103,28 @@ def test_age_bucket_shares(spark, sf001):
     order = sorted(young, key=lambda k: (-young[k], k))
     for i, k in enumerate(order):
         assert got[(k[0], k[1], "80+")][1] == i + 1
+
+
+def test_themed_rates(spark, sf001):
+    from ortsblick.plans.areas import final_area_master
+    m = final_area_master(spark, sf001).toPandas()
+    feats = {}
+    for theme, kws in FE.THEMES.items():
+        cols = [c for c in PO.P.POI_COLUMNS if any(k in c for k in kws)]
+        feats[f"poi_{theme}_per1k"] = [None if not p else 1000.0 * sum(row[c] for c in cols) / p
+                                       for p, (_, row) in zip(m.total_population, m.iterrows())]
+    feats["mietspiegel_class"] = list(m.subdistrict_avg_mietspiegel_classification)
+    feats["median_income_eur"] = list(m.subdistrict_avg_median_income_eur)
+    feats["employees_per1k"] = [None if not p or e is None or (isinstance(e, float) and math.isnan(e))
+                                else 1000.0 * e / p
+                                for p, e in zip(m.total_population, m.subdistrict_total_full_time_employees)]
+
+    def clean(v):
+        return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+    keep = {f for f, vals in feats.items() if len({clean(v) for v in vals} - {None}) >= 2}
+    got = {(r.bezirk, r.ortsteil, r.feature): r.value for r in FE.themed_rates(spark, sf001).collect()}
+    assert {f for _, _, f in got} == keep
+    for f in keep:
+        for (b, o), v in zip(zip(m.bezirk, m.ortsteil), feats[f]):
+            g = got[(b, o, f)]
+            assert (g is None and clean(v) is None) or g == pytest.approx(v)
