@@ -48,7 +48,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = output_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
