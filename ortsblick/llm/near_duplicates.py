@@ -23,8 +23,8 @@ WIDTH = 5
 SIMILARITY = 0.75
 BANDS, ROWS = 32, 6
 BITS = 2
-#: Five standard deviations of the estimate for a pair at the threshold.
-ESTIMATE_SLACK = 0.19
+#: Four standard deviations of the estimate for a pair at the threshold.
+ESTIMATE_SLACK = 0.15
 #: Ids of compared documents are sent to all tasks up to this many, joined by a shuffle beyond.
 BROADCAST_IDS = 2_000_000
 
@@ -106,13 +106,13 @@ def _confirmed(batches):
         yield pd.DataFrame({"a": frame["a"][keep], "b": frame["b"][keep]})
 
 
-def _confirmed_links(pairs: DataFrame, bits: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose estimate allows the threshold and whose full sets reach it."""
-    likely = stored(
-        pairs.join(bits.select(F.col("doc_id").alias("a"), F.col("bits").alias("bits_a")), "a")
-        .join(bits.select(F.col("doc_id").alias("b"), F.col("bits").alias("bits_b")), "b")
-        .where(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= SIMILARITY - ESTIMATE_SLACK)
-        .select("a", "b"), "likely-pairs")
+def _likely(bits: str, other: str) -> Column:
+    """Whether two signatures allow a similarity at the threshold."""
+    return estimated_similarity(F.col(bits), F.col(other)) >= SIMILARITY - ESTIMATE_SLACK
+
+
+def _confirmed_links(likely: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the threshold."""
     ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     if likely.count() <= BROADCAST_IDS // 2:
         ids = F.broadcast(ids)
@@ -123,6 +123,40 @@ def _confirmed_links(pairs: DataFrame, bits: DataFrame, docs: DataFrame) -> Data
         .mapInPandas(_confirmed, "a long, b long"), "confirmed-links")
 
 
+def _shingle_lists(frames):
+    for frame in frames:
+        texts = pa.array(frame["text"], pa.large_string())
+        found = [s.view(np.int64) for part in shingle_sets(texts, WIDTH) for s in part]
+        yield pd.DataFrame({"a": frame["a"], "shingles": found})
+
+
+def _links_between_groups(members: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) between documents of one band bucket that are still in different groups.
+
+    ``members`` holds ``band``, ``a`` and ``group``.  In each bucket the members outside
+    its most frequent group meet the others, so a large group is never paired with
+    itself, and the full sets are compared in the join's own condition, so pairs below
+    the threshold never become rows.
+    """
+    mixed_buckets = (members.groupBy("band")
+                     .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main"))
+                     .where("low < high").select("band", "main"))
+    open_members = stored(members.join(mixed_buckets, "band"), "open-members")
+    open_docs = open_members.select("a").distinct()
+    sets = stored(docs.select(F.col("doc_id").alias("a"), "text").join(open_docs, "a", "left_semi")
+                  .mapInPandas(_shingle_lists, "a long, shingles array<long>")
+                  .join(signed.select(F.col("doc_id").alias("a"), "bits"), "a"), "open-sets")
+    held = open_members.join(sets, "a").withColumn("size", F.size("shingles"))
+    left, right = held.where("group <> main").alias("l"), held.alias("r")
+    common, sizes = F.size(F.array_intersect("l.shingles", "r.shingles")), F.col("l.size") + F.col("r.size")
+    return stored(
+        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.group") != F.col("r.group"))
+                  & ((F.col("r.group") == F.col("r.main")) | (F.col("l.a") > F.col("r.a")))
+                  & (F.least("l.size", "r.size") >= SIMILARITY * F.greatest("l.size", "r.size"))
+                  & _likely("l.bits", "r.bits") & (common >= SIMILARITY * (sizes - common)))
+        .select(F.col("l.a").alias("a"), F.col("r.a").alias("b")).distinct(), "open-links")
+
+
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """Group documents linked by a shingle-set similarity of at least 0.75.
@@ -133,9 +167,9 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id",
     the input are ignored.
 
     Identical sets are reduced to one representative first.  In each band bucket all
-    members are compared with the smallest one; pairs of a bucket that are still in
-    different groups afterwards are then compared directly, so that no candidate is
-    skipped although buckets are never expanded into all their pairs.
+    members are compared with the smallest one.  Where a
+    bucket still holds different groups afterwards, their members are compared with each
+    other, so that no link is skipped although no bucket is expanded into all its pairs.
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     sizes = "doc_id long, n_shingles long, key1 long, key2 long, bands array<long>, bits array<long>"
@@ -147,21 +181,17 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id",
     in_bands = firsts.select("doc_id", F.explode("bands").alias("band"))
     buckets = in_bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("size")).where("size > 1")
     members = stored(in_bands.join(buckets, "band").select("band", F.col("doc_id").alias("a"), "b"), "bucket-members")
-    links = _confirmed_links(members.where("a <> b").select("a", "b").distinct(), signed, docs)
+    likely = stored(
+        members.where("a <> b").select("a", "b").distinct()
+        .join(signed.select(F.col("doc_id").alias("a"), F.col("bits").alias("bits_a")), "a")
+        .join(signed.select(F.col("doc_id").alias("b"), F.col("bits").alias("bits_b")), "b")
+        .where(_likely("bits_a", "bits_b")).select("a", "b"), "likely-pairs")
+    links = _confirmed_links(likely, docs)
     groups = connected_components(links)
 
     placed = (members.select("band", "a").join(groups.withColumnRenamed("node", "a"), "a", "left")
               .select("band", "a", F.coalesce("component_id", "a").alias("group")))
-    mixed_buckets = (placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                     .where("low < high").select("band"))
-    open_members = stored(placed.join(mixed_buckets, "band", "left_semi"), "open-members")
-    left, right = open_members.alias("l"), open_members.alias("r")
-    # Pairs with the bucket's smallest member have been compared already.
-    centres = members.where("a <> b").select("a", "b").distinct()
-    rest = (left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.group") > F.col("r.group")))
-            .select(F.greatest("l.a", "r.a").alias("a"), F.least("l.a", "r.a").alias("b")).distinct()
-            .join(centres, ["a", "b"], "left_anti"))
-    more = _confirmed_links(rest, signed, docs)
+    more = _links_between_groups(placed, signed, docs)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
