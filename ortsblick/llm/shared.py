@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ortsblick.session import checkpoint_root
 
@@ -30,3 +32,14 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; the library's own where it is unset."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     return (path or checkpoint_root(spark)).rstrip("/")
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def other_columns(df: DataFrame, *names: str) -> list[Column]:
+    """The columns of ``df`` apart from ``names``, which the caller replaces."""
+    taken = {n.lower() for n in names}
+    return [F.col(f"`{c.replace('`', '``')}`") for c in df.columns if c.lower() not in taken]
