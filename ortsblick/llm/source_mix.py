@@ -52,7 +52,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     level = ((F.sum("source_size").over(everything) * share - F.coalesce(F.sum(room).over(before), F.lit(0.0)))
              / F.sum("weight").over(rest))
     leveled = sizes.withColumn("weight", weight).withColumn("level", level)
-    final = F.min(F.when(F.col("level") * F.col("weight") <= room, F.col("level"))).over(everything)
+    # Behind the first source that isn't filled the levels fall, before it they are too high for the source.
+    final = F.max(F.when(F.col("level") * F.col("weight") <= room, F.col("level"))).over(everything)
     return leveled.select("source", "source_size",
                           F.least(room, F.coalesce(final * F.col("weight"), room)).alias("target"))
 
