@@ -1,14 +1,14 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
-A word's neighbouring symbols wait in an agenda, best merge first.  With dropout a
-merge taken from the agenda is skipped when a keyed hash of seed, word, place and merged
-piece says so, which gives another segmentation for every seed.  All of them decode to
-the same text.
+The merges that are possible in a word form its agenda, of which the best is always
+taken next.  With dropout a merge is skipped when a keyed hash of seed, word, place and
+merged piece says so, which gives another segmentation for every seed.  All of them
+decode to the same text.  New words of many texts are segmented side by side, one row of
+a NumPy matrix each.
 """
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 import zlib
@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +28,13 @@ DROPOUT = 0.1
 #: Documents are dealt to so many variants, which segment the same word differently.
 VARIANTS = 4
 #: Segmentations a worker remembers at a time, per variant.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
+#: Characters of text segmented at a time, and cells of the largest matrix of words.
+SLICE_CHARACTERS, MATRIX_CELLS = 2_000_000, 1_000_000
 
 # No piece has a space after another character or holds a line break, so no merge crosses these borders.
 _SEGMENT = re.compile(r" *[^ \n]+| +|\n")
+_NEVER = np.int32(2**31 - 1)
 
 
 class Subwords:
@@ -38,74 +42,113 @@ class Subwords:
 
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.dropped = int(dropout * 2**32)
-        self.seed = seed
-        self.rank: dict[str, tuple[float, int]] = {}
-        self.byte_ids = [0] * 256
-        self.texts = [b""] * pieces.get_piece_size()
-        for k in range(pieces.get_piece_size()):
+        size = pieces.get_piece_size()
+        self.dropped, self.seed = np.uint32(dropout * (2**32 - 1)), seed
+        self.byte_ids = np.zeros(256, np.int32)
+        self.texts = [b""] * size
+        ids = {}
+        for k in range(size):
             piece = pieces.id_to_piece(k)
             if pieces.is_byte(k):
                 self.byte_ids[int(piece[3:5], 16)] = k
                 self.texts[k] = bytes([int(piece[3:5], 16)])
             elif not (pieces.is_control(k) or pieces.is_unknown(k) or pieces.is_unused(k)):
                 piece = piece.replace("▁", " ")
-                self.rank[piece] = (-pieces.get_score(k), k)
+                ids[piece] = k
                 self.texts[k] = piece.encode()
+        # Best score first; equal scores keep the order of the ids.
+        self.order = np.zeros(size + 1, np.int32)
+        self.order[sorted(range(size), key=lambda k: (-pieces.get_score(k), k))] = np.arange(size, dtype=np.int32)
+        # Every way to put a piece together from two others, sorted for lookups.
+        self.size = size + 1
+        pairs = sorted((ids[piece[:cut]] * self.size + ids[piece[cut:]], k) for piece, k in ids.items()
+                       for cut in range(1, len(piece)) if piece[:cut] in ids and piece[cut:] in ids)
+        self.pairs = np.array([p for p, _ in pairs] + [2**62], np.int64)
+        self.merged = np.array([k for _, k in pairs] + [size], np.int32)
+        self.single = np.full(0x110000, size, np.int32)  # size stands for a character without a piece
+        for piece, k in ids.items():
+            if len(piece) == 1:
+                self.single[ord(piece)] = k
         self.known: dict[str, bytes] = {}
 
-    def segment(self, word: str) -> list[int]:
-        """Piece ids of one segment."""
-        rank, parts = self.rank, list(word)
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        key = zlib.crc32(word.encode(), self.seed) if self.dropped else 0
-        agenda = []
-
-        def suggest(left: int, right: int) -> None:
-            merged = parts[left] + parts[right]
-            if merged in rank:
-                heapq.heappush(agenda, (rank[merged][0], left, right, merged))
-
-        for k in range(len(parts) - 1):
-            suggest(k, k + 1)
-        while agenda:
-            _, left, right, merged = heapq.heappop(agenda)
-            if not parts[left] or not parts[right] or parts[left] + parts[right] != merged:
-                continue
-            if self.dropped:
-                drawn = (key ^ (left * 0x9E3779B1) ^ (rank[merged][1] * 0x85EBCA6B)) * 0xC2B2AE35 & 0xFFFFFFFF
-                if (drawn ^ drawn >> 15) * 0x27D4EB2F & 0xFFFFFFFF < self.dropped:
-                    continue
-            parts[left], parts[right] = merged, ""
-            after[left] = after[right]
-            if after[right] < len(parts):
-                before[after[right]] = left
-                suggest(left, after[left])
-            if before[left] >= 0:
-                suggest(before[left], left)
-        ids = []
-        for part in parts:
-            if part in rank:
-                ids.append(rank[part][1])
-            elif part:
-                ids += [self.byte_ids[b] for b in part.encode()]
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Piece ids of a text as 32-bit integers laid end to end; empty for an empty text."""
-        if not text:
-            return b""
-        known, out = self.known, []
-        for word in _SEGMENT.findall(" " + text):
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                ids = np.array(self.segment(word), np.int32).tobytes()
-                if len(word) <= 40:
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+    def _merges(self, left, right, place, key):
+        """Merged piece and agenda position of symbol pairs; positions of impossible and skipped ones are last."""
+        wanted = left.astype(np.int64) * self.size + right
+        found = np.searchsorted(self.pairs, wanted)
+        merged = self.merged[found]
+        possible = self.pairs[found] == wanted
+        if self.dropped:
+            drawn = (key ^ (place.astype(np.uint32) * np.uint32(0x9E3779B1)) ^ (merged.astype(np.uint32) * np.uint32(0x85EBCA6B)))
+            drawn = (drawn ^ (drawn >> np.uint32(16))) * np.uint32(0xC2B2AE35)
+            possible &= (drawn ^ (drawn >> np.uint32(15))) * np.uint32(0x27D4EB2F) >= self.dropped
+        return merged, np.where(possible, self.order[merged], _NEVER)
+
+    def _segment_rows(self, words: list[str]) -> list[bytes]:
+        """Piece ids of words of similar length, as 32-bit integers laid end to end."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        n, width = len(words), int(lengths.max())
+        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        inside = np.arange(width + 1) < lengths[:, None]
+        letters = np.zeros((n, width + 1), np.uint32)
+        letters[inside] = points
+        symbols = np.full((n, width + 1), -1, np.int32)  # -1: no symbol starts here; the last column is a border
+        symbols[inside] = self.single[points]
+        key = np.fromiter((zlib.crc32(w.encode(), self.seed) for w in words), np.uint32, n) if self.dropped else np.zeros(n, np.uint32)
+        after = np.minimum(np.tile(np.arange(1, width + 2), (n, 1)), lengths[:, None])
+        before = np.tile(np.arange(-1, width), (n, 1))
+        pieces, agenda = np.zeros((n, width), np.int32), np.full((n, width), _NEVER)
+        row, place = np.nonzero(inside[:, 1:])
+        pieces[row, place], agenda[row, place] = self._merges(symbols[row, place], symbols[row, place + 1], place, key[row])
+        row = np.arange(n)
+        while len(row):
+            waiting = agenda[row]
+            left = waiting.argmin(axis=1)
+            open_ = waiting[np.arange(len(row)), left] != _NEVER
+            row, left = row[open_], left[open_]
+            right = after[row, left]
+            symbols[row, left], symbols[row, right] = pieces[row, left], -1
+            further = after[row, right]
+            after[row, left], before[row, further] = further, left
+            agenda[row, left] = _NEVER
+            agenda[row, np.minimum(right, width - 1)] = _NEVER
+            for first in (left, before[row, left]):
+                second = after[row, first]
+                some = (first >= 0) & (second < lengths[row])
+                r, a, b = row[some], first[some], second[some]
+                pieces[r, a], agenda[r, a] = self._merges(symbols[r, a], symbols[r, b], a, key[r])
+        unknown = symbols == self.size - 1
+        if not unknown.any():
+            counts, ids = (symbols >= 0).sum(axis=1), symbols[symbols >= 0].tobytes()
+            ends = (4 * np.cumsum(counts)).tolist()
+            return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        return [b"".join(self.byte_ids[list(chr(letter).encode())].tobytes() if missing else symbol.tobytes()
+                         for letter, symbol, missing in zip(*(x[k, symbols[k] >= 0] for x in (letters, symbols, unknown)), strict=True))
+                if unknown[k].any() else symbols[k, symbols[k] >= 0].tobytes() for k in range(n)]
+
+    def segment(self, words: list[str]) -> list[bytes]:
+        """Piece ids of every word."""
+        out = np.empty(len(words), object)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        # Words of similar length share a matrix.
+        order = np.argsort(lengths, kind="stable")
+        at = 0
+        while at < len(order):
+            shortest = int(lengths[order[at]])
+            to = int(np.searchsorted(lengths[order], shortest + shortest // 4, "right"))
+            to = min(to, at + max(1, MATRIX_CELLS // (shortest + shortest // 4)))
+            out[order[at:to]] = self._segment_rows([words[k] for k in order[at:to].tolist()])
+            at = to
+        return out.tolist()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Piece ids of texts as 32-bit integers laid end to end; none for an empty text."""
+        cut = [_SEGMENT.findall(" " + text) if text else [] for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known = self.known
+        new = list({word for words in cut for word in words if word not in known})
+        known.update(zip(new, self.segment(new), strict=True))
+        return [b"".join([known[word] for word in words]) for words in cut]
 
     def decode(self, ids) -> str:
         """The text that was encoded."""
@@ -138,14 +181,20 @@ def encode_texts(documents: DataFrame, model: bytes, dropout: float = DROPOUT, s
 
     def encode(batches):
         for batch in batches:
-            offsets, out, absent = [0], [], []
-            for text, variant in zip(batch.column(place), batch.column(batch.num_columns - 1).to_pylist(), strict=True):
-                text = text.as_py()
-                out.append(_subwords(model, dropout, seed * VARIANTS + variant).encode(text or ""))
-                offsets.append(offsets[-1] + len(out[-1]) // 4)
-                absent.append(text is None)
+            texts, variants = batch.column(place), batch.column(batch.num_columns - 1).to_numpy()
+            lengths = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False))
+            out = [b""] * len(texts)
+            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(lengths // SLICE_CHARACTERS)) + 1):
+                words = texts.take(pa.array(part)).to_pylist()
+                for variant in np.unique(variants[part]):
+                    own = np.flatnonzero(variants[part] == variant)
+                    encoded = _subwords(model, dropout, seed * VARIANTS + int(variant)).encode([words[k] or "" for k in own])
+                    for k, ids in zip(part[own], encoded, strict=True):
+                        out[k] = ids
+            offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in out])])
+            absent = texts.is_null()
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)),
-                                           mask=pa.array(absent))
+                                           mask=absent)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
 
     return kept.mapInArrow(encode, kept.drop("variant__").withColumn("token_ids", F.array().cast("array<int>")).schema)

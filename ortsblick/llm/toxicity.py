@@ -1,7 +1,7 @@
 """Toxicity scores from boosted trees over a few dense text features.
 
 Densities of insulting words, plain and disguised, their nearness to the second
-person, capitals, exclamation and stretched words describe a text.  Beside a fixed
+person, capitals and exclamation marks describe a text.  Beside a fixed
 lexicon stands one of word stems learnt from labelled documents, for languages and
 slang that no list covers.  Gradient-boosted trees learn from other labelled documents,
 and an isotonic curve fitted on others again turns their output into probabilities.
@@ -17,7 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ortsblick.llm.shared import stored, table
+from ortsblick.llm.shared import bound, stored, table
 
 #: Insults and slurs of abuse in four languages.
 INSULTS = (
@@ -37,50 +37,58 @@ TRAINING_ROWS = 30_000
 STEM, STEM_DOCUMENTS, STEM_SHARE, STEMS = 5, 4, 0.75, 2000
 TREES, DEPTH = 20, 4
 
-FEATURES = ("learnt", "learnt_density", "insults", "insult_density", "aimed", "disguised", "capitals", "exclamations", "stretched", "words")
+FEATURES = ("learnt", "learnt_density", "insults", "insult_density", "aimed", "disguised", "capitals", "exclamations", "words")
 
 
-def _stems(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
+
+
+def _stems(words: Column) -> Column:
     """First letters of every word of four letters or more."""
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"), lambda w: F.length(w) > 3)
-    return F.transform(words, lambda w: F.substring(w, 1, STEM))
+    return F.transform(F.filter(words, lambda w: F.length(w) > 3), lambda w: F.substring(w, 1, STEM))
 
 
 def learn_stems(examples: DataFrame) -> list[str]:
     """Stems that stand almost only in toxic examples (``text``, ``toxic``)."""
-    found = (examples.select("toxic", F.explode(F.array_distinct(_stems(F.col("text")))).alias("stem"))
+    found = (examples.select("toxic", F.explode(F.array_distinct(_stems(_words(F.col("text"))))).alias("stem"))
              .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
              .where((F.col("toxic") >= STEM_DOCUMENTS) & (F.col("toxic") >= STEM_SHARE * F.col("n")))
              .orderBy(F.desc("toxic"), "stem").limit(STEMS))
     return [row["stem"] for row in found.collect()]
 
 
-def text_features(text: Column, stems: list[str]) -> dict[str, Column]:
-    """The dense features of a text; null counts as empty."""
+def text_features(text: Column, stems: list[str]) -> Column:
+    """Struct of the dense features of a text; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    lower = F.lower(text)
-    insult = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(INSULTS)})s?(?![\p{{L}}\p{{N}}])"
+    lower, length = F.lower(text), F.greatest(F.length(text), F.lit(1))
     near = r"[^\p{L}]+(?:\p{L}+[^\p{L}]+){0,3}"
-    aimed = rf"(?<!\p{{L}})(?:(?:{SECOND_PERSON}){near}(?:{'|'.join(INSULTS)})|(?:{'|'.join(INSULTS)}){near}(?:{SECOND_PERSON}))(?!\p{{L}})"
-    insults = F.regexp_count(lower, F.lit(insult))
-    plain = F.regexp_count(F.regexp_replace(F.translate(lower, *DISGUISES), r"(?<=\p{L})[*._-](?=\p{L})", ""), F.lit(insult))
-    length = F.greatest(F.length(text), F.lit(1))
-    words = F.length(text) - F.length(F.translate(text, " \n\t", "")) + 1
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
-    learnt = F.size(F.filter(_stems(text), lambda stem: stem.isin(stems))) if stems else F.lit(0)
-    return {
-        "learnt": learnt,
-        "learnt_density": 1000 * learnt / words,
-        "insults": insults,
-        "insult_density": 1000 * insults / words,
-        # Only texts with an insult can aim one.
-        "aimed": F.when(insults > 0, F.regexp_count(lower, F.lit(aimed))).otherwise(0),
-        "disguised": F.greatest(plain - insults, F.lit(0)),
-        "capitals": capitals / length,
-        "exclamations": (F.length(text) - F.length(F.translate(text, "!?", ""))) / length,
-        "stretched": F.regexp_count(lower, F.lit(r"(\p{L})\1\1")) / words,
-        "words": F.log1p(words),
-    }
+    insult = f"(?:{'|'.join(INSULTS)})s?"
+    aimed = rf"(?<!\p{{L}})(?:(?:{SECOND_PERSON}){near}{insult}|{insult}{near}(?:{SECOND_PERSON}))(?!\p{{L}})"
+    # Words with signs inside, read as the letters they stand for.
+    disguised = F.transform(F.regexp_extract_all(lower, F.lit(r"(?<!\p{L})\p{L}++(?:[@013457$!*]++\p{L}++)++"), F.lit(0)),
+                            lambda w: F.translate(w, DISGUISES[0] + "*", DISGUISES[1]))
+    blanks = F.length(text) - F.length(F.translate(text, " \n\t", ""))
+    counts = bound(_words(text), lambda words: F.struct(
+        F.size(F.filter(words, lambda w: w.isin(INSULTS))).alias("insults"),
+        (F.size(F.filter(_stems(words), lambda w: w.isin(stems))) if stems else F.lit(0)).alias("learnt")))
+
+    def features(counts: Column) -> Column:
+        insults, learnt, words = counts["insults"], counts["learnt"], blanks + 1
+        return F.struct(*(value.cast("double").alias(name) for name, value in {
+            "learnt": learnt,
+            "learnt_density": 1000 * learnt / words,
+            "insults": insults,
+            "insult_density": 1000 * insults / words,
+            # Only texts with an insult can aim one.
+            "aimed": F.when(insults > 0, F.regexp_count(lower, F.lit(aimed))).otherwise(0),
+            "disguised": F.size(F.filter(disguised, lambda w: w.isin(INSULTS))),
+            "capitals": (F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))) / length,
+            "exclamations": (F.length(text) - F.length(F.translate(text, "!?", ""))) / length,
+            "words": F.log1p(words),
+        }.items()))
+
+    return bound(counts, features)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -104,8 +112,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, id_column: str = "do
     chosen = F.broadcast(chosen)  # TRAINING_ROWS rows at most
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     stems = learn_stems(texts.join(chosen.where("use < 3"), "doc_id"))
-    described = stored(texts.select("doc_id", *(value.cast("double").alias(name) for name, value in
-                                                text_features(F.col("text"), stems).items())), "text-features")
+    described = stored(texts.select("doc_id", text_features(F.col("text"), stems).alias("features"))
+                       .select("doc_id", "features.*"), "text-features")
     known = described.join(chosen.where("use >= 3"), "doc_id").coalesce(4).cache()
     flags = known.groupBy("toxic").count().collect()
     result = [F.col("doc_id"), held_out(F.col("doc_id")).alias("held_out")]
