@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the source mix takes it."""
-    taken = mix_sources(docs).where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "times")).alias("time"))
+    taken = mix_sources(docs).where("times > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "times"))).select("doc_id")
     return docs.join(taken, "doc_id").select(docs.columns)
 
 

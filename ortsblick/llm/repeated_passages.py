@@ -1,9 +1,10 @@
 """Removal of line passages that stand in several documents.
 
 A document is cut into chunks of lines at places that depend only on the lines around
-them: a hash over a window of two line hashes decides, so lines inserted before a
-passage don't move the cuts inside it.  Long lines are chunks of their own.  Chunks
-are first matched by hash and then by their bytes.
+them: after a line whose rolling hash, over the hashes of two lines, is larger than those
+of its neighbours.  So lines inserted before a passage don't move the cuts inside it, and
+chunks have two lines at least and three on average.  Long lines are chunks of their own.
+Chunks are first matched by hash and then by their bytes.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 
 from ortsblick.llm.shared import bound, other_columns, stored, table
 
-#: One window hash in so many ends a chunk.
-MEAN_LINES = 3
 #: A line with more words is a chunk of its own and counts as a passage.
 PASSAGE_WORDS = 50
 
@@ -29,10 +28,15 @@ def _chunks(text: Column) -> Column:
 
     def from_lines(lines: Column) -> Column:
         marks = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), _is_passage(x).alias("long")))
-        return bound(marks, lambda m: from_ends(lines, m, F.filter(
-            F.sequence(F.lit(1), F.size(m)),
-            lambda i: (i == F.size(m)) | m[i - 1]["long"] | F.coalesce(F.get(m, i)["long"], F.lit(False))
-            | (F.pmod(F.xxhash64(F.get(m, i - 2)["hash"], m[i - 1]["hash"]), F.lit(MEAN_LINES)) == 0))))
+        rolled = bound(marks, lambda m: F.transform(m, lambda x, i: F.struct(
+            F.xxhash64(F.get(m, i - 1)["hash"], x["hash"]).alias("hash"), x["long"].alias("long"))))
+
+        def ends_chunk(m: Column, i: Column) -> Column:
+            here, before, after = m[i - 1], F.get(m, i - 2), F.get(m, i)
+            peak = (here["hash"] > before["hash"]) & (here["hash"] > after["hash"])
+            return (i == F.size(m)) | here["long"] | F.coalesce(after["long"] | peak, F.lit(False))
+
+        return bound(rolled, lambda m: from_ends(lines, m, F.filter(F.sequence(F.lit(1), F.size(m)), lambda i: ends_chunk(m, i))))
 
     def from_ends(lines: Column, marks: Column, ends: Column) -> Column:
         def chunk(end: Column, start: Column) -> Column:

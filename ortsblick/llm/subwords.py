@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ortsblick.llm.shared import other_columns, table
 
@@ -197,7 +198,7 @@ def encode_texts(documents: DataFrame, model: bytes, dropout: float = DROPOUT, s
                                            mask=absent)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
 
-    return kept.mapInArrow(encode, kept.drop("variant__").withColumn("token_ids", F.array().cast("array<int>")).schema)
+    return kept.mapInArrow(encode, T.StructType(kept.drop("variant__").schema.fields).add("token_ids", T.ArrayType(T.IntegerType())))
 
 
 def decode_texts(encoded: DataFrame, model: bytes, into: str = "decoded") -> DataFrame:
