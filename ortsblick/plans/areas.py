@@ -47,10 +47,9 @@ def area_master(spark: SparkSession, base: str) -> DataFrame:
 
 def area_master_build(spark: SparkSession, base: str) -> DataFrame:
     """Build, check and publish the area master; returns the written table."""
-    out = publish_and_read(area_master(spark, base), output_root(spark), "area_master",
-                           cluster_by=["bezirk", "ortsteil"])
-    A.assert_unique(out, ["bezirk", "ortsteil"], "area master")
-    return out
+    master = area_master(spark, base)
+    A.assert_unique(master, ["bezirk", "ortsteil"], "area master")
+    return publish_and_read(master, output_root(spark), "area_master", cluster_by=["bezirk", "ortsteil"])
 
 
 def final_area_master(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,8 @@ wins) and attached to result tables by left joins.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,80 +90,64 @@ def attach_facts(df: DataFrame, district_facts: DataFrame, area_facts: DataFrame
     return out.drop("_dk", "_ak", "_ds")
 
 
-def resolve_names(columns: list[str], spec: dict[str, list[str]],
-                  allow_substring: bool = True) -> dict[str, str]:
-    """Canonical name -> matching column, by candidate matching on names only.
+#: Canonical columns and the beginnings of the words that a header for them must hold.
+#: ``under`` and ``over`` stand for ``<`` and ``>``.
+COLUMN_WORDS = {
+    "bridges": "total bridge",
+    "bridges_in_city_streets": "city street",
+    "bridges_in_green_spaces": "green space",
+    "cars": "total",
+    "change_percent": "change",
+    "cinemas": "movie theater",
+    "guests": "guest",
+    "households": "household",
+    "libraries": "librar",
+    "library_loans": "borrow",
+    "library_visits": "visit",
+    "overnight_stays": "overnight",
+    "private_cars": "privat",
+    "private_cars_per_100": "privat 100",
+    "purchase_price_mean": "avg buy",
+    "purchase_price_min": "min buy",
+    "rent_max": "max rent",
+    "rent_mean": "avg rent",
+    "rent_min": "min rent",
+    "residents_18_to_29": "18 29",
+    "residents_30_to_49": "30 49",
+    "residents_50_to_64": "50 64",
+    "residents_over_65": "over 65",
+    "residents_over_65_percent": "over 65 percent",
+    "residents_under_18": "under 18",
+    "single_households": "single household",
+    "toilet": "id",
+    "trees": "tree total",
+}
+
+
+def canonical_column(header: str, columns: dict[str, str] = COLUMN_WORDS) -> str:
+    """The canonical column whose words a header holds; the one with most words if several fit.
 
-    For each canonical column: a case-insensitive exact candidate match in
-    candidate order, else the first column (in column order) containing a
-    candidate, else ``KeyError``.
+    Case, footnote marks, line breaks and joined words such as ``minRent`` don't
+    matter.  A header that fits none, or two equally well, is an error.
     """
-    lower: dict[str, str] = {}
-    for c in columns:
-        lower.setdefault(c.lower(), c)
-    out = {}
-    for canonical, cands in spec.items():
-        found = next((lower[c.lower()] for c in cands if c.lower() in lower), None)
-        if found is None and allow_substring:
-            found = next((c for c in columns if any(k.lower() in c.lower() for k in cands)), None)
-        if found is None:
-            raise KeyError(f"none of {cands} found in columns {columns}")
-        out[canonical] = found
-    return out
-
-
-def resolve_columns_of(df: DataFrame, spec: dict[str, list[str]], keep: list[str] | None = None,
-                       allow_substring: bool = True) -> DataFrame:
-    """Project ``df`` onto canonical column names (plus the ``keep`` columns)."""
-    keep = keep or []
-    names = resolve_names([c for c in df.columns if c not in keep], spec, allow_substring)
-    return df.select(*keep, *[F.col(f"`{src}`").alias(canon) for canon, src in names.items()])
-
-
-# Canonical columns of the district sheets and their candidate headers.
-SHEET_SPECS: dict[str, dict[str, list[str]]] = {
-    "tourism_totals": {"guests": ["Guests"],
-                       "overnight_stays": ["Overnightstays", "Overnight stays", "overnight_stays"]},
-    "tourism_changes": {"change": ["Change", "Overnightstays Change", "Overnight stays Change",
-                                   "Change %", "pct_change"]},
-    "bridges": {"total_bridges": ["Total bridges¹", "Total bridges"],
-                "city_streets": ["City streets"], "green_spaces": ["Green spaces"]},
-    "cars": {"total": ["Total"], "private": ["Privat"],
-             "private_per_100": ["Private cars per 100 inhabitants"]},
-    "trees": {"street_trees": ["Street\ntrees\ntotal", "trees"]},
-    "libraries": {"libraries": ["Libraries"], "visits": ["visits"], "borrowings": ["borrowings"]},
-    "cinemas": {"movie_theaters": ["Movie Theaters", "cinema"]},
-}
+    spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", header.replace("<", " under ").replace(">", " over "))
+    words = re.findall(r"[a-z]+|[0-9]+", spaced.lower())
+    fits = [(len(wanted.split()), name) for name, wanted in columns.items()
+            if all(any(word.startswith(start) for word in words) for start in wanted.split())]
+    best = [name for size, name in fits if size == max(fits)[0]]
+    if len(best) != 1:
+        raise ValueError(f"header {header!r} fits {best or 'no column'}")
+    return best[0]
 
 
 def resolve_columns(spark: SparkSession, base: str) -> DataFrame:
-    """Each district sheet pivoted to its raw headers, then resolved to canonical names.
+    """Every row of the district sheets under its canonical column name.
 
-    Returns long rows (source, bezirk, year, column, value) of the resolved
-    columns.  Only the distinct headers of each sheet reach the driver.
+    Headers are spelled differently from sheet to sheet; each distinct one is resolved
+    once.  Returns ``source``, ``bezirk``, ``year``, ``column`` and ``value``, one row
+    per input row.
     """
-    src = Inputs(spark, base).district_sources.where(F.col("source").isin(list(SHEET_SPECS)))
-    headers = {}
-    for r in src.select("source", "indicator").distinct().collect():
-        headers.setdefault(r["source"], []).append(r["indicator"])
-    parts = []
-    for sheet, spec in SHEET_SPECS.items():
-        hs = sorted(headers.get(sheet, []))
-        if not hs:
-            continue
-        wide = (src.where(F.col("source") == sheet)
-                .groupBy(F.col("bezirk"), F.col("year"))
-                .pivot("indicator", hs).agg(F.min("value")))
-        try:
-            both = resolve_columns_of(wide, spec, keep=["bezirk", "year"])
-        except KeyError:
-            continue
-        long = both.unpivot(["bezirk", "year"], list(spec), "column", "value")
-        parts.append(long.select(F.lit(sheet).alias("source"), "bezirk", "year", "column", "value"))
-    if not parts:
-        return spark.createDataFrame([], "source string, bezirk string, year int, column string, value string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
+    rows = Inputs(spark, base).district_sources
+    headers = [r["indicator"] for r in rows.select("indicator").distinct().collect() if r["indicator"] is not None]
+    names = spark.createDataFrame([(h, canonical_column(h)) for h in headers], "indicator string, column string")
+    return rows.join(F.broadcast(names), "indicator", "left").select("source", "bezirk", "year", "column", "value")

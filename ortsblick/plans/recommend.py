@@ -124,7 +124,7 @@ PRUNE_DOMINATED = True
 
 
 def prune_dominated(areas: DataFrame, k: int) -> DataFrame:
-    """Drop areas that cannot reach any request's top k (exact).
+    """Drop areas that cannot reach the top k of any request with a size above 0 (exact).
 
     Within a cluster, an area x beats an area y for every flat size when its
     rent-to-income per m² is lower (by a margin above rounding error) and its
@@ -201,10 +201,17 @@ def recommendations_for(requests: DataFrame, areas: DataFrame,
     k_max = req.agg(F.max("k")).first()[0] or 0
     n_areas = areas.count()
     profiles = req.select(*PROFILE_COLS).distinct()
+    k = max(k_max, 1)
     if PRUNE_DOMINATED:
-        areas = prune_dominated(areas, max(k_max, 1)).checkpoint()
-        n_areas = areas.count()
-    ranked = recommend_profiles(profiles, areas, n_areas, max(k_max, 1), extra)
+        # The order by ratio only holds for sizes above 0; other profiles meet every area.
+        sized = F.coalesce(F.col("priced_m2") > 0, F.lit(False))
+        kept = prune_dominated(areas, k).checkpoint()
+        ranked = recommend_profiles(profiles.where(sized), kept, kept.count(), k, extra)
+        unsized = profiles.where(~sized)
+        if not unsized.isEmpty():
+            ranked = ranked.unionByName(recommend_profiles(unsized, areas, n_areas, k, extra))
+    else:
+        ranked = recommend_profiles(profiles, areas, n_areas, k, extra)
     out = req.select("request_id", "k", *PROFILE_COLS).join(ranked, PROFILE_COLS)
     return out.where(F.col("rank") <= F.col("k")).select(
         "request_id", "rank", *KEYS, "k4_cluster", "rent_per_m2", "est_monthly_rent",

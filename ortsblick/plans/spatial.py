@@ -128,7 +128,7 @@ def tagged_features_geojson(spark: SparkSession, base: str) -> DataFrame:
         .alias("geometry"),
         F.struct("osm_type", "osm_id", "fetched_for", "name", "main_tag", "tag_value")
         .alias("properties"))
-    return flat.select(F.to_json(feat).alias("value"))
+    return flat.where(F.col("main_tag").isNotNull()).select(F.to_json(feat).alias("value"))
 
 
 def boundary_export(spark: SparkSession, base: str) -> DataFrame:

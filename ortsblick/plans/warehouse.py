@@ -8,8 +8,6 @@ distinct per key, so joins never fan out beyond the documented cases.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,10 +18,9 @@ from ortsblick.operators.poi import POI_COLUMNS
 from ortsblick.plans.areas import final_area_master, unique_area_reference_df
 from ortsblick.plans.districts import district_master, tourism_with_changes
 from ortsblick.session import checkpoint_root, output_root
-from ortsblick.sources.store import publish_and_read
+from ortsblick.sources.store import publish, publish_and_read
 from ortsblick.sources.tables import Inputs
 
-log = logging.getLogger(__name__)
 
 SNAPSHOT_YEAR = 2024
 AGE_BAND_SCHEMA = T.StructType([
@@ -50,14 +47,13 @@ def age_band_frame(spark: SparkSession) -> DataFrame:
 
 
 def age_band_dimension(spark: SparkSession, base: str) -> DataFrame:
-    """Publish the age-band dimension; log cube age groups that match no band."""
+    """Publish the age-band dimension, and the cube's age groups that match no band as a table of their own."""
     cube = Inputs(spark, base).population_cube
     known = [g for g, _ in AGE_GROUPS]
     unknown = (cube.select("age_group").where(F.col("age_group").isNotNull()
                                               & ~F.col("age_group").isin(known))
-               .distinct().limit(100).collect())
-    if unknown:
-        log.warning("age groups without a band: %s", [r[0] for r in unknown])
+               .distinct())
+    publish(unknown, output_root(spark), "age_groups_without_band")
     return publish_and_read(age_band_frame(spark), output_root(spark), "dim_age_band")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +54,10 @@ def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{name}/{COMMITS}")
         row = commits.agg(F.max_by("path", "run_id").alias("p")).first()
-    except Exception:  # no commit folder yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing committed yet
     return row["p"] if row else None
 
 

@@ -10,9 +10,9 @@ Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,11 +25,6 @@ _COMMIT = T.StructType([
 ])
 
 
-def stable_id(text: str) -> str:
-    """Short stable id of an input location, used to name state folders."""
-    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:12]
-
-
 class BatchLog:
     """Append-only, batch-idempotent tables under one root folder."""
 
@@ -42,8 +37,10 @@ class BatchLog:
             c = self.spark.read.schema(_COMMIT).json(f"{self.root}/_commits")
             c.limit(1).collect()
             return c
-        except Exception:  # nothing committed yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing committed yet
 
     def committed_batches(self) -> set[int]:
         c = self._commits()
