@@ -29,7 +29,7 @@ DROPOUT = 0.1
 #: Documents are dealt to so many variants, which segment the same word differently.
 VARIANTS = 4
 #: Segmentations a worker remembers at a time, per variant.
-REMEMBERED = 200_000
+REMEMBERED = 60_000
 #: Characters of text segmented at a time, and cells of the largest matrix of words.
 SLICE_CHARACTERS, MATRIX_CELLS = 2_000_000, 1_000_000
 
@@ -182,21 +182,23 @@ def encode_texts(documents: DataFrame, model: bytes, dropout: float = DROPOUT, s
 
     def encode(batches):
         for batch in batches:
-            texts, variants = batch.column(place), batch.column(batch.num_columns - 1).to_numpy()
-            lengths = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False))
-            out = [b""] * len(texts)
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(lengths // SLICE_CHARACTERS)) + 1):
-                words = texts.take(pa.array(part)).to_pylist()
-                for variant in np.unique(variants[part]):
-                    own = np.flatnonzero(variants[part] == variant)
-                    encoded = _subwords(model, dropout, seed * VARIANTS + int(variant)).encode([words[k] or "" for k in own])
-                    for k, ids in zip(part[own], encoded, strict=True):
-                        out[k] = ids
-            offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in out])])
-            absent = texts.is_null()
-            ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)),
-                                           mask=absent)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
+            sizes = pc.fill_null(pc.utf8_length(batch.column(place)), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_CHARACTERS)) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
+                yield encode_rows(batch.slice(start, stop - start))
+
+    def encode_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts, variants = rows.column(place), rows.column(rows.num_columns - 1).to_numpy()
+        words, out = texts.to_pylist(), [b""] * len(texts)
+        for variant in np.unique(variants):
+            own = np.flatnonzero(variants == variant)
+            encoded = _subwords(model, dropout, seed * VARIANTS + int(variant)).encode([words[k] or "" for k in own])
+            for k, ids in zip(own, encoded, strict=True):
+                out[k] = ids
+        offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in out])])
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)),
+                                       mask=texts.is_null())
+        return pa.RecordBatch.from_arrays([*rows.columns[:-1], ids], [*rows.schema.names[:-1], "token_ids"])
 
     return kept.mapInArrow(encode, T.StructType(kept.drop("variant__").schema.fields).add("token_ids", T.ArrayType(T.IntegerType())))
 
