@@ -130,6 +130,19 @@ def area_register_clean(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def district_register_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Districts of the id map, one row per name whatever its case, padding or umlaut spelling.
+
+    Spelling and id come from the register row with the smallest area id.
+    """
+    folded = F.lower(strip_ws("bezirk"))
+    for letter, letters in (("ä", "ae"), ("ö", "oe"), ("ü", "ue"), ("ß", "ss")):
+        folded = F.replace(folded, F.lit(letter), F.lit(letters))
+    row = F.struct(strip_ws("bezirk").alias("bezirk"), F.col("district_id").cast("long").alias("district_id"))
+    return (Inputs(spark, base).area_register.groupBy(folded.alias("bezirk_norm"))
+            .agg(F.min_by(row, "subdistrict_id").alias("first")).select("bezirk_norm", "first.*"))
+
+
 # Reference SQL (DuckDB) of the jobs above, used by the test suite.
 STREET_LOOKUP_SQL = Q.STREET_LOOKUP_BODY
 POPULATION_PIVOT_SQL = Q.POPULATION_PIVOT_BODY

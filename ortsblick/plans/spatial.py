@@ -131,6 +131,19 @@ def tagged_features_geojson(spark: SparkSession, base: str) -> DataFrame:
     return flat.where(F.col("main_tag").isNotNull()).select(F.to_json(feat).alias("value"))
 
 
+def boundary_geojson_export(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the newest located features with tags as GeoJSON, one per line; returns what was written."""
+    newest = P.latest_fetch(Inputs(spark, base).poi_features, P.FEATURE_KEY)
+    located = newest.where((F.abs("lon") < float("inf")) & (F.abs("lat") < float("inf")))
+    columns = ["osm_type", "osm_id", "fetched_for", "name", "main_tag", "tag_value"]
+    tagged = P.flatten_tags(located, ["osm_type", "osm_id", "fetched_for", "name", "lon", "lat"]).where("tag_value IS NOT NULL")
+    point = F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates"))
+    written = tagged.select(*columns, "lon", "lat", F.to_json(F.struct(
+        F.lit("Feature").alias("type"), point.alias("geometry"), F.struct(*columns).alias("properties"))).alias("geojson"))
+    publish(written.select("geojson"), output_root(spark), "features_geojson", fmt="text")
+    return written
+
+
 def boundary_export(spark: SparkSession, base: str) -> DataFrame:
     """Publish boundaries keyed by slug (Parquet) and tagged features (GeoJSON lines)."""
     root = output_root(spark)
