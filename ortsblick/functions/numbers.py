@@ -25,6 +25,20 @@ def parse_decimal(c) -> Column:
     return F.when(s.rlike(DECIMAL_PATTERN), s.cast("double"))
 
 
+def parse_number(c) -> Column:
+    """Trimmed text as a finite number with an optional sign and exponent, else NULL."""
+    s = strip_ws(c)
+    number = F.when(s.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), s.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def parse_whole(c) -> Column:
+    """Like :func:`parse_number` for whole numbers: '12.0' is 12, '12.5' is NULL."""
+    number = parse_number(c)
+    digits = F.when(strip_ws(c).rlike("^[+-]?[0-9]+$"), strip_ws(c).try_cast("long"))
+    return F.coalesce(digits, F.when(number == F.rint(number), number.try_cast("long")))
+
+
 def parse_sheet_value(c) -> Column:
     """Parse a district sheet value.
 

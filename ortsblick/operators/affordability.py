@@ -91,14 +91,16 @@ def rank_order() -> list[Column]:
             F.col("bezirk").asc(), F.col("ortsteil").asc()]
 
 
-def top_in_first_tier(scored: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` rows of the first non-empty tier of one area table, in one pass.
+def top_in_first_tier(scored: DataFrame, k: int, within: list[str] | None = None) -> DataFrame:
+    """Top ``k`` rows of the first non-empty tier, in one pass.
 
-    A top-k per tier (a window limited to ``k`` rows, applied map-side before
+    With ``within``, every group of those columns has its own first tier.  A
+    top-k per tier (a window limited to ``k`` rows, applied map-side before
     the shuffle) leaves at most ``k`` rows per tier; the lowest tier among
     those few rows is the first non-empty one.  The input is read once.
     """
-    w = Window.partitionBy("level").orderBy(*rank_order())
+    within = within or []
+    w = Window.partitionBy(*within, "level").orderBy(*rank_order())
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    best = F.min("level").over(Window.partitionBy(F.lit(0)))
+    best = F.min("level").over(Window.partitionBy(*within or [F.lit(0)]))
     return top.withColumn("_best", best).where(F.col("level") == F.col("_best")).drop("_best")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ortsblick.functions.keys import merge_key, strip_ws
+from ortsblick.functions.numbers import parse_number, parse_whole
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -72,6 +73,33 @@ def clean_area_table(df: DataFrame, order_by: list[Column]) -> DataFrame:
     return keep_first(out, keys, order_by) if keys else out
 
 
+def clean_census(df: DataFrame, names: dict[str, str], whole: tuple[str, ...] = (), decimal: tuple[str, ...] = ()) -> DataFrame:
+    """Census table with configured columns, typed, one row per ``ortsteil_id``.
+
+    ``names`` maps raw headers to ortsteil_id, ortsteil and bezirk, and
+    ``whole`` and ``decimal`` list the headers of numbers.  Case, outer white
+    space, and space, hyphen or underscore don't matter in a header; one that
+    the table lacks is an error.  Text that is no number becomes NULL.
+    """
+    def header(name: str) -> str:
+        return standard_name(name)
+
+    raw = {header(c): _quoted(c) for c in df.columns}
+    missing = [c for c in (*names, *whole, *decimal) if header(c) not in raw]
+    if missing:
+        raise KeyError(f"no column for {missing}")
+    out = {target: strip_ws(raw[header(c)]) for c, target in names.items()}
+    out["ortsteil_id"] = parse_whole(out["ortsteil_id"])
+    out |= {f"{c}_norm": merge_key(out[c]) for c in ("ortsteil", "bezirk")}
+    out |= {header(c): parse_whole(raw[header(c)]) for c in whole}
+    out |= {header(c): parse_number(raw[header(c)]) for c in decimal}
+    return keep_first(df.select(*[v.alias(k) for k, v in out.items()]), ["ortsteil_id"], [])
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def collapse_by_key(df: DataFrame, key: str, order_by: list[Column]) -> DataFrame:
     """One row per key: numeric columns summed (all NULL stays NULL), other
     columns take their first non-null value in ``order_by`` order."""

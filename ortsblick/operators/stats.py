@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ortsblick.operators.ordering import running_total
+
 
 def to_long(df: DataFrame, ids: list[str], columns: list[str], name: str = "column",
             value: str = "value") -> DataFrame:
@@ -27,6 +29,32 @@ def percentile_cols(value: str, ps: list[float]) -> Column:
     return F.percentile(F.col(value), F.array(*[F.lit(p) for p in ps]))
 
 
+def exact_percentiles(long: DataFrame, group: str, value: str, ps: list[float]) -> DataFrame:
+    """Per ``group``: array ``percentiles`` of its non-null values, linear at p × (n − 1).
+
+    Equal values are counted first and the counts summed in value order over
+    range partitions, so no task holds all values of a group.
+    """
+    counts = long.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    summed = running_total(counts, [group, value], "_c", "_end")
+    sizes = summed.groupBy(group).agg(F.sum("_c").alias("_n"), F.max("_end").alias("_last"))
+    placed = summed.join(F.broadcast(sizes), group).withColumn("_end", F.col("_end") - F.col("_last") + F.col("_n"))
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("_end") > position, F.col(value)))
+
+    ends = []
+    for i, p in enumerate(ps):
+        position = (F.col("_n") - 1) * F.lit(float(p))
+        ends += [at(F.floor(position)).alias(f"_lo{i}"), at(F.ceil(position)).alias(f"_hi{i}")]
+    found = placed.groupBy(group, "_n").agg(*ends)
+    parts = []
+    for i, p in enumerate(ps):
+        position = (F.col("_n") - 1) * F.lit(float(p))
+        parts.append(F.col(f"_lo{i}") + (position - F.floor(position)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+    return found.select(group, F.array(*parts).alias("percentiles"))
+
+
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Dense 1..n numbering of a small result in ``order`` (used after a limit)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ortsblick.functions.keys import merge_key, slug, slug_norm, strip_ws
+from ortsblick.functions.numbers import safe_div
 from ortsblick.operators import poi as P
 from ortsblick.plans.areas import final_area_master
 from ortsblick.plans import sqlparts as Q
+from ortsblick.plans.features import master_with_features
 from ortsblick.session import output_root
+from ortsblick.sources.files import read_named_geojson
 from ortsblick.sources.store import publish, publish_and_read
 from ortsblick.sources.tables import Inputs
 
@@ -152,6 +155,45 @@ def boundary_export(spark: SparkSession, base: str) -> DataFrame:
                             cluster_by=["ortsteil_slug"])
 
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def ring_km2(ring: Column) -> Column:
+    """Area inside one ring of [longitude, latitude] points on a sphere, whatever its direction."""
+    points = F.transform(ring, lambda p: F.struct(F.radians(p[0]).alias("lon"), F.sin(F.radians(p[1])).alias("height")))
+    following = F.concat(F.slice(points, 2, F.greatest(F.size(points) - 1, F.lit(0))), F.slice(points, 1, 1))
+    strips = F.zip_with(points, following, lambda a, b: (b["lon"] - a["lon"]) * (a["height"] + b["height"]) / 2)
+    return F.abs(F.aggregate(strips, F.lit(0.0), lambda total, strip: total + strip)) * EARTH_RADIUS_KM ** 2
+
+
+def polygons_km2(coordinates: Column) -> Column:
+    """Area of polygons: the first ring of each without its other rings, the holes."""
+    def polygon(rings: Column) -> Column:
+        sizes = F.transform(rings, ring_km2)
+        return F.aggregate(sizes, 2 * F.coalesce(F.get(sizes, F.lit(0)), F.lit(0.0)), lambda left, size: left - size)
+
+    return F.aggregate(F.transform(coordinates, polygon), F.lit(0.0), lambda total, size: total + size)
+
+
+def area_density(spark: SparkSession, base: str) -> DataFrame:
+    """Size of every area from its boundaries, with residents and amenities per square kilometre."""
+    b = Inputs(spark, base).boundaries
+    name = feature_name(b)
+    sizes = b.where(name != "").groupBy(slug("properties.BEZIRK").alias("_b"), slug(name).alias("_o")) \
+        .agg(F.sum(polygons_km2(F.col("coordinates"))).alias("area_km2"))
+    m = master_with_features(spark, base).select("bezirk", "ortsteil", "total_population", "total_pois")
+    return m.join(sizes, (slug("bezirk") == F.col("_b")) & (slug("ortsteil") == F.col("_o")), "left").select(
+        "bezirk", "ortsteil", "area_km2", safe_div("total_population", "area_km2").alias("residents_per_km2"),
+        safe_div("total_pois", "area_km2").alias("pois_per_km2"))
+
+
+def load_boundaries(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the boundaries of GeoJSON files from various sources as one table keyed by feature id."""
+    found = read_named_geojson(spark, path)
+    return publish_and_read(found.select("feature_id", "name", slug("name").alias("slug"), "geometry_type", "coordinates"),
+                            output_root(spark), "boundaries_loaded", cluster_by=["feature_id"])
+
+
 def boundary_names(spark: SparkSession, base: str) -> DataFrame:
     b = Inputs(spark, base).boundaries
     return b.select("feature_id", feature_name(b).alias("name"))

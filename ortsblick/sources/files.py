@@ -7,20 +7,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ortsblick.functions.keys import strip_ws
 from ortsblick.sources.tables import MULTIPOLYGON, SCHEMAS
 
 PROPERTIES = SCHEMAS["boundaries"]["properties"].dataType
-_FEATURE = T.StructType([
-    T.StructField("type", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("properties", PROPERTIES),
-    T.StructField("geometry", T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("coordinates", T.StringType()),
-    ])),
-])
-_COLLECTION = T.StructType([T.StructField("type", T.StringType()),
-                            T.StructField("features", T.ArrayType(_FEATURE))])
+# Properties that name an area in boundary files of different origin; the first non-blank one counts.
+NAME_KEYS = ["ortsteil", "OTEIL", "Ortsteil", "ortsteil_name", "GEN", "BEZ", "name", "spatial_alias", "bez_name"]
+
+
+def _collection(properties: T.DataType) -> T.StructType:
+    """Schema of a FeatureCollection; coordinates stay text until their nesting is known."""
+    geometry = T.StructType([T.StructField("type", T.StringType()), T.StructField("coordinates", T.StringType())])
+    feature = T.StructType([T.StructField("type", T.StringType()), T.StructField("id", T.LongType()),
+                            T.StructField("properties", properties), T.StructField("geometry", geometry)])
+    return T.StructType([T.StructField("type", T.StringType()), T.StructField("features", T.ArrayType(feature))])
 
 
 def _as_multipolygon(geom_type: Column, coords_json: Column) -> Column:
@@ -36,7 +36,7 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     Coordinates are read as text first and typed per geometry, so polygons
     and multipolygons share one column (polygons → rings → [lon, lat]).
     """
-    docs = spark.read.schema(_COLLECTION).option("multiLine", "true").json(path)
+    docs = spark.read.schema(_collection(PROPERTIES)).option("multiLine", "true").json(path)
     f = docs.select(F.explode("features").alias("f"))
     return f.select(F.col("f.id").alias("feature_id"), F.col("f.properties").alias("properties"),
                     F.col("f.geometry.type").alias("geometry_type"),
@@ -44,6 +44,40 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
                     .alias("coordinates"))
 
 
+def _first_text(values: Column) -> Column:
+    """First value of an array that isn't blank, trimmed."""
+    return F.get(F.filter(F.transform(values, strip_ws), lambda v: v != ""), F.lit(0))
+
+
+def area_name(properties: Column) -> Column:
+    """Name of a boundary from the JSON text of its properties, else ''.
+
+    Tried in turn: the known name keys, the same keys inside nested objects,
+    and the first property that holds text.
+    """
+    def texts(obj: Column) -> Column:
+        """Text properties of a JSON object; numbers and the like are no names."""
+        typed = F.try_parse_json(obj).cast("map<string,variant>")
+        return F.transform_values(typed, lambda _, v: F.when(F.schema_of_variant(v) == "STRING", v.cast("string")))
+
+    def known(obj: Column) -> Column:
+        return F.transform(F.array(*map(F.lit, NAME_KEYS)), lambda key: F.try_element_at(texts(obj), key))
+
+    objects = F.filter(F.map_values(F.from_json(properties, "map<string,string>")), lambda v: v.startswith("{"))
+    in_order = F.transform(F.json_object_keys(properties), lambda key: F.try_element_at(texts(properties), key))
+    return F.coalesce(_first_text(known(properties)), _first_text(F.flatten(F.transform(objects, known))),
+                      _first_text(in_order), F.lit(""))
+
+
+def read_named_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """Boundaries (feature_id, name, geometry_type, coordinates) from GeoJSON files that name areas differently."""
+    docs = spark.read.schema(_collection(T.StringType())).option("multiLine", "true").json(path)
+    f = docs.select(F.explode("features").alias("f")).select("f.properties", "f.geometry")
+    return f.select(F.get_json_object("properties", "$.feature_id").cast("long").alias("feature_id"),
+                    area_name(F.col("properties")).alias("name"), F.col("geometry.type").alias("geometry_type"),
+                    _as_multipolygon(F.col("geometry.type"), F.col("geometry.coordinates")).alias("coordinates"))
+
+
 def write_geojson(boundaries: DataFrame, path: str, documents: int = 8) -> None:
     """Write boundary rows as FeatureCollection documents, one file per hash bucket.
 
