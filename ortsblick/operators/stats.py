@@ -30,7 +30,7 @@ def percentile_cols(value: str, ps: list[float]) -> Column:
 
 
 def exact_percentiles(long: DataFrame, group: str, value: str, ps: list[float]) -> DataFrame:
-    """Per ``group``: array ``percentiles`` of its non-null values, linear at p × (n − 1).
+    """Per ``group``: number ``n`` and array ``percentiles`` of its non-null values, linear at p × (n − 1).
 
     Equal values are counted first and the counts summed in value order over
     range partitions, so no task holds all values of a group.
@@ -52,7 +52,7 @@ def exact_percentiles(long: DataFrame, group: str, value: str, ps: list[float])
     for i, p in enumerate(ps):
         position = (F.col("_n") - 1) * F.lit(float(p))
         parts.append(F.col(f"_lo{i}") + (position - F.floor(position)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-    return found.select(group, F.array(*parts).alias("percentiles"))
+    return found.select(group, F.col("_n").alias("n"), F.array(*parts).alias("percentiles"))
 
 
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
