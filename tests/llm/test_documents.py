@@ -70,6 +70,22 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert got[5] == [None] and got[6] == [""] and got[7] == ["common\nline"] and got[8] == ["", ""] and got[9] == ["first"]
 
 
+def test_passages_of_several_lines_go_whole(spark):
+    rows = []
+    for k in range(30):
+        passage = [" ".join(prose(1000 + 50 * k + j, 12)) for j in range(5)]
+        for half in range(2):
+            around = [" ".join(prose(5000 + 50 * k + 20 * half + j, 7)) for j in range(8)]
+            rows.append((2 * k + half, "\n".join(around[:4] + passage + around[4:]), "a"))
+    again = [" ".join(prose(9000, 12))] * 20
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_passages(
+        documents(spark, [*rows, (100, "\n".join(again), "a")])).collect()}
+    for k, text, _ in rows:
+        lines = text.split("\n")
+        assert got[k] == (("\n".join(lines[:4] + lines[9:]), 5) if k % 2 else (text, 0))
+    assert got[100] == ("\n".join(again[:5]), 15)  # the first occurrence stays whole
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, " ".join(prose(k, k % 50)), [None, "", "b", "ä"][k % 4 if k % 8 else 2]) for k in range(800)] + [(900, None, "b")]
     got = mix_sources(documents(spark, rows)).collect()
