@@ -1,7 +1,7 @@
 """Toxicity scores from boosted trees over a few dense text features.
 
 Densities of insulting words, plain and disguised, their nearness to the second
-person, capitals and exclamation marks describe a text.  Beside a fixed
+person, capitals, exclamation marks and stretched words describe a text.  Beside a fixed
 lexicon stands one of word stems learnt from labelled documents, for languages and
 slang that no list covers.  Gradient-boosted trees learn from other labelled documents,
 and an isotonic curve fitted on others again turns their output into probabilities.
@@ -26,9 +26,15 @@ INSULTS = (
     "loser miststück moron ordure pathetic pendejo pig rat retard salaud salope scum scumbag shithead stupid trash "
     "trottel vermin vollidiot wichser worthless"
 ).split()
+INSULT_FORMS = [form for word in INSULTS for form in (word, word + "s")]
 SECOND_PERSON = "du|dich|dein|deine|tu|tú|te|toi|ton|u|usted|vous|you|your|youre|yourself"
 #: Signs used in place of letters, and the letters meant.
 DISGUISES = ("@013457$!", "aoieastsi")
+#: Signs put between letters.
+SPLITTERS = "*._-"
+#: Words that hold a sign for a letter or are split by signs.
+DISGUISED = (rf"(?<![\p{{L}}\p{{N}}])(?:\p{{L}}++(?=[{DISGUISES[0]}]|[{SPLITTERS}]++[\p{{L}}{DISGUISES[0]}])|(?=[{DISGUISES[0]}]))"
+             rf"[\p{{L}}{DISGUISES[0]}]*+(?:[{SPLITTERS}]++[\p{{L}}{DISGUISES[0]}]++)*+")
 
 #: Labelled rows used for fitting, at most, chosen by a hash of their id.
 TRAINING_ROWS = 30_000
@@ -37,7 +43,7 @@ TRAINING_ROWS = 30_000
 STEM, STEM_DOCUMENTS, STEM_SHARE, STEMS = 5, 4, 0.75, 2000
 TREES, DEPTH = 20, 4
 
-FEATURES = ("learnt", "learnt_density", "insults", "insult_density", "aimed", "disguised", "capitals", "exclamations", "words")
+FEATURES = ("learnt", "learnt_density", "insults", "insult_density", "aimed", "disguised", "capitals", "exclamations", "stretched", "words")
 
 
 def _words(text: Column) -> Column:
@@ -65,12 +71,17 @@ def text_features(text: Column, stems: list[str]) -> Column:
     near = r"[^\p{L}]+(?:\p{L}+[^\p{L}]+){0,3}"
     insult = f"(?:{'|'.join(INSULTS)})s?"
     aimed = rf"(?<!\p{{L}})(?:(?:{SECOND_PERSON}){near}{insult}|{insult}{near}(?:{SECOND_PERSON}))(?!\p{{L}})"
-    # Words with signs inside, read as the letters they stand for.
-    disguised = F.transform(F.regexp_extract_all(lower, F.lit(r"(?<!\p{L})\p{L}++(?:[@013457$!*]++\p{L}++)++"), F.lit(0)),
-                            lambda w: F.translate(w, DISGUISES[0] + "*", DISGUISES[1]))
+    # Exclamation marks at the end of a word stand for no letter.
+    signed = F.transform(F.regexp_extract_all(lower, F.lit(DISGUISED), F.lit(0)), lambda w: F.rtrim(w, F.lit("!")))
+
+    def is_disguised(word: Column) -> Column:
+        read = F.translate(word, DISGUISES[0] + SPLITTERS, DISGUISES[1])
+        return read.isin(INSULT_FORMS) & (read != word)
+
     blanks = F.length(text) - F.length(F.translate(text, " \n\t", ""))
     counts = bound(_words(text), lambda words: F.struct(
-        F.size(F.filter(words, lambda w: w.isin(INSULTS))).alias("insults"),
+        F.size(F.filter(words, lambda w: w.isin(INSULT_FORMS))).alias("insults"),
+        F.size(F.filter(words, lambda w: w.rlike(r"(.)\1\1"))).alias("stretched"),
         (F.size(F.filter(_stems(words), lambda w: w.isin(stems))) if stems else F.lit(0)).alias("learnt")))
 
     def features(counts: Column) -> Column:
@@ -82,9 +93,10 @@ def text_features(text: Column, stems: list[str]) -> Column:
             "insult_density": 1000 * insults / words,
             # Only texts with an insult can aim one.
             "aimed": F.when(insults > 0, F.regexp_count(lower, F.lit(aimed))).otherwise(0),
-            "disguised": F.size(F.filter(disguised, lambda w: w.isin(INSULTS))),
+            "disguised": F.size(F.filter(signed, is_disguised)),
             "capitals": (F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))) / length,
             "exclamations": (F.length(text) - F.length(F.translate(text, "!?", ""))) / length,
+            "stretched": counts["stretched"] / words,
             "words": F.log1p(words),
         }.items()))
 

@@ -14,7 +14,7 @@ from ortsblick.llm.near_duplicates import near_duplicate_groups
 from ortsblick.llm.personal_data import find_personal_data
 from ortsblick.llm.repeated_passages import remove_repeated_passages
 from ortsblick.llm.source_mix import mix_sources
-from ortsblick.llm.toxicity import held_out, score_toxicity
+from ortsblick.llm.toxicity import held_out, score_toxicity, text_features
 
 SCHEMA = "doc_id long, text string, source string, n int, key string"
 
@@ -160,6 +160,20 @@ def test_toxicity_learns_from_labels(spark):
     assert not score_toxicity(documents(spark, rows[:3]), labels.where(held_out(F.col("doc_id")))).where("score > 0").count()
 
 
+@pytest.mark.parametrize(("text", "feature"), [
+    # The insults are made up for the test.
+    ("all idiots here", "insults"), ("you losers", "aimed"), ("a 1diot!", "disguised"), ("so $tupid", "disguised"),
+    ("an i.d.i.o.t", "disguised"), ("st-up_id", "disguised"), ("an idi0t", "disguised"), ("some idio7", "disguised"),
+    ("nooo way", "stretched")])
+def test_insults_in_every_guise(spark, text, feature):
+    def features(text):
+        return spark.range(1).select(text_features(F.lit(text), []).alias("f")).select("f.*").first()
+
+    assert features(text)[feature] > 0
+    plain = features("stupid! on 1.5.2014 well-known e.g. @ $5, 100!")
+    assert plain["insults"] == 1 and plain["disguised"] == plain["stretched"] == plain["aimed"] == 0
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_groups, remove_repeated_passages, mix_sources, scan_licences, find_personal_data])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
