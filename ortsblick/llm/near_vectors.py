@@ -21,9 +21,6 @@ from ortsblick.llm.vectors import fit_centroids, fitting_sample, nearest_centroi
 
 COSINE = 0.9
 SUBSPACES, CODES = 8, 64
-#: How far beyond the border of its own list a vector looks, in standard deviations of
-#: the step to a vector at the threshold along one direction.
-REACH = 3.0
 BLOCK = 1024
 
 
@@ -56,7 +53,6 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     parts = np.array_split(np.arange(length), min(SUBSPACES, length))
     books = [fit_centroids(residuals[:, part], CODES) for part in parts]
     radius = math.sqrt(2 - 2 * cosine)
-    reach = REACH * radius / math.sqrt(length)
     gaps = np.sqrt(((lists[:, None] - lists[None]) ** 2).sum(axis=2))
 
     def encode(frames):
@@ -69,7 +65,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
             own = nearest_centroid(x, lists)
             away = ((lists**2).sum(axis=1) - 2 * x @ lists.T)
             beyond = (away - away[np.arange(len(x)), own][:, None]) / np.maximum(2 * gaps[own], 1e-12)
-            visits = (beyond <= reach) & (np.arange(len(lists)) >= own[:, None])
+            # No near duplicate lies further away than the radius, whatever the direction.
+            visits = (beyond <= radius + 1e-9) & (np.arange(len(lists)) >= own[:, None])
             visits[np.arange(len(x)), own] = True
             rest = x - lists[own]
             codes = np.stack([nearest_centroid(rest[:, p], b) for p, b in zip(parts, books, strict=True)], axis=1)

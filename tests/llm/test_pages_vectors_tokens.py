@@ -63,6 +63,17 @@ def test_near_vectors_match_brute_force(spark):
     assert got == {k: (near[k].sum(), lowest[k], lowest[k] == k) for k in range(len(unit))} | {k: (0, k, True) for k, _ in odd_vectors()}
 
 
+def test_near_vectors_are_found_across_lists_when_few_directions_vary(spark):
+    draw = np.random.default_rng(6)
+    spread = np.r_[np.ones(4), np.full(60, 0.02)]
+    first = draw.normal(size=(300, 64)) * spread
+    matrix = np.concatenate([first, first + 0.4 * draw.normal(size=first.shape) * spread]).astype(np.float32)
+    unit = matrix / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors(spark, matrix, [])).collect()}
+    assert got == dict(enumerate(links))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     matrix = np.random.default_rng(5).integers(-3, 4, (300, 8)).astype(np.float32)
     matrix[~matrix.any(axis=1)] = 1
