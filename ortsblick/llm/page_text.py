@@ -4,7 +4,8 @@ The pages of a host come from few templates.  Each page is a stream of tags and
 slots; the streams of a host are aligned one after another into a union-free regular
 expression, its wrapper: where a page lacks or adds something, that part becomes
 optional, where something comes again, it becomes a repeated group, and where the text
-differs, a text slot.  The wrapper then says which slots hold the article.
+differs, a text slot.  Where pages don't mark their article, it's what stands in other
+places than the texts that the wrapper has fixed.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ import html
 import json
 import re
 import zlib
-from functools import lru_cache
+from difflib import SequenceMatcher
+from functools import lru_cache, reduce
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +67,8 @@ def _key(tag: str, attributes: str) -> str:
 _cached_key = lru_cache(maxsize=4096)(_key)
 
 
-def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """The text blocks of a page in order, each with the path of nodes around it.
+def read_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str]]:
+    """The text blocks of a page in order, each with the path of nodes (key, place in the page) around it.
 
     Unclosed and stray tags are put right as browsers do; scripts, styles, comments and
     the head are left out.  Inline tags don't split a block, line breaks are white space.
@@ -75,7 +78,7 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     def end_block() -> None:
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            blocks.append((tuple(key for _, key in path), text))
+            blocks.append((tuple(node for _, node in path), text))
         texts.clear()
 
     for match in _TOKEN.finditer(page):
@@ -98,81 +101,114 @@ def read_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         while path and tag in _ENDED_BY.get(path[-1][0], ()):
             path.pop()
         if tag not in _EMPTY:
-            path.append((tag, _cached_key(tag, match[4])))
+            path.append((tag, (_cached_key(tag, match[4]), match.start())))
     end_block()
     return blocks
 
 
-# A wrapper node is [key, optional, repeated, text, children]; text is None without a text slot,
-# the checksum of a text that all pages share, or "*" where texts differ.
+# A wrapper node is [key, optional, repeated, text, children].  Text slots are nodes of their own with
+# the key "#"; their text is "*" where texts differ, else [checksum, page]: the checksum of the only
+# text and of the only page that has it, 0 if different pages share it.
 
 
-def page_wrapper(blocks: list[tuple[tuple[str, ...], str]]) -> list:
-    """The wrapper of a single page."""
+def page_wrapper(blocks: list[tuple[tuple[tuple[str, int], ...], str]]) -> list:
+    """The wrapper of a single page, with a node for every place."""
     root = ["", False, False, None, []]
+    page = zlib.crc32("\n".join(text for _, text in blocks).encode()) or 1
+    last: list[tuple[tuple[str, int], list]] = []
     for path, text in blocks:
-        node = root
-        for key in path:
-            child = next((c for c in node[4] if c[0] == key), None)
-            if child is None:
-                child = [key, False, False, None, []]
-                node[4].append(child)
-            node = child
-        mark = zlib.crc32(text.encode())
-        if node[3] is not None:
-            node[2] = True
-        node[3] = mark if node[3] in (None, mark) else "*"
+        shared = next((k for k, (a, b) in enumerate(zip(path, last, strict=False)) if a != b[0]), min(len(path), len(last)))
+        del last[shared:]
+        for place in path[shared:]:
+            node = [place[0], False, False, None, []]
+            (last[-1][1] if last else root)[4].append(node)
+            last.append((place, node))
+        (last[-1][1] if last else root)[4].append(["#", False, False, [zlib.crc32(text.encode()), page], []])
     return root
 
 
+def _fixed(node: list) -> object:
+    """What a node without varying text holds; equal to nothing else if text varies."""
+    if node[3] is not None:
+        return object() if node[3] == "*" else node[3][0]
+    return (node[0], *map(_fixed, node[4]))
+
+
+def _optional(nodes: list[list]) -> list[list]:
+    return [[node[0], True, *node[2:]] for node in nodes]
+
+
+def _folded(nodes: list[list]) -> list[list]:
+    """The nodes with neighbours of the same key made one repeated node."""
+    folded: list[list] = []
+    for _, run in groupby(nodes, key=lambda node: node[0]):
+        first, *more = run
+        node = reduce(align, more, first)
+        folded.append([*node[:2], node[2] or bool(more), *node[3:]])
+    return folded
+
+
+def _matched(mine: list[list], theirs: list[list], marks: tuple[list, list], between) -> list[list]:
+    """Align nodes with equal marks, in order, and what lies before, between and after them by ``between``."""
+    nodes, i, j = [], 0, 0
+    for a, b, size in SequenceMatcher(None, *marks, autojunk=False).get_matching_blocks():
+        nodes += between(mine[i:a], theirs[j:b])
+        nodes += map(align, mine[a:a + size], theirs[b:b + size])
+        i, j = a + size, b + size
+    return nodes
+
+
+def _by_key(mine: list[list], theirs: list[list]) -> list[list]:
+    """Align nodes place by place; where their number differs, neighbours of the same key are repeats."""
+    if not mine or not theirs:
+        return _optional(mine or theirs)
+    keys = [node[0] for node in mine], [node[0] for node in theirs]
+    if keys[0] == keys[1]:
+        return list(map(align, mine, theirs))
+    mine, theirs = _folded(mine), _folded(theirs)
+    return _matched(mine, theirs, ([node[0] for node in mine], [node[0] for node in theirs]),
+                    lambda a, b: _optional(a) + _optional(b))
+
+
 def align(wrapper: list, other: list) -> list:
-    """One wrapper that matches what either of two matches."""
-    text = other[3] if wrapper[3] is None else wrapper[3] if other[3] in (None, wrapper[3]) else "*"
-    mine, theirs = {c[0]: c for c in wrapper[4]}, {c[0]: c for c in other[4]}
-    children, at = [], 0
-    for child in wrapper[4]:
-        if child[0] in theirs:
-            # What the other has before the common part is new here, and so optional.
-            place = next(k for k, c in enumerate(other[4]) if c[0] == child[0])
-            children += [[c[0], True, *c[2:]] for c in other[4][at:place] if c[0] not in mine]
-            at = max(at, place + 1)
-            children.append(align(child, theirs[child[0]]))
-        else:
-            children.append([child[0], True, *child[2:]])
-    children += [[c[0], True, *c[2:]] for c in other[4][at:] if c[0] not in mine]
+    """One wrapper that matches what either of two with the same key matches."""
+    text = wrapper[3]
+    if text is not None:
+        same = "*" not in (text, other[3]) and text[0] == other[3][0]
+        text = [text[0], text[1] if text[1] == other[3][1] else 0] if same else "*"
+    # Texts that both have fixed hold their places; the rest is aligned between them.
+    children = _matched(wrapper[4], other[4], (list(map(_fixed, wrapper[4])), list(map(_fixed, other[4]))), _by_key)
     return [wrapper[0], wrapper[1] or other[1], wrapper[2] or other[2], text, children]
 
 
 def expression(wrapper: list) -> str:
     """The wrapper as a readable regular expression; ``#`` is a text slot."""
-    inner = ("" if wrapper[3] is None else "#" if wrapper[3] == "*" else "text") + "".join(map(expression, wrapper[4]))
+    inner = "".join(map(expression, wrapper[4]))
     if not wrapper[0]:
         return inner
     tag = wrapper[0].lstrip("!*")
-    whole = f"<{tag}>{inner}</{tag}>"
+    whole = f"<{tag}>{inner}</{tag}>" if wrapper[3] is None else "#" if wrapper[3] == "*" else "text"
     return f"({whole}){'*' if wrapper[1] and wrapper[2] else '+' if wrapper[2] else '?'}" if wrapper[1] or wrapper[2] else whole
 
 
-def article_slots(wrapper: list) -> tuple[frozenset, bool]:
-    """Paths of the text slots that hold the article, and whether the host marks articles.
-
-    With a marked article these are its slots.  Otherwise they are all slots outside
-    menus, notices and the like whose text differs between pages; if no text differs,
-    all of them.
-    """
-    marked, free, fixed = set(), set(), set()
+def fixed_texts(wrapper: list) -> tuple[frozenset, bool]:
+    """Path and checksum of the texts that different pages share in one place, and whether the host marks articles."""
+    fixed, marked = set(), False
 
     def walk(node: list, path: tuple[str, ...], inside: bool) -> None:
+        nonlocal marked
         if node[0][:1] == "!":
             return
         inside |= node[0][:1] == "*"
         if node[3] is not None:
-            (marked if inside else free if node[3] == "*" else fixed).add(path)
+            marked |= inside
+            if node[3] != "*" and node[3][1] == 0:
+                fixed.add((path, node[3][0]))
         for child in node[4]:
-            walk(child, (*path, child[0]), inside)
+            walk(child, path if child[0] == "#" else (*path, child[0]), inside)
 
     walk(wrapper, (), False)
-    return frozenset(marked or free or fixed), bool(marked)
+    return frozenset(fixed), marked
 
 
 def _host(url):
@@ -220,20 +256,21 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
 
 @lru_cache(maxsize=HELD_HOSTS)
-def _slots_of(wrapper: str) -> tuple[frozenset, bool]:
-    return article_slots(json.loads(wrapper))
+def _fixed_of(wrapper: str) -> tuple[frozenset, bool]:
+    return fixed_texts(json.loads(wrapper))
 
 
 def _article(page: str | None, wrapper: str | None) -> str:
+    """The marked article, else all text outside menus, notices and the like that isn't fixed for the host."""
     if page is None or wrapper is None:
         return ""
-    blocks = read_blocks(page)
-    slots, _ = _slots_of(wrapper)
-    found = [text for path, text in blocks if path in slots]
-    if not found and blocks:  # a page unlike the rest of its host is read by its own structure
-        slots, _ = article_slots(page_wrapper(blocks))
-        found = [text for path, text in blocks if path in slots]
-    return " ".join(found)
+    blocks = [(tuple(key for key, _ in path), text) for path, text in read_blocks(page)]
+    blocks = [(path, text) for path, text in blocks if not any(key[0] == "!" for key in path)]
+    inside = [text for path, text in blocks if any(key[0] == "*" for key in path)]
+    fixed, marked = _fixed_of(wrapper)
+    found = inside if marked else [text for path, text in blocks if (path, zlib.crc32(text.encode())) not in fixed]
+    # A page unlike the rest of its host is read by its own structure.
+    return " ".join(found or inside or [text for _, text in blocks])
 
 
 def extract_articles(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

@@ -36,6 +36,14 @@ def test_articles(spark):
                     5: "Second text more", 6: "", 7: "", 8: "just < text"}
 
 
+def test_unmarked_siblings_have_places_of_their_own(spark):
+    articles = [["First"], ["Second", "more"], ["Third"], ["Fourth", "and", "on"]]
+    rows = [(k, "http://a.example", page("".join(f"<div>{t}</div>" for t in ["Site name", *texts, "Copyright"])))
+            for k, texts in enumerate(articles)]
+    got = extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: " ".join(texts) for k, texts in enumerate(articles)}
+
+
 def test_alignment_makes_parts_optional_and_repeated():
     one, two = (page_wrapper(read_blocks(page(b))) for b in ("<h1>A</h1><p>x</p><p>y</p>", "<h1>A</h1><table><td>1</table><p>z</p>"))
     assert expression(align(one, two)) == "<html><body><h1>text</h1>(<table><td>text</td></table>)?(<p>#</p>)+</body></html>"
