@@ -123,6 +123,14 @@ def test_licence_phrases_and_notices(spark):
     assert got[5] == (3, 1, 0, 0, "gpl", "gpl", 1.0)
 
 
+def test_wrapped_notices_are_found(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    mit = "# Here permission is hereby granted,\n# free of charge, to any\n#\n# person obtaining a copy\n# of this software"
+    rows = [(1, bsd, "a"), (2, mit, "a"), (3, bsd.split("\n")[0], "a"), (4, "\n\n", "a")]
+    got = {r.doc_id: (r.labels, r.score) for r in scan_licences(documents(spark, rows)).collect()}
+    assert got == {1: ("bsd", 1.0), 2: ("mit", 1.0), 3: ("", 0.0), 4: ("", 0.0)}
+
+
 def test_notice_join_equals_comparing_every_line(spark):
     notices = {"x": ["alpha beta gamma delta epsilon"], "y": ["beta gamma zeta", "eta theta iota kappa lambda my"]}
     words = sorted({w for texts in notices.values() for t in texts for w in t.split()})
