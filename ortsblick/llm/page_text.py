@@ -15,7 +15,7 @@ import json
 import re
 import zlib
 from difflib import SequenceMatcher
-from functools import lru_cache, reduce
+from functools import reduce
 from itertools import groupby
 
 import pandas as pd
@@ -33,10 +33,12 @@ HELD_HOSTS = 5000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|head|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # What these hold is no markup, up to their end tag; the others are skipped only if they have one.
+    r"|<(script|style|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|math)\b[^>]*/>|<(noscript|template|svg|math|object|select)\b[^>]*>.*?</\2\s*>"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)(?:>|\Z)|[^<]+|<", re.S | re.I)
-_ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'=<>/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 _BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -46,32 +48,66 @@ _EMPTY = frozenset("hr".split())
 #: Tags that an opening tag of the same group ends, up to the nearest container.
 _ENDED_BY = {"p": _BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
              "th": {"td", "th", "tr"}}
-_ASIDE_TAGS = frozenset("nav aside footer form button menu dialog".split())
+_ASIDE_TAGS = frozenset("nav aside header footer form button menu dialog".split())
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog disqus footer form gdpr login menu modal nav navbar navigation newsletter notice "
     "popup promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Words of class names that tell how an element stands to a part, not that it's the part.
+_STATE_WORDS = frozenset("active closed disabled enabled free has hidden is no not off on open with without".split())
 _ARTICLE_TAGS = frozenset(["article", "main"])
+_HEADLINES = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a class, id or role like ``site-footer`` or ``comment_list`` names a part beside the article."""
+    words = [word for word in re.split(r"[^a-z]+", name) if word]
+    return bool(words) and not _STATE_WORDS.intersection(words) and (words[0] in _ASIDE_WORDS or words[-1] in _ASIDE_WORDS)
 
 
 def _key(tag: str, attributes: str) -> str:
     """Name of a node in a wrapper: the tag, marked ``!`` if it's beside the article and ``*`` if it's the article."""
-    words = {word for match in _ATTRIBUTE.finditer(attributes)
-             for word in re.split(r"[^a-z]+", (match[2] or match[3] or match[4] or "").lower())}
-    if tag in _ASIDE_TAGS or words & _ASIDE_WORDS or _HIDDEN.search(attributes):
+    if tag in ("html", "body"):
+        return tag
+    values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).lower().split()
+    aside = _ASIDE_WORDS.intersection(names) if tag in _ARTICLE_TAGS else any(map(_names_aside, names))
+    if tag in _ASIDE_TAGS or aside or "hidden" in values or _UNSEEN.search(values.get("style", "")):
         return f"!{tag}"
-    return f"*{tag}" if tag in _ARTICLE_TAGS or "main" in words else tag
+    return f"*{tag}" if tag in _ARTICLE_TAGS or "main" in names or "main-content" in names else tag
+
+
+_known_keys: dict[tuple[str, str], str] = {}
+
+
+def _cached_key(tag: str, attributes: str) -> str:
+    if len(_known_keys) > 4096:
+        _known_keys.clear()
+    key = _known_keys.get((tag, attributes))
+    if key is None:
+        key = _known_keys[tag, attributes] = _key(tag, attributes)
+    return key
 
 
-_cached_key = lru_cache(maxsize=4096)(_key)
+def _with_article_kept(blocks: list) -> list:
+    """The blocks without the marks of nodes that hold the article, if every article lies in such nodes."""
+    holders = set()
+    for path, _ in blocks:
+        article = next((k for k, (key, _) in enumerate(path) if key[0] == "*"), None)
+        if article is not None:
+            around = [node for node in path[:article] if node[0][0] == "!"]
+            if not around:
+                return blocks
+            holders.update(around)
+    return [(tuple((node[0][1:], node[1]) if node in holders else node for node in path), text) for path, text in blocks]
 
 
 def read_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str]]:
     """The text blocks of a page in order, each with the path of nodes (key, place in the page) around it.
 
     Unclosed and stray tags are put right as browsers do; scripts, styles, comments and
-    the head are left out.  Inline tags don't split a block, line breaks are white space.
+    titles are left out.  Inline tags don't split a block, line breaks are white space.
     """
     path, texts, blocks = [], [], []
 
@@ -82,7 +118,7 @@ def read_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str]]:
         texts.clear()
 
     for match in _TOKEN.finditer(page):
-        token, tag = match[0], match[3]
+        token, tag = match[0], match[4]
         if tag is None:
             if token[0] != "<" or token == "<":
                 texts.append(token)
@@ -93,7 +129,7 @@ def read_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str]]:
         if tag not in _BLOCKS:
             continue
         end_block()
-        if match[2]:
+        if match[3]:
             depth = next((k for k in range(len(path) - 1, -1, -1) if path[k][0] == tag), None)
             if depth is not None:
                 del path[depth:]
@@ -101,9 +137,9 @@ def read_blocks(page: str) -> list[tuple[tuple[tuple[str, int], ...], str]]:
         while path and tag in _ENDED_BY.get(path[-1][0], ()):
             path.pop()
         if tag not in _EMPTY:
-            path.append((tag, (_cached_key(tag, match[4]), match.start())))
+            path.append((tag, (_cached_key(tag, match[5]), match.start())))
     end_block()
-    return blocks
+    return _with_article_kept(blocks)
 
 
 # A wrapper node is [key, optional, repeated, text, children].  Text slots are nodes of their own with
@@ -255,19 +291,24 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return partial
 
 
-@lru_cache(maxsize=HELD_HOSTS)
-def _fixed_of(wrapper: str) -> tuple[frozenset, bool]:
-    return fixed_texts(json.loads(wrapper))
+def _is_beside(path: tuple[str, ...]) -> bool:
+    """Whether a block is no part of the article; of an article's own header, headlines are."""
+    for k, key in enumerate(path):
+        if key[0] == "!":
+            own_headline = key == "!header" and any(x[0] == "*" for x in path[:k]) and _HEADLINES.intersection(path[k:])
+            if not own_headline:
+                return True
+    return False
 
 
-def _article(page: str | None, wrapper: str | None) -> str:
+def _article(page: str | None, fixed_of_host: tuple[frozenset, bool] | None) -> str:
     """The marked article, else all text outside menus, notices and the like that isn't fixed for the host."""
-    if page is None or wrapper is None:
+    if page is None or fixed_of_host is None:
         return ""
     blocks = [(tuple(key for key, _ in path), text) for path, text in read_blocks(page)]
-    blocks = [(path, text) for path, text in blocks if not any(key[0] == "!" for key in path)]
+    blocks = [(path, text) for path, text in blocks if not _is_beside(path)]
     inside = [text for path, text in blocks if any(key[0] == "*" for key in path)]
-    fixed, marked = _fixed_of(wrapper)
+    fixed, marked = fixed_of_host
     found = inside if marked else [text for path, text in blocks if (path, zlib.crc32(text.encode())) not in fixed]
     # A page unlike the rest of its host is read by its own structure.
     return " ".join(found or inside or [text for _, text in blocks])
@@ -290,7 +331,8 @@ def extract_articles(pages: DataFrame, id_column: str = "page_id", url_column: s
 
     @F.pandas_udf("string")
     def article(page: pd.Series, wrapper: pd.Series) -> pd.Series:
-        return pd.Series([_article(*row) for row in zip(page, wrapper, strict=True)], dtype=object)
+        known = {w: fixed_texts(json.loads(w)) for w in wrapper.dropna().unique()} | {None: None}
+        return pd.Series([_article(p, known[w]) for p, w in zip(page, wrapper, strict=True)], dtype=object)
 
     return (rows.join(wrappers, "host", "left").select("page_id", "url", article("html", "wrapper").alias("text"), "host")
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "host"))

@@ -21,6 +21,8 @@ from ortsblick.llm.shared import bound, other_columns, stored, table
 
 #: Lines that have more words together count as a passage wherever they start.
 PASSAGE_WORDS = 50
+#: Chunks with fewer words stay: brackets, blank lines and short statements recur in unrelated texts.
+CHUNK_WORDS = 10
 
 
 def _runs(counts: Column) -> Column:
@@ -42,7 +44,7 @@ def _runs(counts: Column) -> Column:
 
 
 def _short_chunks(marks: Column) -> Column:
-    """Array of (start, lines) of the chunks with several lines and PASSAGE_WORDS words at most."""
+    """Array of (start, lines) of the chunks with several lines and CHUNK_WORDS to PASSAGE_WORDS words."""
     rolled = F.transform(marks, lambda x, i: F.struct(
         F.xxhash64(F.get(marks, i - 1)["hash"], x["hash"]).alias("hash"), (x["words"] > PASSAGE_WORDS).alias("long")))
 
@@ -56,8 +58,8 @@ def _short_chunks(marks: Column) -> Column:
             start.alias("start"), (end - start).alias("lines"))))
 
     ends = bound(rolled, lambda m: F.filter(F.sequence(F.lit(1), F.size(m)), lambda i: ends_chunk(m, i)))
-    return F.filter(bound(ends, from_ends), lambda c: (c["lines"] > 1) & (F.aggregate(
-        F.slice(marks, c["start"] + 1, c["lines"]), F.lit(0), lambda n, x: n + x["words"]) <= PASSAGE_WORDS))
+    return F.filter(bound(ends, from_ends), lambda c: (c["lines"] > 1) & F.aggregate(
+        F.slice(marks, c["start"] + 1, c["lines"]), F.lit(0), lambda n, x: n + x["words"]).between(CHUNK_WORDS, PASSAGE_WORDS))
 
 
 def _passages(text: Column) -> Column:
@@ -99,7 +101,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     Returns all rows and columns with the text shortened, and ``removed_lines`` (an
     input column of that name is replaced).  The occurrence with the smallest id and
     position stays.  Passages are whole lines with more than 50 words together, and
-    shorter chunks of several lines.  Rows whose every line was removed have an empty
+    chunks of several lines with 10 words or more.  Rows whose every line was removed have an empty
     text; null and empty texts and rows without id don't change.  Rows that agree in id
     and text count as one document.
     """

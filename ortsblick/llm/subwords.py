@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from functools import lru_cache
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,12 @@ class Subwords:
                 self.single[ord(piece)] = k
         self.known: dict[str, bytes] = {}
 
+    def with_seed(self, seed: int) -> Subwords:
+        """The same model with another seed; both share its tables."""
+        other = copy(self)
+        other.seed, other.known = seed, {}
+        return other
+
     def _merges(self, left, right, place, key):
         """Merged piece and agenda position of symbol pairs; positions of impossible and skipped ones are last."""
         wanted = left.astype(np.int64) * self.size + right
@@ -156,12 +162,6 @@ class Subwords:
         return b"".join(map(self.texts.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-@lru_cache(maxsize=2 * VARIANTS)
-def _subwords(model: bytes, dropout: float, seed: int) -> Subwords:
-    """One object per worker, variant and model, so that its memory serves all tasks."""
-    return Subwords(model, dropout, seed)
-
-
 def read_model(path: str | None = None) -> bytes:
     """Content of a SentencePiece model file; by default the one in the folder ``TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -180,21 +180,24 @@ def encode_texts(documents: DataFrame, model: bytes, dropout: float = DROPOUT, s
                             F.pmod(F.xxhash64(id_column), F.lit(VARIANTS)).cast("int").alias("variant__"))
     place = next(k for k, c in enumerate(kept.columns) if c.lower() == text_column.lower())
 
+    subwords = Subwords(model, dropout)  # its tables are made once and sent to the tasks
+
     def encode(batches):
+        variants = [subwords.with_seed(seed * VARIANTS + k) for k in range(VARIANTS)]
         for batch in batches:
             sizes = pc.fill_null(pc.utf8_length(batch.column(place)), 0).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_CHARACTERS)) + 1
             for start, stop in zip([0, *cuts], [*cuts, len(sizes)], strict=True):
-                yield encode_rows(batch.slice(start, stop - start))
+                yield encode_rows(batch.slice(start, stop - start), variants)
 
-    def encode_rows(rows: pa.RecordBatch) -> pa.RecordBatch:
-        texts, variants = rows.column(place), rows.column(rows.num_columns - 1).to_numpy()
+    def encode_rows(rows: pa.RecordBatch, variants: list[Subwords]) -> pa.RecordBatch:
+        texts, drawn = rows.column(place), rows.column(rows.num_columns - 1).to_numpy()
         words, out = texts.to_pylist(), [b""] * len(texts)
-        for variant in np.unique(variants):
-            own = np.flatnonzero(variants == variant)
-            encoded = _subwords(model, dropout, seed * VARIANTS + int(variant)).encode([words[k] or "" for k in own])
-            for k, ids in zip(own, encoded, strict=True):
-                out[k] = ids
+        for k, variant in enumerate(variants):
+            own = np.flatnonzero(drawn == k)
+            encoded = variant.encode([words[row] or "" for row in own])
+            for row, ids in zip(own, encoded, strict=True):
+                out[row] = ids
         offsets = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in out])])
         ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)),
                                        mask=texts.is_null())
@@ -206,9 +209,10 @@ def encode_texts(documents: DataFrame, model: bytes, dropout: float = DROPOUT, s
 def decode_texts(encoded: DataFrame, model: bytes, into: str = "decoded") -> DataFrame:
     """Add the text of ``token_ids`` as column ``into``; null stays null."""
 
+    subwords = Subwords(model)
+
     @F.pandas_udf("string")
     def decode(ids):
-        subwords = _subwords(model, 0.0, 0)
         return ids.map(lambda x: None if x is None else subwords.decode(x.tolist()))
 
     return encoded.withColumn(into, decode("token_ids"))

@@ -8,8 +8,6 @@ passes over its bytes however long the texts are.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -33,10 +31,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(32))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.multiply.accumulate(np.concatenate([[U64(1)], np.full(size, p, U64)]))
-                 for p in (_BASE, _BASE_INVERSE))
+_held_powers: dict[int, tuple[np.ndarray, ...]] = {}
+
+
+def _powers(size: int) -> tuple[np.ndarray, ...]:
+    if size not in _held_powers:
+        _held_powers.clear()
+        _held_powers[size] = tuple(np.multiply.accumulate(np.concatenate([[U64(1)], np.full(size, p, U64)]))
+                                   for p in (_BASE, _BASE_INVERSE))
+    return _held_powers[size]
 
 
 def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

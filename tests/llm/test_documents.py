@@ -70,6 +70,14 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert got[5] == [None] and got[6] == [""] and got[7] == ["common\nline"] and got[8] == ["", ""] and got[9] == ["first"]
 
 
+def test_code_that_shares_only_brackets_and_blank_lines_stays(spark):
+    # Invented programs: every statement is their own.
+    rows = [(k, "\n".join(line for j in range(12) for line in (f"if {prose(100 * k + j, 2)} {{", f"  run{k}_{j}();", "}", "", "}", "")), "a")
+            for k in range(40)]
+    got = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in got} == {k: text for k, text, _ in rows}
+
+
 def test_passages_of_several_lines_go_whole(spark):
     rows = []
     for k in range(30):
@@ -119,7 +127,7 @@ def test_licence_phrases_and_notices(spark):
     got = {r.doc_id: tuple(r)[1:] for r in scan_licences(documents(spark, rows)).collect()}
     assert got[1] == (9, 3, 1, 7, "apache,mit", "apache,mit", 1.0)
     assert got[2] == (0, 0, None, None, "", "", 0.0) and got[3] == (2, 0, None, None, "", "", 0.0)
-    assert got[4][:5] == (19, 0, None, None, "") and got[4][5] == "mit" and 0.8 <= got[4][6] < 1
+    assert got[4][:5] == (18, 0, None, None, "") and got[4][5] == "mit" and 0.8 <= got[4][6] < 1
     assert got[5] == (3, 1, 0, 0, "gpl", "gpl", 1.0)
 
 

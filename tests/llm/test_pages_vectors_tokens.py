@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ortsblick.llm.near_vectors import near_duplicate_vectors
 from ortsblick.llm.nearest_vectors import cells_by_nearness, nearest_vectors
-from ortsblick.llm.page_text import align, expression, extract_articles, page_wrapper, read_blocks
+from ortsblick.llm.page_text import _article, align, expression, extract_articles, fixed_texts, page_wrapper, read_blocks
 from ortsblick.llm.subwords import Subwords, decode_texts, encode_texts, read_model
 
 TEXTS = [None, "", " ", "Plain words, and more.", "  two\n\n tabs\t end ", "▁ stays ▁▁", "漢字 😀 ñandú", "x" * 5000, "Plain words, and more."]
@@ -36,6 +36,21 @@ def test_articles(spark):
                     5: "Second text more", 6: "", 7: "", 8: "just < text"}
 
 
+ARTICLE = "<article><h1>Head</h1><p>Main text</p></article>"
+
+
+@pytest.mark.parametrize("page_html", [
+    f"<body class='has-sidebar'>{ARTICLE}", ARTICLE.replace("<article>", "<article class='post comments-open'>"),
+    f"<div style='overflow:hidden'>{ARTICLE}</div>", f"<div class=overflow-hidden>{ARTICLE}</div>",
+    f"<html><head><title>no end of the head</title><body>{ARTICLE}", f"<svg />{ARTICLE}", f"<svg>{ARTICLE}", f"<form>{ARTICLE}</form><nav>Home</nav>",
+    f"<header>Site</header>{ARTICLE.replace('<h1>Head</h1>', '<header><h1>Head</h1><p>by someone</p></header>')}",
+    f"<div class='site-footer'>Firm</div>{ARTICLE}<div id=comments><article class=comment>Nice</article></div>",
+    f"<p hidden>Not seen</p><div aria-hidden=false>{ARTICLE}</div>"])
+def test_what_holds_the_article_is_kept_and_what_is_beside_it_goes(page_html):
+    blocks = read_blocks(page_html)
+    assert _article(page_html, fixed_texts(page_wrapper(blocks))) == "Head Main text"
+
+
 def test_unmarked_siblings_have_places_of_their_own(spark):
     articles = [["First"], ["Second", "more"], ["Third"], ["Fourth", "and", "on"]]
     rows = [(k, "http://a.example", page("".join(f"<div>{t}</div>" for t in ["Site name", *texts, "Copyright"])))
