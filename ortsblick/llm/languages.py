@@ -116,7 +116,8 @@ def predict_languages(documents: DataFrame, may_learn: Column, id_column: str =
                              F.col(language_column).alias("lang"), may_learn.alias("may_learn"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     examples = texts.where(F.col("may_learn") & F.col("lang").isNotNull() & lettered)
-    languages = [r["lang"] for r in examples.select("lang").distinct().orderBy("lang").collect()]
+    sizes = dict(examples.groupBy("lang").count().orderBy("lang").collect())
+    languages = list(sizes)
     if not languages:
         return texts.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
 
@@ -128,7 +129,11 @@ def predict_languages(documents: DataFrame, may_learn: Column, id_column: str =
 
     turn = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     share = max(2, TRAINING_ROWS // len(languages))
-    sample = (examples.select("doc_id", "lang", "text").withColumn("place", F.row_number().over(turn)).where(F.col("place") <= share)
+    # Of frequent languages, about twice the wanted rows are drawn by a hash before any is moved.
+    drawn = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (2 * share + 50) / n))))[F.col("lang")]
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < 1_000_000 * drawn
+    sample = (examples.where(drawn).select("doc_id", "lang", "text")
+              .withColumn("place", F.row_number().over(turn)).where(F.col("place") <= share)
               .mapInPandas(_bags, "doc_id long, lang string, place int, buckets array<int>, shares array<double>")
               .orderBy("place", "lang").toPandas())
     bags = [(b, s * rarity[b]) for b, s in zip(sample["buckets"], sample["shares"], strict=True)]

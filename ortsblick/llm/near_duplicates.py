@@ -111,12 +111,15 @@ def _likely(bits: str, other: str) -> Column:
     return estimated_similarity(F.col(bits), F.col(other)) >= SIMILARITY - ESTIMATE_SLACK
 
 
+def _of_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; few ids leave the texts where they are."""
+    ids = stored(ids.distinct(), "compared-ids")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def _confirmed_links(likely: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the threshold."""
-    ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    if likely.count() <= BROADCAST_IDS // 2:
-        ids = F.broadcast(ids)
-    texts = stored(docs.join(ids, "doc_id", "left_semi"), "compared-texts")
+    texts = stored(_of_ids(docs, likely.select(F.col("a").alias("doc_id")).union(likely.select("b"))), "compared-texts")
     return stored(
         likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -135,25 +138,30 @@ def _links_between_groups(members: DataFrame, signed: DataFrame, docs: DataFrame
 
     ``members`` holds ``band``, ``a`` and ``group``.  In each bucket the members outside
     its most frequent group meet the others, so a large group is never paired with
-    itself, and the full sets are compared in the join's own condition, so pairs below
-    the threshold never become rows.
+    itself.  Signatures first tell which members have a likely partner at all; only their
+    shingles are fetched.  The full sets are compared in the join's own condition, so pairs
+    below the threshold never become rows.
     """
     mixed_buckets = (members.groupBy("band")
                      .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.mode("group").alias("main"))
                      .where("low < high").select("band", "main"))
-    open_members = stored(members.join(mixed_buckets, "band"), "open-members")
-    open_docs = open_members.select("a").distinct()
-    sets = stored(docs.select(F.col("doc_id").alias("a"), "text").join(open_docs, "a", "left_semi")
-                  .mapInPandas(_shingle_lists, "a long, shingles array<long>")
-                  .join(signed.select(F.col("doc_id").alias("a"), "bits"), "a"), "open-sets")
-    held = open_members.join(sets, "a").withColumn("size", F.size("shingles"))
+    signatures = signed.select(F.col("doc_id").alias("a"), "bits", F.col("n_shingles").alias("size"))
+    open_members = stored(members.join(mixed_buckets, "band").join(signatures, "a"), "open-members")
+
+    def may_link(left: str, right: str) -> Column:
+        one, two = F.col(f"{left}.size"), F.col(f"{right}.size")
+        return ((F.col(f"{left}.band") == F.col(f"{right}.band")) & (F.col(f"{left}.group") != F.col(f"{right}.group"))
+                & (F.least(one, two) >= SIMILARITY * F.greatest(one, two)) & _likely(f"{left}.bits", f"{right}.bits"))
+
+    partnered = stored(open_members.alias("l").join(open_members.alias("r"), may_link("l", "r"), "left_semi"), "partnered-members")
+    sets = stored(_of_ids(docs, partnered.select(F.col("a").alias("doc_id"))).select(F.col("doc_id").alias("a"), "text")
+                  .mapInPandas(_shingle_lists, "a long, shingles array<long>"), "open-sets")
+    held = partnered.join(sets, "a")
     left, right = held.where("group <> main").alias("l"), held.alias("r")
     common, sizes = F.size(F.array_intersect("l.shingles", "r.shingles")), F.col("l.size") + F.col("r.size")
     return stored(
-        left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.group") != F.col("r.group"))
-                  & ((F.col("r.group") == F.col("r.main")) | (F.col("l.a") > F.col("r.a")))
-                  & (F.least("l.size", "r.size") >= SIMILARITY * F.greatest("l.size", "r.size"))
-                  & _likely("l.bits", "r.bits") & (common >= SIMILARITY * (sizes - common)))
+        left.join(right, may_link("l", "r") & ((F.col("r.group") == F.col("r.main")) | (F.col("l.a") > F.col("r.a")))
+                  & (common >= SIMILARITY * (sizes - common)))
         .select(F.col("l.a").alias("a"), F.col("r.a").alias("b")).distinct(), "open-links")
 
 
