@@ -139,14 +139,27 @@ def test_wrapped_notices_are_found(spark):
     assert got == {1: ("bsd", 1.0), 2: ("mit", 1.0), 3: ("", 0.0), 4: ("", 0.0)}
 
 
+def test_common_words_alone_prove_no_licence(spark):
+    around = " ".join(prose(1, 300))
+    want = {"Released under the BSD License": "bsd", "Released under the Apache License": "apache",
+            "Lizenz mit Anhang. Licensed under the Apache License, Version 2.0.": "apache",
+            "Licensed under the Eclipse Public License, Version 2.0": "",
+            "The book that they released last year under the old name says nothing about the license it has": "",
+            f"{around} this work is licensed {around} under a commons {around} attribution international license": "",
+            f"{around} Redistribution and use in source and binary forms, with or without modification, are permitted {around}": "bsd"}
+    rows = [(k, text, "a") for k, text in enumerate(want)]
+    assert {r.doc_id: r.labels for r in scan_licences(documents(spark, rows)).collect()} == dict(enumerate(want.values()))
+
+
 def test_notice_join_equals_comparing_every_line(spark):
-    notices = {"x": ["alpha beta gamma delta epsilon"], "y": ["beta gamma zeta", "eta theta iota kappa lambda my"]}
+    notices = {"x": {"alpha beta gamma delta epsilon": ""}, "y": {"beta gamma zeta": "beta gamma", "eta theta iota kappa lambda my": ""}}
     words = sorted({w for texts in notices.values() for t in texts for w in t.split()})
     draw = random.Random(5)
     rows = [(k, "\n".join(" ".join(draw.choices(words, k=draw.randint(0, 9))) for _ in range(5)), "a") for k in range(60)]
     want = {(doc, line, label, round(len(set(t.split()) & set(block.split())) / len(t.split()), 6))
             for doc, text, _ in rows for line, block in enumerate(text.split("\n")) for label, texts in notices.items()
-            for t in texts if len(set(t.split()) & set(block.split())) >= 0.6 * len(t.split())}
+            for t, phrase in texts.items()
+            if len(set(t.split()) & set(block.split())) >= 0.6 * len(t.split()) and phrase in block}
     got = notice_matches(documents(spark, rows), notices, threshold=0.6).collect()
     assert want and {(r.doc_id, r.line, r.label, round(r.containment, 6)) for r in got} == want
 
