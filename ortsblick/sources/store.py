@@ -1,7 +1,7 @@
 """Versioned table output.
 
-A job publishes a table by writing a new run folder and then appending one
-commit record.  Readers take the newest committed run, so a table is replaced
+A job publishes a table by writing a new run folder and then one commit record,
+in a folder of its own so that writers don't disturb each other.  Readers take the newest committed run, so a table is replaced
 atomically and a half-written run is never visible.  Nothing is deleted: old
 runs stay until an operator prunes them, which also keeps earlier results
 available for comparison.
@@ -45,14 +45,14 @@ def publish(df: DataFrame, root: str, name: str, cluster_by: list[str] | None =
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     out.write.mode("errorifexists").format(fmt).save(path)
     commit = spark.createDataFrame([(run_id, path)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(f"{root}/{name}/{COMMITS}")
+    commit.coalesce(1).write.json(f"{root}/{name}/{COMMITS}/{run_id}")
     return path
 
 
 def current_path(spark: SparkSession, root: str, name: str) -> str | None:
     """Path of the newest committed run of ``name``, or ``None``."""
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{name}/{COMMITS}")
+        commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/{name}/{COMMITS}/*")
         row = commits.agg(F.max_by("path", "run_id").alias("p")).first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

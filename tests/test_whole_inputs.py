@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 
@@ -17,9 +18,11 @@ from ortsblick.streaming import jobs
 @pytest.fixture()
 def in_parts(spark, data_dir):
     """A copy of the smallest input folder with two of its tables stored as part files."""
-    folder = shutil.copytree(f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="run-parts-") + "/in",
-                             ignore=lambda _, names: {"households.parquet", "poi_features.parquet"} & set(names))
-    for name in ("households", "poi_features"):
+    folder, parted = tempfile.mkdtemp(prefix="run-parts-"), ("households", "poi_features")
+    for file in os.listdir(f"{data_dir}/sf0.001"):
+        if file.removesuffix(".parquet") not in parted:
+            shutil.copyfile(f"{data_dir}/sf0.001/{file}", f"{folder}/{file}")
+    for name in parted:
         spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
     return folder
 
