@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ortsblick.session import checkpoint_root
+
 COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -78,3 +80,14 @@ def publish_and_read(df: DataFrame, root: str, name: str,
     """
     path = publish(df, root, name, cluster_by)
     return df.sparkSession.read.parquet(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back.
+
+    Each row is computed once, a lost executor costs a reread, and the plan that follows
+    knows the table's true size.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
