@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,3 +107,18 @@ def top_in_first_tier(scored: DataFrame, k: int, within: list[str] | None = None
     top = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     best = F.min("level").over(Window.partitionBy(*within or [F.lit(0)]))
     return top.withColumn("_best", best).where(F.col("level") == F.col("_best")).drop("_best")
+
+
+def recommend_filtered(areas: DataFrame, filters: dict[str, dict[str, object]], k: int) -> DataFrame:
+    """Top ``k`` of the first non-empty tier among the areas that meet each filter.
+
+    ``areas`` has ``level``, ``score`` and ``rent_to_income``.  A filter maps columns to the
+    values they must have; columns that don't exist are ignored, and null meets no
+    condition.  Adds ``filter`` and ``rank``; a filter that no area meets gives no rows.
+    """
+    def met(conditions: dict[str, object]) -> Column:
+        known = (F.col(c) == F.lit(v) for c, v in conditions.items() if c in areas.columns)
+        return reduce(and_, known, F.lit(True))
+
+    names = F.array_compact(F.array(*(F.when(met(conditions), F.lit(name)) for name, conditions in filters.items())))
+    return top_in_first_tier(areas.withColumn("filter", F.explode(names)), k, within=["filter"])

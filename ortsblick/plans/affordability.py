@@ -52,6 +52,26 @@ def top_affordable_areas(spark: SparkSession, base: str, k: int = 5) -> DataFram
         "rent_to_income", "score", R.tier_note(F.col("level")).alias("note"))
 
 
+#: Conditions on the area table that people ask for most.
+AREA_FILTERS = {
+    "none": {},
+    "moderate": {"classification_category": "moderate"},
+    "no_nightlife": {"nightclub": 0, "bar": 0},
+    "moderate_no_nightlife": {"classification_category": "moderate", "nightclub": 0, "bar": 0},
+    "unknown_column": {"classification_category": "moderate", "balcony": "yes"},
+}
+
+
+def filtered_recommendations(spark: SparkSession, base: str, filters: dict[str, dict[str, object]] = AREA_FILTERS,
+                             k: int = 5) -> DataFrame:
+    """The five best areas that meet each set of conditions on columns of the area table."""
+    areas = affordability_frame(spark, base)
+    level = R.tier_level(F.lit(True), F.col("affordable"), F.col("rent_to_income"), F.lit(True))
+    top = R.recommend_filtered(areas.withColumn("level", level), filters, k)
+    return top.select("filter", F.col("rank").cast("int").alias("rank"), *KEYS, "rent_per_m2", "est_monthly_rent",
+                      "rent_to_income", "score", R.tier_note(F.col("level")).alias("note"))
+
+
 # Reference SQL (DuckDB) of the jobs above, used by the test suite.
 RENT_PER_M2_SQL = (f"SELECT bezirk, ortsteil, subdistrict_avg_mietspiegel_classification AS rent_class, "
                    f"{Q.rent_curve('subdistrict_avg_mietspiegel_classification')} AS rent_per_m2 "

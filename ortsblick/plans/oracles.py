@@ -11,6 +11,7 @@ from ortsblick.plans import (affordability, areas, districts, features, poi, qua
                              spatial)
 
 ORACLE_SQL: dict[str, str] = {
+    "distinct_text_values": quality.DISTINCT_TEXT_VALUES_SQL,
     "street_lookup": areas.STREET_LOOKUP_SQL,
     "population_pivot": areas.POPULATION_PIVOT_SQL,
     "population_shares": areas.POPULATION_SHARES_SQL,

@@ -3,6 +3,8 @@ distributions and trends."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from ortsblick.plans.poi import RATE_COLUMNS, add_rates, poi_rates_per_1k
 from ortsblick.plans.areas import final_area_master
 from ortsblick.plans import sqlparts as Q
 from ortsblick.session import checkpoint_root
-from ortsblick.sources.tables import Inputs
+from ortsblick.sources.tables import SCHEMAS, Inputs
 
 DESCRIBE_PS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 CORRELATION_COLUMNS = FEATURE_COLUMNS + ["total_population", CLASS_COL, INCOME_COL]
@@ -388,3 +390,32 @@ SELECT g."column", CAST(g.bin AS INTEGER) AS bin, lo + g.bin * ((hi - lo) / 20)
        CASE WHEN hi = lo THEN lo ELSE lo + (g.bin + 1) * ((hi - lo) / 20) END AS upper,
        CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM g LEFT JOIN c ON g."column" = c."column" AND g.bin = c.bin"""
+
+
+#: Raw tables whose text columns are typed by people or other systems.
+TEXT_TABLES = ["area_register", "population_cube", "street_directory", "rent_index", "plr_income", "poi_features", "district_sources"]
+
+
+def text_columns(table: str) -> list[str]:
+    """Names of the text columns of a raw table."""
+    return [f.name for f in SCHEMAS[table].fields if isinstance(f.dataType, T.StringType)]
+
+
+def distinct_text_values(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct value of every text column of the raw tables, with the number of rows that hold it.
+
+    Values are compared and returned exactly as they stand.  Each table is read once, and
+    counts are summed before rows move, so a value may fill any share of a column.
+    """
+    parts = []
+    for table in TEXT_TABLES:
+        names = text_columns(table)
+        parts.append(getattr(Inputs(spark, base), table).select(names).unpivot([], names, "column_name", "value")
+                     .where("value IS NOT NULL").groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+                     .select(F.lit(table).alias("table_name"), "column_name", "value", "n_rows"))
+    return reduce(DataFrame.unionAll, parts)
+
+
+DISTINCT_TEXT_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{name}' AS column_name, \"{name}\" AS value, count(*) AS n_rows "
+    f"FROM {table} WHERE \"{name}\" IS NOT NULL GROUP BY ALL" for table in TEXT_TABLES for name in text_columns(table))
