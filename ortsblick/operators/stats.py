@@ -10,12 +10,11 @@ no single task ever sorts a whole column.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ortsblick.operators.ordering import running_total
-
 
 def to_long(df: DataFrame, ids: list[str], columns: list[str], name: str = "column",
             value: str = "value") -> DataFrame:
@@ -24,35 +23,51 @@ def to_long(df: DataFrame, ids: list[str], columns: list[str], name: str = "colu
     return cast.unpivot(ids, columns, name, value)
 
 
-def percentile_cols(value: str, ps: list[float]) -> Column:
-    """Exact percentiles with linear interpolation at p × (n − 1)."""
-    return F.percentile(F.col(value), F.array(*[F.lit(p) for p in ps]))
-
-
-def exact_percentiles(long: DataFrame, group: str, value: str, ps: list[float]) -> DataFrame:
+def exact_percentiles(long: DataFrame, group: str | list[str], value: str, ps: list[float],
+                      accuracy: int = 10_000) -> DataFrame:
     """Per ``group``: number ``n`` and array ``percentiles`` of its non-null values, linear at p × (n − 1).
 
-    Equal values are counted first and the counts summed in value order over
-    range partitions, so no task holds all values of a group.
+    A quantile sketch, whose ranks are off by at most n / ``accuracy``, brackets each wanted
+    rank.  A second pass counts the values: singly inside the brackets, in one sum per gap
+    between them.  The result is exact, and what is sorted per group is a small share of its
+    values, 8 × len(ps) / ``accuracy`` of them at most; repeated values count once.
+
+    Groups are meant to be few, such as columns or categories: their brackets are broadcast.
+    ``long`` is read twice, so store it first if it is costly to compute.  NULL is a group of
+    its own; a group without values has no row.
     """
-    counts = long.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    summed = running_total(counts, [group, value], "_c", "_end")
-    sizes = summed.groupBy(group).agg(F.sum("_c").alias("_n"), F.max("_end").alias("_last"))
-    placed = summed.join(F.broadcast(sizes), group).withColumn("_end", F.col("_end") - F.col("_last") + F.col("_n"))
+    keys = [group] if isinstance(group, str) else list(group)
+    values = long.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    margin = 4.0 / accuracy
+    around = [min(1.0, max(0.0, p + side)) for p in ps for side in (-margin, margin)]
+    sketch = values.groupBy(*keys).agg(F.count("_v").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+                                       F.percentile_approx("_v", around, accuracy).alias("_q"))
+    # a group with fewer values than the sketch can tell apart is counted singly throughout
+    few = F.col("_n") <= accuracy
+    brackets = F.array(*[F.struct(F.when(few, F.col("_min")).otherwise(F.col("_q")[2 * i]).alias("low"),
+                                  F.when(few, F.col("_max")).otherwise(F.col("_q")[2 * i + 1]).alias("high"))
+                         for i in range(len(ps))])
+    sketch = sketch.select("_n", brackets.alias("_b"), *[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)])
+    same_group = reduce(Column.__and__, [values[k].eqNullSafe(sketch[f"_g{i}"]) for i, k in enumerate(keys)])
+
+    v = F.col("_v")
+    single = F.exists("_b", lambda b: (b["low"] <= v) & (v <= b["high"]))
+    bracket_before = F.array_max(F.transform(F.filter("_b", lambda b: b["high"] < v), lambda b: b["high"]))
+    counted = values.join(F.broadcast(sketch), same_group).groupBy(
+        *keys, "_n", F.when(single, v).otherwise(bracket_before).alias("_at"), (~single).alias("_gap")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    ranked = counted.withColumn("_end", F.sum("_c").over(Window.partitionBy(*keys).orderBy("_at", "_gap")))
 
     def at(position: Column) -> Column:
-        return F.min(F.when(F.col("_end") > position, F.col(value)))
-
-    ends = []
-    for i, p in enumerate(ps):
-        position = (F.col("_n") - 1) * F.lit(float(p))
-        ends += [at(F.floor(position)).alias(f"_lo{i}"), at(F.ceil(position)).alias(f"_hi{i}")]
-    found = placed.groupBy(group, "_n").agg(*ends)
-    parts = []
-    for i, p in enumerate(ps):
-        position = (F.col("_n") - 1) * F.lit(float(p))
-        parts.append(F.col(f"_lo{i}") + (position - F.floor(position)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-    return found.select(group, F.col("_n").alias("n"), F.array(*parts).alias("percentiles"))
+        return F.min(F.when(~F.col("_gap") & (F.col("_end") > position), F.col("_at")))
+
+    positions = [(F.col("_n") - 1) * F.lit(float(p)) for p in ps]
+    found = ranked.groupBy(*keys, "_n").agg(*[
+        at(cut(position)).alias(f"{name}{i}") for i, position in enumerate(positions)
+        for name, cut in (("_lo", F.floor), ("_hi", F.ceil))])
+    return found.select(*keys, F.col("_n").alias("n"), F.array(*[
+        F.col(f"_lo{i}") + (position - F.floor(position)) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
+        for i, position in enumerate(positions)]).alias("percentiles"))
 
 
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

@@ -96,7 +96,9 @@ def population_validity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rate_long(spark: SparkSession, base: str) -> DataFrame:
-    return ST.to_long(poi_rates_per_1k(spark, base), KEYS, RATE_COLUMNS)
+    """Every rate of every area as one row, stored because the statistics read it several times."""
+    checkpoint_root(spark)
+    return ST.to_long(poi_rates_per_1k(spark, base), KEYS, RATE_COLUMNS).checkpoint()
 
 
 def feature_describe(spark: SparkSession, base: str) -> DataFrame:
@@ -104,11 +106,11 @@ def feature_describe(spark: SparkSession, base: str) -> DataFrame:
     long = rate_long(spark, base)
     d = long.groupBy("column").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        ST.percentile_cols("value", DESCRIBE_PS).alias("_p"), F.max("value").alias("max"))
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    d = d.join(ST.exact_percentiles(long, "column", "value", DESCRIBE_PS).drop("n"), "column", "left")
     names = ["p01", "p05", "p25", "p50", "p75", "p95", "p99"]
     d = d.select("column", "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"), "min",
-                 *[F.col("_p")[i].alias(nm) for i, nm in enumerate(names)], "max")
+                 *[F.col("percentiles")[i].alias(nm) for i, nm in enumerate(names)], "max")
     return ST.with_rank(d, [F.col("mean").desc_nulls_last(), F.col("column")])
 
 
@@ -119,7 +121,7 @@ def zscore_outliers(spark: SparkSession, base: str) -> DataFrame:
     one small table broadcast back to the long rows.
     """
     long = rate_long(spark, base)
-    med = long.groupBy("column").agg(F.percentile("value", 0.5).alias("_med"))
+    med = ST.exact_percentiles(long, "column", "value", [0.5]).select("column", F.col("percentiles")[0].alias("_med"))
     filled = long.join(F.broadcast(med), "column").withColumn(
         "value", F.coalesce(F.col("value"), F.col("_med")))
     st = filled.groupBy("column").agg(F.avg("value").alias("_mu"),
@@ -216,12 +218,12 @@ BOX_MEASURES = [INCOME_COL, "total_pois"]
 def box_summary(spark: SparkSession, base: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts per measure and category."""
     m = master_with_features(spark, base).select("classification_category", *BOX_MEASURES)
+    checkpoint_root(spark)
     long = m.withColumnRenamed("classification_category", "category").unpivot(
-        "category", BOX_MEASURES, "measure", "value").where(F.col("value").isNotNull())
-    q = long.groupBy("measure", "category").agg(
-        ST.percentile_cols("value", [0.25, 0.5, 0.75]).alias("_q"), F.count(F.lit(1)).alias("n"))
-    q = q.select("measure", "category", "n", F.col("_q")[0].alias("q1"),
-                 F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+        "category", BOX_MEASURES, "measure", "value").where(F.col("value").isNotNull()).checkpoint()
+    q = ST.exact_percentiles(long, ["measure", "category"], "value", [0.25, 0.5, 0.75])
+    q = q.select("measure", "category", "n", F.col("percentiles")[0].alias("q1"),
+                 F.col("percentiles")[1].alias("median"), F.col("percentiles")[2].alias("q3"))
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     q = q.withColumnsRenamed({"measure": "_m", "category": "_c"})
     # category may be NULL (its own group), so the join compares null-safely
@@ -315,13 +317,17 @@ def area_anomaly_report(spark: SparkSession, base: str) -> DataFrame:
 
     Flags: missing or non-positive population, any NULL or negative POI count,
     amenity richness above the 95th or below the 5th percentile, and
-    supermarket, cafe or green-space rates above the 99th percentile.  The
-    percentiles are scalar subqueries (one aggregate each over the area table).
+    supermarket, cafe or green-space rates above the 99th percentile.  The area
+    table is stored once; all percentiles come from one pass over its columns.
     """
-    r = add_rates(master_with_features(spark, base))
+    checkpoint_root(spark)
+    r = add_rates(master_with_features(spark, base)).checkpoint()
     rich = F.col("amenity_richness")
-    p95 = r.select(F.percentile("amenity_richness", 0.95)).scalar()
-    p05 = r.select(F.percentile("amenity_richness", 0.05)).scalar()
+    measures = ST.to_long(r, [], ["amenity_richness", *ANOMALY_P99_RATES])
+    cuts = {row["column"]: row.percentiles for row in  # one row per measure
+            ST.exact_percentiles(measures, "column", "value", [0.05, 0.95, 0.99]).collect()}
+    none = [None, None, None]
+    p05, p95, _ = (F.lit(p).cast("double") for p in cuts.get("amenity_richness", none))
     any_null = F.lit(False)
     any_neg = F.lit(False)
     for c in POI_COLUMNS:
@@ -335,7 +341,7 @@ def area_anomaly_report(spark: SparkSession, base: str) -> DataFrame:
         "amenity_rich_lt_p05": F.coalesce(rich < p05, F.lit(False)),
     }
     for c in ANOMALY_P99_RATES:
-        p99 = r.select(F.percentile(c, 0.99)).scalar()
+        p99 = F.lit(cuts.get(c, none)[2]).cast("double")
         flags[f"{c}_gt_p99"] = F.coalesce(F.col(c) > p99, F.lit(False))
     any_flag = F.lit(False)
     for v in flags.values():

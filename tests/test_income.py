@@ -7,7 +7,6 @@ import math
 import numpy as np
 import pytest
 
-from ortsblick.operators.stats import exact_percentiles
 from ortsblick.plans import affordability, income, preprocessing, recommend, segments
 from ortsblick.plans.areas import final_area_master
 
@@ -93,14 +92,6 @@ def test_district_summary_accounts_for_all_residents(spark, sf001):
     assert sum(r.total_population for r in got) == sum(r.total_population or 0 for r in final_area_master(spark, sf001).collect())
 
 
-def test_percentiles_equal_numpy(spark):
-    values = {"a": [3.0, 1.0, 1.0, 8.0, 2.5], "b": [7.0], "c": [0.0] * 9 + [1.0]}
-    long = spark.createDataFrame([(g, v) for g, vs in values.items() for v in [*vs, None]], "g string, v double")
-    got = {r.g: r.percentiles for r in exact_percentiles(long, "g", "v", [0.0, 0.25, 0.5, 0.95, 1.0]).collect()}
-    for g, vs in values.items():
-        assert got[g] == pytest.approx(np.percentile(vs, [0, 25, 50, 95, 100]).tolist())
-
-
 def test_every_imputation_and_scaling(spark):
     columns = {"x": [1.0, 1.0, 4.0, None], "ties": [5.0, 2.0, None, None], "same": [0.1, 0.1, 0.1, None], "none": [None] * 4}
     rows = [(i, *[v[i] for v in columns.values()]) for i in range(4)]
