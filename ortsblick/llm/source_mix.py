@@ -16,8 +16,8 @@ from ortsblick.llm.shared import stored, table
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Words of the mix as a share of all words, and the most passes over one source.
 MIX_SHARE, MOST_PASSES = 1.5, 2.0
-#: Documents are summed in so many key ranges per source.
-KEY_RANGES = 1024
+#: Documents are summed in key ranges, so many for every factor e between keys.
+KEY_RANGES = 256
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -33,6 +33,16 @@ def letter_weight(text: Column) -> Column:
     return F.greatest(F.lit(0.05), F.coalesce(share, F.lit(0.05)))
 
 
+def key_range(key: Column) -> Column:
+    """Number of the range that a sampling key falls into, ascending with the key.
+
+    The logarithm of an exponential key has a density of at most 1/e, and a weight only
+    shifts it.  So no range holds much more than 1 / (e * KEY_RANGES) of a source's
+    documents, however they are weighted.
+    """
+    return F.floor(F.log(key) * KEY_RANGES).cast("int")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = MIX_SHARE,
                    most: float = MOST_PASSES) -> DataFrame:
     """Word budget ``target`` of each row of ``sizes`` (``source``, ``source_size``).
@@ -74,7 +84,7 @@ def mix_sources(documents: DataFrame, quality: Column | None = None, seed: int =
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), text), F.lit(2**52)) + 1) / F.lit(2.0**52 + 1)
     items = stored(documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
                                     word_count(text).alias("size"), (-F.log(uniform) / weight).alias("key"))
-                   .withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * KEY_RANGES).cast("int")), "mix-items")
+                   .withColumn("range", key_range(F.col("key"))), "mix-items")
     sums = items.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("range_size").alias("source_size")))
     in_ranges = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -4,7 +4,8 @@ The merges that are possible in a word form its agenda, of which the best is alw
 taken next.  With dropout a merge is skipped when a keyed hash of seed, word, place and
 merged piece says so, which gives another segmentation for every seed.  All of them
 decode to the same text.  New words of many texts are segmented side by side, one row of
-a NumPy matrix each.
+a NumPy matrix each.  Very long words, such as paragraphs of scripts without spaces, keep
+their agenda in a heap instead, so their time grows little faster than their length.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from copy import copy
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ VARIANTS = 4
 REMEMBERED = 60_000
 #: Characters of text segmented at a time, and cells of the largest matrix of words.
 SLICE_CHARACTERS, MATRIX_CELLS = 2_000_000, 1_000_000
+#: Words with more characters are segmented singly, with a heap.
+LONG_WORD = 2_000
 
 # No piece has a space after another character or holds a line break, so no merge crosses these borders.
 _SEGMENT = re.compile(r" *[^ \n]+| +|\n")
@@ -44,7 +49,7 @@ class Subwords:
     def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0):
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = pieces.get_piece_size()
-        self.dropped, self.seed = np.uint32(dropout * (2**32 - 1)), seed
+        self.dropped, self.seed = int(dropout * (2**32 - 1)), seed
         self.byte_ids = np.zeros(256, np.int32)
         self.texts = [b""] * size
         ids = {}
@@ -71,6 +76,7 @@ class Subwords:
             if len(piece) == 1:
                 self.single[ord(piece)] = k
         self.known: dict[str, bytes] = {}
+        self.pair_merges: dict[int, int] = {}  # the pairs as a dictionary, filled at the first long word
 
     def with_seed(self, seed: int) -> Subwords:
         """The same model with another seed; both share its tables."""
@@ -78,6 +84,12 @@ class Subwords:
         other.seed, other.known = seed, {}
         return other
 
+    def _kept(self, key, place, merged):
+        """Whether dropout leaves a merge on the agenda; for numbers and for arrays of 64-bit integers."""
+        drawn = key ^ (place * 0x9E3779B1 & 0xFFFFFFFF) ^ (merged * 0x85EBCA6B & 0xFFFFFFFF)
+        drawn = (drawn ^ (drawn >> 16)) * 0xC2B2AE35 & 0xFFFFFFFF
+        return ((drawn ^ (drawn >> 15)) * 0x27D4EB2F & 0xFFFFFFFF) >= self.dropped
+
     def _merges(self, left, right, place, key):
         """Merged piece and agenda position of symbol pairs; positions of impossible and skipped ones are last."""
         wanted = left.astype(np.int64) * self.size + right
@@ -85,9 +97,7 @@ class Subwords:
         merged = self.merged[found]
         possible = self.pairs[found] == wanted
         if self.dropped:
-            drawn = (key ^ (place.astype(np.uint32) * np.uint32(0x9E3779B1)) ^ (merged.astype(np.uint32) * np.uint32(0x85EBCA6B)))
-            drawn = (drawn ^ (drawn >> np.uint32(16))) * np.uint32(0xC2B2AE35)
-            possible &= (drawn ^ (drawn >> np.uint32(15))) * np.uint32(0x27D4EB2F) >= self.dropped
+            possible &= self._kept(key.astype(np.uint64), place.astype(np.uint64), merged.astype(np.uint64))
         return merged, np.where(possible, self.order[merged], _NEVER)
 
     def _segment_rows(self, words: list[str]) -> list[bytes]:
@@ -132,6 +142,47 @@ class Subwords:
                          for letter, symbol, missing in zip(*(x[k, symbols[k] >= 0] for x in (letters, symbols, unknown)), strict=True))
                 if unknown[k].any() else symbols[k, symbols[k] >= 0].tobytes() for k in range(n)]
 
+    def _segment_long(self, word: str) -> bytes:
+        """Piece ids of one word; the same merges in the same order as in a matrix."""
+        if not self.pair_merges:
+            self.pair_merges.update(zip(self.pairs[:-1].tolist(), self.merged[:-1].tolist(), strict=True))
+        n, size, find, order = len(word), self.size, self.pair_merges.get, self.order.tolist()
+        points = np.frombuffer(word.encode("utf-32-le"), np.uint32)
+        first = self.single[points]
+        key = zlib.crc32(word.encode(), self.seed)
+        pieces, ranks = self._merges(first[:-1], first[1:], np.arange(n - 1), np.full(n - 1, key, np.uint32))
+        waiting = np.flatnonzero(ranks != _NEVER)
+        agenda = (ranks[waiting].astype(np.int64) * n + waiting).tolist()  # best merge first, then the leftmost
+        heapify(agenda)
+        symbols, pieces = array("i", first.tobytes()), array("i", np.append(np.where(ranks == _NEVER, -1, pieces), -1).astype(np.int32).tobytes())
+        after, before = array("q", range(1, n + 1)), array("q", range(-1, n - 1))
+        while agenda:
+            rank, left = divmod(heappop(agenda), n)
+            piece = pieces[left]
+            if piece < 0 or order[piece] != rank:  # one of its symbols has changed since
+                continue
+            right = after[left]
+            further = after[right]
+            symbols[left], symbols[right], pieces[right], after[left] = piece, -1, -1, further
+            if further < n:
+                before[further] = left
+            for a in (left, before[left]):
+                if a < 0:
+                    continue
+                b = after[a]
+                merged = find(symbols[a] * size + symbols[b], -1) if b < n else -1
+                if merged >= 0 and self.dropped and not self._kept(key, a, merged):
+                    merged = -1
+                pieces[a] = merged
+                if merged >= 0:
+                    heappush(agenda, order[merged] * n + a)
+        missing = size - 1
+        if missing not in symbols:
+            ids = np.frombuffer(symbols, np.int32)
+            return ids[ids >= 0].tobytes()
+        return b"".join(self.byte_ids[list(letter.encode())].tobytes() if symbol == missing else symbol.to_bytes(4, "little")
+                        for letter, symbol in zip(word, symbols, strict=True) if symbol >= 0)
+
     def segment(self, words: list[str]) -> list[bytes]:
         """Piece ids of every word."""
         out = np.empty(len(words), object)
@@ -141,6 +192,10 @@ class Subwords:
         at = 0
         while at < len(order):
             shortest = int(lengths[order[at]])
+            if shortest > LONG_WORD:
+                for k in order[at:].tolist():
+                    out[k] = self._segment_long(words[k])
+                break
             to = int(np.searchsorted(lengths[order], shortest + shortest // 4, "right"))
             to = min(to, at + max(1, MATRIX_CELLS // (shortest + shortest // 4)))
             out[order[at:to]] = self._segment_rows([words[k] for k in order[at:to].tolist()])

@@ -13,7 +13,7 @@ from ortsblick.llm.licences import notice_matches, scan_licences
 from ortsblick.llm.near_duplicates import near_duplicate_groups
 from ortsblick.llm.personal_data import find_personal_data
 from ortsblick.llm.repeated_passages import remove_repeated_passages
-from ortsblick.llm.source_mix import mix_sources
+from ortsblick.llm.source_mix import key_range, mix_sources
 from ortsblick.llm.toxicity import held_out, score_toxicity, text_features
 
 SCHEMA = "doc_id long, text string, source string, n int, key string"
@@ -94,6 +94,15 @@ def test_passages_of_several_lines_go_whole(spark):
     assert got[100] == ("\n".join(again[:5]), 15)  # the first occurrence stays whole
 
 
+@pytest.mark.parametrize("weight", [0.05, 0.3, 1.0])
+def test_sampling_keys_spread_over_their_ranges(spark, weight):
+    keys = spark.range(100_000).select((-F.log((F.col("id") + 1) / 100_001) / weight).alias("key"))
+    sizes = keys.groupBy(key_range(F.col("key")).alias("range")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    rows = sorted(sizes.collect())
+    assert max(r.n for r in rows) < 0.002 * 100_000
+    assert all(a.high < b.low for a, b in zip(rows, rows[1:]))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(k, " ".join(prose(k, k % 50)), [None, "", "b", "ä"][k % 4 if k % 8 else 2]) for k in range(800)] + [(900, None, "b")]
     got = mix_sources(documents(spark, rows)).collect()

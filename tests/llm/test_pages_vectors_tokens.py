@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 import sentencepiece
@@ -131,3 +133,20 @@ def test_dropout_limits(dropout):
     subwords = Subwords(read_model(), dropout)
     ids = np.frombuffer(subwords.encode(["words"])[0], np.int32).tolist()
     assert len(ids) == (6 if dropout else 1) and subwords.decode(ids) == "words"
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.3])
+def test_long_words_take_the_same_merges_as_short_ones(dropout):
+    subwords = Subwords(read_model(), dropout, seed=3)
+    rng = np.random.default_rng(1)
+    words = [" " + "".join(rng.choice(list("aaeeinrst東京都は\U0001F40Eßx"), n)) for n in (1, 2, 40, 900)] + [" " + "the" * 200]
+    assert [subwords._segment_long(word) for word in words] == subwords._segment_rows(words)
+
+
+def test_a_word_of_320000_characters():
+    subwords = Subwords(read_model(), 0.1)
+    text = "internationalisation" * 16_000
+    start = time.monotonic()
+    ids = subwords.encode([text])[0]
+    assert time.monotonic() - start < 30  # quadratic time would take minutes
+    assert subwords.decode(np.frombuffer(ids, np.int32).tolist()) == text
