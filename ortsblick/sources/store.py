@@ -82,12 +82,12 @@ def publish_and_read(df: DataFrame, root: str, name: str,
     return df.sparkSession.read.parquet(path)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written below the shared checkpoint folder and read back.
+def stored(df: DataFrame, name: str, reader: SparkSession | None = None) -> DataFrame:
+    """``df`` written below the shared checkpoint folder and read back (by the session ``reader``, if given).
 
     Each row is computed once, a lost executor costs a reread, and the plan that follows
     knows the table's true size.
     """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(path)
