@@ -1,17 +1,21 @@
 """Spatial jobs: point-in-polygon assignment of map features, boundary export,
 register reconciliation and cluster colouring of boundaries.
 
-Point-in-polygon is an equi-join on grid cells: each boundary is replicated to
-the cells its bounding box covers (with only the edges crossing that cell's
-latitude band), each point falls in one cell, and the even-odd ray test runs
-as an ``aggregate`` over the candidate's edge array inside generated code.
-The boundary-cell side is broadcast only below a measured size (rows and
-edges counted by one aggregate); above it the join shuffles on the cell and
-adaptive execution splits hot cells.
+Point-in-polygon is an equi-join on the cells of a quadtree that each boundary
+gets for itself.  It starts with the few cells that hold the whole boundary and
+splits a cell while many edges are near it, so small cells only lie along
+detailed borders, whatever the size of the boundary.  Cells without an edge are
+dropped or lie fully inside; points in the latter belong to the boundary without
+a test.  Other points take the even-odd ray test over the few edges kept with
+their cell, inside generated code.  Cells are broadcast only below a measured
+size; above it the join shuffles on the cell and adaptive execution splits hot
+cells.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +27,18 @@ from ortsblick.plans import sqlparts as Q
 from ortsblick.plans.features import master_with_features
 from ortsblick.session import output_root
 from ortsblick.sources.files import read_named_geojson
-from ortsblick.sources.store import publish, publish_and_read
+from ortsblick.sources.store import publish, publish_and_read, stored
 from ortsblick.sources.tables import Inputs
 
 # Largest boundary-cell table (estimated bytes) shipped to every task.
 CELL_BROADCAST_BYTES = 64 * 1024 * 1024
 CELL_ROW_BYTES, EDGE_BYTES = 64, 40
+# A cell splits while more edges than this are near it, at most so many times.
+CELL_EDGES, CELL_SPLITS = 16, 8
+# Cells of 2^-20 degrees (10 cm) are the smallest to start with.
+SMALLEST_LEVEL = -20
+# Distance in degrees, far above rounding errors, at which an edge counts as near a cell.
+CELL_MARGIN = 1e-9
 # Map colours by segment (RGB); unmatched features are grey.
 CLUSTER_COLORS = {0: [31, 119, 180], 1: [255, 127, 14], 2: [44, 160, 44], 3: [214, 39, 40]}
 UNMATCHED_COLOR = [180, 180, 180]
@@ -63,24 +73,82 @@ def boundary_edges(boundaries: DataFrame) -> DataFrame:
         F.array_max(F.transform(pts, lambda p: p[1])).alias("maxy"))
 
 
-def choose_cell_size(edges: DataFrame) -> float:
-    """Grid cell edge: half the median bounding-box side (one small aggregate)."""
-    side = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
-    v = edges.agg(F.percentile_approx(side, 0.5).alias("s")).first()["s"]
-    return float(v) / 2 if v and v > 0 else 0.01
-
-
-def boundary_cells(edges: DataFrame, cell: float) -> DataFrame:
-    """Replicate boundaries to covered cells, keeping edges that reach each cell's band."""
-    c = F.lit(cell)
-    cx = F.explode(F.sequence(F.floor(F.col("minx") / c), F.floor(F.col("maxx") / c)))
-    cells = edges.select("*", cx.alias("cx"))
-    cy = F.explode(F.sequence(F.floor(F.col("miny") / c), F.floor(F.col("maxy") / c)))
-    cells = cells.select("*", cy.alias("cy"))
-    lo, hi = F.col("cy") * c, (F.col("cy") + 1) * c
-    band = F.filter("edges", lambda e: (F.greatest(e["y1"], e["y2"]) >= lo)
-                    & (F.least(e["y1"], e["y2"]) <= hi))
-    return cells.select("feature_id", "area", "cx", "cy", band.alias("edges"))
+def edges_for_cell(edges: Column, side: Column, cx: Column, cy: Column) -> Column:
+    """Edges that can decide the ray test of a point in the cell: at its height, and not left of it."""
+    return F.filter(edges, lambda e: (F.greatest(e["y1"], e["y2"]) >= cy * side)
+                    & (F.least(e["y1"], e["y2"]) <= (cy + 1) * side)
+                    & (F.greatest(e["x1"], e["x2"]) >= cx * side - CELL_MARGIN))
+
+
+def comes_near(edge: Column, left: Column, low: Column, side: Column) -> Column:
+    """Whether an edge kept for a cell touches the cell: not right of it, nor with all four corners on one side."""
+    dx, dy = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
+    corners = [dx * (y - edge["y1"]) - dy * (x - edge["x1"]) for x in (left, left + side) for y in (low, low + side)]
+    margin = (F.abs(dx) + F.abs(dy)) * CELL_MARGIN
+    return ((F.least(edge["x1"], edge["x2"]) <= left + side + CELL_MARGIN)
+            & (F.least(*corners) <= margin) & (F.greatest(*corners) >= -margin))
+
+
+def boundary_cells(edges: DataFrame, max_edges: int = CELL_EDGES, max_splits: int = CELL_SPLITS) -> DataFrame:
+    """Quadtree leaves per boundary: (feature_id, area, level, cx, cy, inside, edges).
+
+    A cell of ``level`` k is 2^k degrees wide, so its borders are exact numbers.  If no edge comes
+    near a cell, its lower left corner decides for all of it: the cell lies inside, or outside and goes.  Other cells split while more than
+    ``max_edges`` edges are near, ``max_splits`` times at most.
+    """
+    extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+    level = F.when(extent > 0, F.greatest(F.ceil(F.log2(extent)), F.lit(SMALLEST_LEVEL))).otherwise(F.lit(SMALLEST_LEVEL))
+
+    def covered(low: str, high: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.col(low) / F.col("side")), F.floor(F.col(high) / F.col("side"))))
+
+    def judged(cells: DataFrame) -> DataFrame:
+        """Keep the edges that matter in each cell; mark cells fully inside and drop those outside."""
+        side = F.pow(F.lit(2.0), "level")
+        left, low = F.col("cx") * side, F.col("cy") * side
+        near = F.size(F.filter("edges", lambda e: comes_near(e, left, low, side)))
+        kept = cells.withColumn("edges", edges_for_cell(F.col("edges"), side, F.col("cx"), F.col("cy")))
+        kept = kept.withColumn("near", near).where(F.col("inside") | (F.col("near") > 0) | contains(left, low, F.col("edges")))
+        return kept.select("feature_id", "area", "level", "cx", "cy", "near", (F.col("near") == 0).alias("inside"),
+                           F.when(F.col("near") > 0, F.col("edges")).otherwise(F.slice("edges", 1, 0)).alias("edges"))
+
+    def parts() -> Column:
+        """The four quarters of a cell with many edges near it, else the cell itself."""
+        quarters = [F.struct((F.col("level") - 1).alias("level"), (F.col("cx") * 2 + i).alias("cx"),
+                             (F.col("cy") * 2 + j).alias("cy")) for i in (0, 1) for j in (0, 1)]
+        return F.explode(F.when(F.col("near") > max_edges, F.array(*quarters)).otherwise(F.array(F.struct("level", "cx", "cy"))))
+
+    cells = edges.select("*", level.cast("int").alias("level")).withColumn("side", F.pow(F.lit(2.0), "level"))
+    cells = cells.select("*", covered("minx", "maxx").alias("cx")).select("*", covered("miny", "maxy").alias("cy"))
+    cells = judged(cells.withColumn("inside", F.lit(False)))
+    for _ in range(max_splits):
+        split = cells.select("feature_id", "area", "inside", "edges", parts().alias("part"))
+        cells = judged(split.select("feature_id", "area", "inside", "edges", "part.*"))
+    return cells.drop("near")
+
+
+def splits_needed(edges: DataFrame) -> int:
+    """How often cells should split at most: a split about halves the edges near a cell, dense spots need two more."""
+    most = edges.agg(F.max(F.size("edges"))).first()[0] or 0
+    return 0 if most <= CELL_EDGES else min(CELL_SPLITS, math.ceil(math.log2(most / CELL_EDGES)) + 2)
+
+
+def points_in_cells(points: DataFrame, cells: DataFrame, broadcast_bytes: int = CELL_BROADCAST_BYTES) -> DataFrame:
+    """Every pair of a point (``lon``, ``lat``) and a boundary of ``cells`` that holds it.
+
+    A point looks up one cell per level in use, some 20 at most for boundaries of all sizes.
+    Cells of more than ``broadcast_bytes`` are joined by a shuffle.
+    """
+    size = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("edges")).alias("e"), F.collect_set("level").alias("levels")).first()
+    small = size["n"] * CELL_ROW_BYTES + (size["e"] or 0) * EDGE_BYTES <= broadcast_bytes
+    levels = sorted(size["levels"])
+    places = [F.struct(F.lit(k).alias("level"), F.floor(F.col("lon") / 2.0**k).alias("cx"),
+                       F.floor(F.col("lat") / 2.0**k).alias("cy")) for k in levels]
+    if not places:
+        return points.join(cells.drop("level", "cx", "cy"), F.lit(False))
+    placed = points.select("*", F.explode(F.array(*places)).alias("place")).select(*points.columns, "place.*")
+    pairs = placed.join(F.broadcast(cells) if small else cells, ["level", "cx", "cy"])
+    return pairs.where(F.when(F.col("inside"), True).otherwise(contains(F.col("lon"), F.col("lat"), F.col("edges"))))
 
 
 def contains(x: Column, y: Column, edges: Column) -> Column:
@@ -101,17 +169,9 @@ def latest_features(spark: SparkSession, base: str) -> DataFrame:
 def pois_in_boundaries(spark: SparkSession, base: str) -> DataFrame:
     """Every (feature, boundary) pair where the boundary contains the feature's point."""
     edges = boundary_edges(Inputs(spark, base).boundaries)
-    cell = choose_cell_size(edges)
-    cells = boundary_cells(edges, cell)
-    size = cells.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("edges")).alias("e")).first()
-    est_bytes = (size["n"] or 0) * CELL_ROW_BYTES + (size["e"] or 0) * EDGE_BYTES
-    pts = latest_features(spark, base).select(
-        "osm_type", "osm_id", "lon", "lat",
-        F.floor(F.col("lon") / F.lit(cell)).alias("cx"), F.floor(F.col("lat") / F.lit(cell)).alias("cy"))
-    side = F.broadcast(cells) if est_bytes <= CELL_BROADCAST_BYTES else cells
-    j = pts.join(side, ["cx", "cy"])
-    return j.where(contains(F.col("lon"), F.col("lat"), F.col("edges"))).select(
-        "osm_type", "osm_id", "feature_id", "area")
+    cells = stored(boundary_cells(edges, max_splits=splits_needed(edges)), "boundary-cells")
+    points = latest_features(spark, base).select("osm_type", "osm_id", "lon", "lat")
+    return points_in_cells(points, cells).select("osm_type", "osm_id", "feature_id", "area")
 
 
 def boundary_export_df(spark: SparkSession, base: str) -> DataFrame:

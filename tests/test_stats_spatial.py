@@ -88,19 +88,37 @@ def test_point_in_polygon_matches_brute_force(spark, tmp_path):
          (3.999, 0.001), (8, 2), (0, 2), (1, 1.5)])]
     rng = np.random.default_rng(3)
     pts += [(100 + i, float(a), float(b)) for i, (a, b) in enumerate(rng.uniform(-1, 12, (300, 2)))]
-    edges = SP.boundary_edges(bdf)
-    cells = SP.boundary_cells(edges, 0.7)
-    p = spark.createDataFrame(pts, "osm_id long, lon double, lat double").select(
-        "osm_id", "lon", "lat", F.floor(F.col("lon") / 0.7).alias("cx"),
-        F.floor(F.col("lat") / 0.7).alias("cy"))
-    got = {(r.osm_id, r.feature_id) for r in p.join(cells, ["cx", "cy"]).where(
-        SP.contains(F.col("lon"), F.col("lat"), F.col("edges"))).collect()}
+    points = spark.createDataFrame(pts, "osm_id long, lon double, lat double")
+    cells = SP.boundary_cells(SP.boundary_edges(bdf), max_edges=1, max_splits=4).persist()
+    assert cells.where("inside").count() > 0
+    got = {(r.osm_id, r.feature_id) for r in SP.points_in_cells(points, cells).collect()}
     want = {(i, fid) for i, x, y in pts for fid, _, _, polys in feats if brute_inside(x, y, polys)}
     assert got == want
     shared = [fid for (i, fid) in got if i == 2]
     assert len(shared) == 1
 
 
+def test_a_huge_detailed_boundary_among_small_ones_has_few_cells(spark):
+    """A star of 2,000 edges over 100 degrees, a ring in it, and 50 squares of 0.001 degrees."""
+    angles = np.linspace(0, 2 * np.pi, 2001)[:-1]
+    radius = np.where(np.arange(2000) % 2, 50.0, 42.0)
+    star = [[float(r * np.cos(t)), float(r * np.sin(t))] for r, t in zip(radius, angles)]
+    shapes = [[[star + star[:1], square(-5, -5, 5, 5)]]] + [[[square(i / 10, 0.0, i / 10 + 0.001, 0.001)]] for i in range(50)]
+    rows = [(i, {"OTEIL": str(i), "spatial_alias": None, "BEZIRK": "B", "gml_id": None}, "Polygon", s) for i, s in enumerate(shapes)]
+    cells = SP.boundary_cells(SP.boundary_edges(spark.createDataFrame(rows, SCHEMAS["boundaries"]))).persist()
+    assert cells.count() < 5000
+    rng = np.random.default_rng(5)
+    pts = [(i, float(x), float(y)) for i, (x, y) in enumerate(np.vstack([
+        rng.uniform(-52, 52, (400, 2)), rng.uniform(0, 0.002, (50, 2)), [[i / 10, 0.0005] for i in range(50)]]))]
+    points = spark.createDataFrame(pts, "osm_id long, lon double, lat double")
+    want = {(i, n) for i, x, y in pts for n, s in enumerate(shapes) if brute_inside(x, y, s)}
+    for broadcast_bytes in (2**20 * 64, 0):
+        found = SP.points_in_cells(points, cells, broadcast_bytes)
+        assert {(r.osm_id, r.feature_id) for r in found.collect()} == want
+    inner = {r.osm_id for r in found.where("inside").collect()}
+    assert len(inner) > 100
+
+
 def test_pois_in_boundaries_on_sample_tables(spark, sf001):
     from ortsblick.operators import poi as P
     from ortsblick.sources.tables import Inputs
