@@ -40,17 +40,19 @@ def resolve_district_keys(raw_keys: DataFrame, reg_keys: DataFrame) -> DataFrame
     A key equal to a register key stays.  Otherwise, when its '-' parts are
     prefixes of the parts of exactly one register key (same number of parts),
     it becomes that key; abbreviations like 'lindena-sandbe' resolve this way.
-    Candidates are found by an equi-join on (number of parts, first letter),
-    so no key is compared with every register key.
+    Every register key is listed under each beginning of each of its parts, and a
+    raw key looks up its longest part there, so it only meets keys that share it.
     """
     def parts(c):
         return F.split(F.col(c), "-")
 
-    r = raw_keys.select("key", parts("key").alias("rp")).withColumns({
-        "np": F.size("rp"), "c0": F.substring("key", 1, 1)})
-    g = reg_keys.select("reg_key", parts("reg_key").alias("gp")).withColumns({
-        "np": F.size("gp"), "c0": F.substring("reg_key", 1, 1)})
-    cand = (r.join(g, ["np", "c0"])
+    longest = F.array_max(F.transform("rp", lambda p, i: F.struct(F.length(p).alias("n"), i.alias("place"), p.alias("start"))))
+    r = raw_keys.select("key", parts("key").alias("rp")).select("key", "rp", F.size("rp").alias("np"), longest.alias("part")) \
+        .select("key", "rp", "np", "part.place", "part.start")
+    g = reg_keys.select("reg_key", parts("reg_key").alias("gp")).select("*", F.size("gp").alias("np"), F.posexplode("gp").alias("place", "part")) \
+        .where("part != ''").select("reg_key", "gp", "np", "place", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("n"), "part") \
+        .select("reg_key", "gp", "np", "place", F.expr("left(part, n)").alias("start"))
+    cand = (r.join(g, ["np", "place", "start"])
             .where(F.forall(F.arrays_zip("rp", "gp"),
                             lambda z: F.startswith(z["gp"], z["rp"])))
             .groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("reg_key").alias("only")))

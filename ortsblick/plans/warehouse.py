@@ -196,7 +196,7 @@ def area_poi_fact_df(spark: SparkSession, base: str,
 def area_poi_fact(spark: SparkSession, base: str) -> DataFrame:
     """Long POI counts per area id; published."""
     return publish_and_read(area_poi_fact_df(spark, base), output_root(spark),
-                            "fact_area_poi", cluster_by=["subdistrict_id", "poi_name"])
+                            "fact_area_poi", cluster_by=["subdistrict_id", "poi_name"], interleave=True)
 
 
 def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
@@ -232,7 +232,7 @@ def warehouse_refresh(spark: SparkSession, base: str) -> DataFrame:
             cluster_by=["subdistrict_id", "age_band_id"]),
         "area_poi_fact": publish_and_read(
             area_poi_fact_df(spark, base, with_ids), root, "fact_area_poi",
-            cluster_by=["subdistrict_id", "poi_name"]),
+            cluster_by=["subdistrict_id", "poi_name"], interleave=True),
     }
     parts = [df.groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"))
              for name, df in tables.items()]

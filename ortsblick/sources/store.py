@@ -13,7 +13,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,8 +31,24 @@ def new_run_id() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
+def curve_position(df: DataFrame, keys: list[str], bits: int = 4) -> Column:
+    """Place of a row on a space-filling curve (Z-order) over ``keys``.
+
+    Each key is cut into at most 2^``bits`` ranges of about equal row counts, and the bits of the
+    range numbers take turns.  Rows near each other on the curve are near in every key.
+    """
+    turns = []
+    for turn, key in enumerate(keys):
+        ranges = df.select(key).where(F.col(key).isNotNull()).repartitionByRange(2**bits, key)
+        starts = sorted(r.start for r in ranges.groupBy(F.spark_partition_id()).agg(F.min(key).alias("start")).collect())
+        number = sum((F.when(F.col(key) >= start, 1).otherwise(0) for start in starts[1:]), F.lit(0))
+        turns += [F.shiftleft(F.shiftright(number, bit).bitwiseAND(1), bit * len(keys) + len(keys) - 1 - turn)
+                  for bit in range(bits)]
+    return sum(turns, F.lit(0))
+
+
 def publish(df: DataFrame, root: str, name: str, cluster_by: list[str] | None = None,
-            fmt: str = "parquet") -> str:
+            fmt: str = "parquet", interleave: bool = False) -> str:
     """Write ``df`` as a new run of table ``name`` and commit it.
 
     ``cluster_by`` lays the files out by key: rows are range-partitioned and
@@ -44,7 +60,11 @@ def publish(df: DataFrame, root: str, name: str, cluster_by: list[str] | None =
     path = f"{root}/{name}/run={run_id}"
     out = df
     if cluster_by:
-        out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        order = list(cluster_by)
+        if interleave:
+            out = stored(df, f"{name}-rows")
+            order = [curve_position(out, cluster_by), *cluster_by]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     out.write.mode("errorifexists").format(fmt).save(path)
     commit = spark.createDataFrame([(run_id, path)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.json(f"{root}/{name}/{COMMITS}/{run_id}")
@@ -72,13 +92,13 @@ def read_current(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
 
 
 def publish_and_read(df: DataFrame, root: str, name: str,
-                     cluster_by: list[str] | None = None) -> DataFrame:
+                     cluster_by: list[str] | None = None, interleave: bool = False) -> DataFrame:
     """Publish ``df`` and return the written table.
 
     Reading the written files back cuts the lineage, so later stages do not
     recompute the job.
     """
-    path = publish(df, root, name, cluster_by)
+    path = publish(df, root, name, cluster_by, interleave=interleave)
     return df.sparkSession.read.parquet(path)
 
 

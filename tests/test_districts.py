@@ -122,3 +122,19 @@ def check_master(spark, folder):
     for key, (v, n) in want.items():
         assert got[key][1] == n
         assert (got[key][0] is None and v is None) or got[key][0] == pytest.approx(v)
+
+
+def test_abbreviated_keys_meet_only_register_keys_that_share_their_longest_part(spark):
+    """All pairs compared one by one give the same keys, with empty parts and ambiguous ones."""
+    register = ["ost-hafen", "ost-hain", "osten-hafen", "nord", "nordend", "alt-nord-hof", "west--tor", "sued"]
+    raw = ["o-haf", "os-ha", "oste-h", "nord", "no", "norde", "a-n-h", "w--t", "s", "x", "ost", "", "-", "ost-hafen-x", "hafen"]
+    got = {r.key: r.resolved for r in D.resolve_district_keys(
+        spark.createDataFrame([(k,) for k in raw], "key string"),
+        spark.createDataFrame([(k,) for k in register], "reg_key string")).collect()}
+
+    def expected(key):
+        parts = key.split("-")
+        fits = [r for r in register if len(r.split("-")) == len(parts) and all(map(str.startswith, r.split("-"), parts))]
+        return fits[0] if key not in register and len(fits) == 1 and any(parts) else key
+
+    assert got == {k: expected(k) for k in raw}
