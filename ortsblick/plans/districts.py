@@ -229,12 +229,14 @@ def district_enrichment(spark: SparkSession, base: str) -> DataFrame:
     Columns are named ``<sheet>__<standard header>`` from the distinct headers
     (a small list read once); values come from the long district master, so
     every sheet is joined at once by a single pivot instead of a chain of full
-    outer joins.
+    outer joins.  If several headers of a sheet get one standard name, a district
+    takes the value of the first of them, in spelling order, that has one.
     """
     m = district_master(spark, base).withColumn(
         "_col", F.concat_ws("__", F.col("source"), standard_header("indicator")))
     names = sorted(r[0] for r in m.select("_col").distinct().collect())
-    return m.groupBy("bezirk").pivot("_col", names).agg(F.first("value"))
+    return m.groupBy("bezirk").pivot("_col", names).agg(
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.col("indicator"))))
 
 
 def district_rankings(spark: SparkSession, base: str) -> DataFrame:

@@ -138,3 +138,23 @@ def test_abbreviated_keys_meet_only_register_keys_that_share_their_longest_part(
         return fits[0] if key not in register and len(fits) == 1 and any(parts) else key
 
     assert got == {k: expected(k) for k in raw}
+
+
+def test_headers_with_one_standard_name_share_a_column(spark, monkeypatch):
+    """The first header by spelling that has a value counts, however the rows are dealt."""
+    master = spark.createDataFrame(
+        [("nord", "trees", "Street trees", 2.0), ("nord", "trees", "Street-trees", 3.0), ("nord", "trees", "STREET TREES", None),
+         ("west", "trees", "Street-trees", 4.0), ("west", "cars", "Total", None)],
+        "bezirk string, source string, indicator string, value double")
+    for parts in (1, 5):
+        monkeypatch.setattr(D, "district_master", lambda *_: master.repartition(parts))
+        got = {r.bezirk: (r.trees__street_trees, r.cars__total) for r in D.district_enrichment(spark, "").collect()}
+        assert got == {"nord": (2.0, None), "west": (4.0, None)}
+
+
+def test_rankings_put_missing_values_last(spark, monkeypatch):
+    master = spark.createDataFrame([("b", "s", "i", 2.0), ("a", "s", "i", 2.0), ("c", "s", "i", None), ("d", "s", "i", 9.0), ("a", "s", "j", 1.0)],
+                                   "bezirk string, source string, indicator string, value double")
+    monkeypatch.setattr(D, "district_master", lambda *_: master)
+    assert sorted((r.indicator, r["rank"], r.bezirk) for r in D.district_rankings(spark, "").collect()) == [
+        ("i", 1, "d"), ("i", 2, "a"), ("i", 3, "b"), ("i", 4, "c"), ("j", 1, "a")]
