@@ -173,6 +173,14 @@ def test_notice_join_equals_comparing_every_line(spark):
     assert want and {(r.doc_id, r.line, r.label, round(r.containment, 6)) for r in got} == want
 
 
+def test_notice_words_count_wherever_they_stand_in_a_line(spark):
+    notices = {"x": {"alpha beta gamma delta epsilon": ""}, "y": {" ".join(f"w{i}" for i in range(20)): ""}}
+    apart = " ".join(f"{word} {' '.join(prose(k, 9))}" for k, word in enumerate(["alpha", "beta", "gamma", "delta"]))
+    rows = [(1, apart + " " + " ".join(prose(9, 200)), "a"), (2, " ".join(f"w{i}" for i in range(11)), "a")]
+    got = notice_matches(documents(spark, rows), notices, threshold=0.55).collect()
+    assert sorted((r.doc_id, r.label, r.containment) for r in got) == [(1, "x", 0.8), (2, "y", 0.55)]
+
+
 def test_personal_data_positions(spark):
     # All addresses and numbers are made up for the test.
     rows = [(1, "ä😀 a.b@mail.example.com x@y.zz_q@w.example 1.2.3.4 999.1.1.1 +1 (555) 010-9999", "a"),
