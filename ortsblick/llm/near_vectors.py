@@ -1,9 +1,10 @@
 """Near-duplicate vectors by product quantisation.
 
 Vectors lie in coarse inverted lists; within a list their residuals are coded per
-subspace.  A vector is compared with the codes of every list that may hold a near
-duplicate through tables of subspace distances, and what the codes cannot rule out is
-decided by the exact cosine.
+subspace.  A vector is compared with the coded vectors of every list that may hold a near
+duplicate, and what the codes cannot rule out is decided by the exact cosine.  Lists are
+joined to a few regions of equal size, and a task compares two regions, so a vector is
+shuffled once per region and not once per list.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from ortsblick.llm.shared import stored, table
 from ortsblick.llm.vectors import fit_centroids, fitting_sample, nearest_centroid, usable_vectors
 
 COSINE = 0.9
-SUBSPACES, CODES = 8, 64
-BLOCK = 1024
+SUBSPACES, CODES = 16, 64
+#: Least number of regions, most vectors of one, and vectors that are compared at a time.
+REGIONS, LARGEST_REGION, BLOCK = 6, 131_072, 2048
 
 
 def list_count(vectors: int) -> int:
@@ -29,6 +31,20 @@ def list_count(vectors: int) -> int:
     return 2 ** min(12, max(4, math.ceil(math.log2(math.sqrt(max(vectors, 1)) / 2))))
 
 
+def spanning_forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids that the links from ``a`` to ``b`` touch, and the smallest id that each is connected with."""
+    nodes, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    u, v = place[:len(a)], place[len(a):]
+    root = np.arange(len(nodes))
+    while True:  # smallest label over links until nothing changes
+        before = root.copy()
+        np.minimum.at(root, u, before[v])
+        np.minimum.at(root, v, root[u])
+        root = root[root]
+        if (root == before).all():
+            return nodes, nodes[root]
+
+
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
                            cosine: float = COSINE) -> DataFrame:
     """Link vectors with a cosine of at least ``cosine`` and group what links connect.
@@ -37,7 +53,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     ``component_id`` (smallest id reachable) and ``kept``.  Vectors that are null, zero,
     not finite or of an unusual length link with nothing.  Equal vectors are compared
     once, as one entry with a count.  Links leave a task only as counts and as a
-    spanning forest of its block, so a group of n copies costs n rows, not n squared.
+    spanning forest of its regions, so a group of n copies costs n rows, not n squared.
     """
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.col(vector_column).alias("vector"))
     usable = usable_vectors(vectors, id_column, vector_column)
@@ -56,80 +72,73 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     gaps = np.sqrt(((lists[:, None] - lists[None]) ** 2).sum(axis=2))
 
     def encode(frames):
-        """List, subspace codes, coding error and the lists to visit from the own one onwards."""
+        """List, subspace codes and coding error."""
         for frame in frames:
             if frame.empty:
                 continue
             x = np.stack(frame["vector"].to_list()).astype(np.float64)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
             own = nearest_centroid(x, lists)
-            away = ((lists**2).sum(axis=1) - 2 * x @ lists.T)
-            beyond = (away - away[np.arange(len(x)), own][:, None]) / np.maximum(2 * gaps[own], 1e-12)
-            # No near duplicate lies further away than the radius, whatever the direction.
-            visits = (beyond <= radius + 1e-9) & (np.arange(len(lists)) >= own[:, None])
-            visits[np.arange(len(x)), own] = True
             rest = x - lists[own]
             codes = np.stack([nearest_centroid(rest[:, p], b) for p, b in zip(parts, books, strict=True)], axis=1)
             coded = np.concatenate([b[codes[:, k]] for k, b in enumerate(books)], axis=1)
             yield frame.assign(list=own, codes=list(codes.astype(np.int16)),
-                               error=np.linalg.norm(rest - coded, axis=1),
-                               visits=[np.flatnonzero(v) for v in visits])
+                               error=np.linalg.norm(rest - coded, axis=1))
 
     coded = stored(classes.where(F.size("vector") == length).mapInPandas(
-        encode, f"{classes._jdf.schema().toDDL()}, list int, codes array<smallint>, error double, visits array<int>"),
+        encode, f"{classes._jdf.schema().toDDL()}, list int, codes array<smallint>, error double"),
         "coded-vectors")
-    sizes = coded.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    sizes = F.broadcast(sizes)  # one row per coarse list, 4096 at most
-    placed = coded.join(sizes, "list").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    visitors = (placed.select("id", "vector", "copies", F.col("list").alias("own"), F.col("block").alias("own_block"),
-                              F.explode("visits").alias("list"))
-                .join(sizes, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    # Entries meet the visitors of one block of one list at a time.
-    keys = ["list", "block", "own", "own_block"]
-    entries = placed.select("list", "block", "id", "vector", "copies", "codes", "error").join(
-        visitors.select(*keys).distinct(), ["list", "block"])
-    entries = entries.select(*[F.col(c).alias(c) for c in entries.columns])
-
-    def compare(key, visitors: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        none = pd.DataFrame({"id": [], "links": [], "root": []})
-        if visitors.empty or entries.empty:
-            return none
-        x = np.stack(visitors["vector"].to_list()).astype(np.float64)
-        y = np.stack(entries["vector"].to_list()).astype(np.float64)
+    # One row per coarse list, 4096 at most; lists near each other in one direction share a region.
+    sizes = dict(coded.groupBy("list").count().collect())
+    along = lists @ np.linalg.svd(lists - lists.mean(axis=0), full_matrices=False)[2][0]
+    in_order = [int(k) for k in np.argsort(along) if k in sizes]
+    starts = np.cumsum([0] + [sizes[k] for k in in_order]).tolist()
+    regions = max(REGIONS, -(-starts[-1] // LARGEST_REGION))
+    places = coded.sparkSession.createDataFrame(
+        [(k, start, sizes[k]) for k, start in zip(in_order, starts, strict=False)], "list int, start long, size long")
+    place = F.col("start") + F.pmod(F.xxhash64("id"), F.col("size"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(regions - 1)))
+    pairs = (coded.join(F.broadcast(places), "list").withColumn("region", F.floor(place * regions / starts[-1]).cast("int"))
+             .drop("start", "size").withColumn("other", other)
+             .withColumns({"low": F.least("region", "other"), "high": F.greatest("region", "other")}).drop("other"))
+
+    def compare(key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["list", "id"])
+        ids, own, region, copies, error = (rows[c].to_numpy() for c in ("id", "list", "region", "copies", "error"))
+        x = np.stack(rows["vector"].to_list()).astype(np.float64)
         x /= np.linalg.norm(x, axis=1, keepdims=True)
-        y /= np.linalg.norm(y, axis=1, keepdims=True)
-        rest, codes = x - lists[key[0]], np.stack(entries["codes"].to_list())
-        apart = np.zeros((len(x), len(y)))
-        for k, (part, book) in enumerate(zip(parts, books, strict=True)):
-            steps = ((rest[:, part][:, None] - book[None]) ** 2).sum(axis=2)
-            apart += steps[:, codes[:, k]]
-        # The triangle inequality: a coding error moves an entry no further than its own length.
-        near = apart <= (radius + entries["error"].to_numpy() + 1e-9) ** 2
-        ids_x, ids_y = visitors["id"].to_numpy(), entries["id"].to_numpy()
-        if key[0] == key[2]:
-            near &= ids_x[:, None] < ids_y[None]
-        a, b = np.nonzero(near)
-        same = np.concatenate([(x[a[k:k + 100_000]] * y[b[k:k + 100_000]]).sum(axis=1) >= cosine
-                               for k in range(0, len(a), 100_000)]) if len(a) else np.empty(0, bool)
-        a, b = a[same], b[same]
-        if not len(a):
-            return none
-        nodes, place = np.unique(np.concatenate([ids_x[a], ids_y[b]]), return_inverse=True)
-        u, v = place[:len(a)], place[len(a):]
-        links = (np.bincount(u, entries["copies"].to_numpy()[b], len(nodes))
-                 + np.bincount(v, visitors["copies"].to_numpy()[a], len(nodes)))
-        root = np.arange(len(nodes))
-        while True:  # smallest label over links until nothing changes
-            before = root.copy()
-            np.minimum.at(root, u, before[v])
-            np.minimum.at(root, v, root[u])
-            root = root[root]
-            if (root == before).all():
-                break
-        return pd.DataFrame({"id": nodes, "links": links.astype(np.int64), "root": nodes[root]})
-
-    found = stored(visitors.groupBy(*keys).cogroup(entries.groupBy(*keys))
-                   .applyInPandas(compare, "id long, links long, root long"), "vector-links")
+        codes = np.stack(rows["codes"].to_list())
+        to_own = (lists[own]**2).sum(axis=1) - 2 * (x * lists[own]).sum(axis=1)
+        links, forest = np.zeros(len(ids), np.int64), []
+        visitors, entries = np.flatnonzero(region == key[0]), np.flatnonzero(region == key[1])
+        held, first = np.unique(own[entries], return_index=True)
+        for there, members in zip(held, np.split(entries, first[1:]), strict=False):
+            # No near duplicate lies further away than the radius, whatever the direction.
+            away = (lists[there]**2).sum() - 2 * x[visitors] @ lists[there] - to_own[visitors]
+            visiting = visitors[away / np.maximum(2 * gaps[own[visitors], there], 1e-12) <= radius + 1e-9]
+            for e in range(0, len(members), BLOCK):
+                some = members[e:e + BLOCK]
+                coded = lists[there] + np.concatenate([b[codes[some, k]] for k, b in enumerate(books)], axis=1)
+                # The triangle inequality: a coding error moves an entry no further than its own length.
+                least = (1 + (coded**2).sum(axis=1) - (radius + error[some] + 1e-9) ** 2) / 2 - 1e-12
+                for v in range(0, len(visiting), BLOCK):
+                    these = visiting[v:v + BLOCK]
+                    a, b = np.nonzero(x[these] @ coded.T >= least)
+                    a, b = these[a], some[b]
+                    if key[0] == key[1]:
+                        a, b = a[ids[a] < ids[b]], b[ids[a] < ids[b]]
+                    same = [(x[a[k:k + 100_000]] * x[b[k:k + 100_000]]).sum(axis=1) >= cosine for k in range(0, len(a), 100_000)]
+                    if not same or not np.any(same := np.concatenate(same)):
+                        continue
+                    a, b = a[same], b[same]
+                    links += np.bincount(a, copies[b], len(ids)).astype(np.int64) + np.bincount(b, copies[a], len(ids)).astype(np.int64)
+                    forest.append(spanning_forest(ids[a], ids[b]))
+        if not forest:
+            return pd.DataFrame({"id": [], "links": [], "root": []})
+        nodes, roots = spanning_forest(*map(np.concatenate, zip(*forest, strict=True)))
+        return pd.DataFrame({"id": nodes, "links": pd.Series(links, ids)[nodes].to_numpy(), "root": roots})
+
+    found = stored(pairs.groupBy("low", "high").applyInPandas(compare, "id long, links long, root long"), "vector-links")
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classed = (classes.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
                .join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from ortsblick.llm import near_vectors
 from ortsblick.llm.near_vectors import near_duplicate_vectors
 from ortsblick.llm.nearest_vectors import cells_by_nearness, nearest_vectors
 from ortsblick.llm.page_text import _article, align, expression, extract_articles, fixed_texts, page_wrapper, read_blocks
@@ -88,6 +89,15 @@ def test_near_vectors_match_brute_force(spark):
     assert got == {k: (near[k].sum(), lowest[k], lowest[k] == k) for k in range(len(unit))} | {k: (0, k, True) for k, _ in odd_vectors()}
 
 
+def test_near_vectors_are_found_across_many_regions(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LARGEST_REGION", 20)
+    draw = np.random.default_rng(8)
+    matrix = np.repeat(draw.normal(size=(40, 12)), 5, axis=0) + draw.normal(scale=0.2, size=(200, 12))
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors(spark, matrix, [])).collect()}
+    assert [got[k] for k in sorted(got)] == [int(n) - 1 for n in (unit @ unit.T >= 0.9).sum(axis=1)]
+
+
 def test_near_vectors_are_found_across_lists_when_few_directions_vary(spark):
     draw = np.random.default_rng(6)
     spread = np.r_[np.ones(4), np.full(60, 0.02)]
