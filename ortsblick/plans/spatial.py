@@ -31,10 +31,12 @@ from ortsblick.sources.store import publish, publish_and_read, stored
 from ortsblick.sources.tables import Inputs
 
 # Largest boundary-cell table (estimated bytes) shipped to every task.
-CELL_BROADCAST_BYTES = 64 * 1024 * 1024
+CELL_BROADCAST_BYTES = 256 * 1024 * 1024
 CELL_ROW_BYTES, EDGE_BYTES = 64, 40
 # A cell splits while more edges than this are near it, at most so many times.
 CELL_EDGES, CELL_SPLITS = 16, 8
+# Cells with any edge near them split so often at least: most points then need no ray test, and the others a short one.
+LEAST_SPLITS = 3
 # Cells of 2^-20 degrees (10 cm) are the smallest to start with.
 SMALLEST_LEVEL = -20
 # Distance in degrees, far above rounding errors, at which an edge counts as near a cell.
@@ -89,12 +91,13 @@ def comes_near(edge: Column, left: Column, low: Column, side: Column) -> Column:
             & (F.least(*corners) <= margin) & (F.greatest(*corners) >= -margin))
 
 
-def boundary_cells(edges: DataFrame, max_edges: int = CELL_EDGES, max_splits: int = CELL_SPLITS) -> DataFrame:
+def boundary_cells(edges: DataFrame, max_edges: int = CELL_EDGES, max_splits: int = CELL_SPLITS,
+                   least_splits: int = 0) -> DataFrame:
     """Quadtree leaves per boundary: (feature_id, area, level, cx, cy, inside, edges).
 
     A cell of ``level`` k is 2^k degrees wide, so its borders are exact numbers.  If no edge comes
     near a cell, its lower left corner decides for all of it: the cell lies inside, or outside and goes.  Other cells split while more than
-    ``max_edges`` edges are near, ``max_splits`` times at most.
+    ``max_edges`` edges are near, ``max_splits`` times at most; the first ``least_splits`` times one edge is enough.
     """
     extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
     level = F.when(extent > 0, F.greatest(F.ceil(F.log2(extent)), F.lit(SMALLEST_LEVEL))).otherwise(F.lit(SMALLEST_LEVEL))
@@ -112,17 +115,18 @@ def boundary_cells(edges: DataFrame, max_edges: int = CELL_EDGES, max_splits: in
         return kept.select("feature_id", "area", "level", "cx", "cy", "near", (F.col("near") == 0).alias("inside"),
                            F.when(F.col("near") > 0, F.col("edges")).otherwise(F.slice("edges", 1, 0)).alias("edges"))
 
-    def parts() -> Column:
-        """The four quarters of a cell with many edges near it, else the cell itself."""
+    def parts(most: int) -> Column:
+        """The four quarters of a cell with more than ``most`` edges near it, else the cell itself."""
         quarters = [F.struct((F.col("level") - 1).alias("level"), (F.col("cx") * 2 + i).alias("cx"),
                              (F.col("cy") * 2 + j).alias("cy")) for i in (0, 1) for j in (0, 1)]
-        return F.explode(F.when(F.col("near") > max_edges, F.array(*quarters)).otherwise(F.array(F.struct("level", "cx", "cy"))))
+        return F.explode(F.when(F.col("near") > most, F.array(*quarters)).otherwise(F.array(F.struct("level", "cx", "cy"))))
 
     cells = edges.select("*", level.cast("int").alias("level")).withColumn("side", F.pow(F.lit(2.0), "level"))
     cells = cells.select("*", covered("minx", "maxx").alias("cx")).select("*", covered("miny", "maxy").alias("cy"))
     cells = judged(cells.withColumn("inside", F.lit(False)))
-    for _ in range(max_splits):
-        split = cells.select("feature_id", "area", "inside", "edges", parts().alias("part"))
+    for done in range(max(max_splits, least_splits)):
+        most = 0 if done < least_splits else max_edges
+        split = cells.select("feature_id", "area", "inside", "edges", parts(most).alias("part"))
         cells = judged(split.select("feature_id", "area", "inside", "edges", "part.*"))
     return cells.drop("near")
 
@@ -169,7 +173,7 @@ def latest_features(spark: SparkSession, base: str) -> DataFrame:
 def pois_in_boundaries(spark: SparkSession, base: str) -> DataFrame:
     """Every (feature, boundary) pair where the boundary contains the feature's point."""
     edges = boundary_edges(Inputs(spark, base).boundaries)
-    cells = stored(boundary_cells(edges, max_splits=splits_needed(edges)), "boundary-cells")
+    cells = stored(boundary_cells(edges, max_splits=splits_needed(edges), least_splits=LEAST_SPLITS), "boundary-cells")
     points = latest_features(spark, base).select("osm_type", "osm_id", "lon", "lat")
     return points_in_cells(points, cells).select("osm_type", "osm_id", "feature_id", "area")
 

@@ -135,3 +135,16 @@ def test_pois_in_boundaries_on_sample_tables(spark, sf001):
                     brute_inside(r.lon, r.lat, f.coordinates):
                 want.add((r.osm_type, r.osm_id, f.feature_id))
     assert got == want
+
+
+def test_far_parts_of_a_boundary_claim_little_of_the_land_between(spark):
+    """Two squares of 0.1 degrees lie 4 degrees apart; points between them shouldn't need a ray test."""
+    def square(x):
+        return [[[x, 1.0], [x + 0.1, 1.0], [x + 0.1, 1.1], [x, 1.1], [x, 1.0]]]
+
+    row = (1, ("part", None, "invented", "x"), "MultiPolygon", [square(1.0), square(5.0)])
+    boundary = spark.createDataFrame([row], SCHEMAS["boundaries"])
+    cells = SP.boundary_cells(SP.boundary_edges(boundary), max_splits=0, least_splits=SP.LEAST_SPLITS)
+    assert sum(4.0 ** c.level for c in cells.collect()) <= 8
+    points = spark.createDataFrame([(1, 1.05, 1.05), (2, 3.0, 1.05), (3, 5.05, 1.05), (4, 5.05, 1.2)], "osm_id long, lon double, lat double")
+    assert {r.osm_id for r in SP.points_in_cells(points, cells).collect()} == {1, 3}
