@@ -32,6 +32,8 @@ SIZE_WG_ROOM, SIZE_SENIOR, SIZE_OTHER, DEFAULT_WG_PEOPLE = 18, 40, 35, 3
 # Largest area table (rows of about 150 bytes) broadcast to every task.
 AREA_BROADCAST_LIMIT = 200_000
 AREAS_PER_SALT = 50_000
+# Pairs of a profile and an area that a task is meant to rank, about 100 MB of them.
+PAIRS_PER_TASK = 500_000
 PROFILE_COLS = ["priced_m2", "threshold", "pref_all", "pref_clusters", "relax"]
 
 # Rerank weights: household-type defaults, amenity labels and the quiet penalty.
@@ -106,8 +108,11 @@ def pair_profiles_with_areas(profiles: DataFrame, areas: DataFrame, n_areas: int
     Each profile is expanded to the cluster ids present in the area table (a
     handful, fetched by one tiny distinct job), so the join is an equi-join.  A small area table is broadcast;
     above the limit, areas are salted into buckets and profiles replicated per
-    bucket so that no cluster key lands in one task.
+    bucket so that no cluster key lands in one task.  Profiles are few and short, so
+    they are dealt out by the number of their pairs, not by their own size.
     """
+    tasks = profiles.count() * n_areas // PAIRS_PER_TASK + 1
+    profiles = profiles.repartition(tasks, *PROFILE_COLS)
     ids = sorted(r[0] for r in areas.select("k4_cluster").distinct().collect())
     p = profiles.withColumn("k4_cluster", F.explode(F.array(*[F.lit(i) for i in ids]).cast("array<int>")))
     if n_areas <= AREA_BROADCAST_LIMIT:
@@ -194,13 +199,15 @@ def recommend_profiles(profiles: DataFrame, areas: DataFrame, n_areas: int, k_ma
                       R.tier_note(F.col("level")).alias("note"), *(extra or []))
 
 
-def recommendations_for(requests: DataFrame, areas: DataFrame,
-                        extra: list[str] | None = None) -> DataFrame:
-    """Recommendations for a batch of distinct requests against an area table."""
+def answers_for(requests: DataFrame, areas: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """(request_id, answer): the recommended areas of each distinct request as one array, best first.
+
+    Requests of the same profile share its array, so their areas aren't shuffled one by one.
+    """
     req = with_profile(requests)
     k_max = req.agg(F.max("k")).first()[0] or 0
     n_areas = areas.count()
-    profiles = req.select(*PROFILE_COLS).distinct()
+    profiles = req.select(*PROFILE_COLS).distinct().checkpoint()
     k = max(k_max, 1)
     if PRUNE_DOMINATED:
         # The order by ratio only holds for sizes above 0; other profiles meet every area.
@@ -212,10 +219,16 @@ def recommendations_for(requests: DataFrame, areas: DataFrame,
             ranked = ranked.unionByName(recommend_profiles(unsized, areas, n_areas, k, extra))
     else:
         ranked = recommend_profiles(profiles, areas, n_areas, k, extra)
-    out = req.select("request_id", "k", *PROFILE_COLS).join(ranked, PROFILE_COLS)
-    return out.where(F.col("rank") <= F.col("k")).select(
-        "request_id", "rank", *KEYS, "k4_cluster", "rent_per_m2", "est_monthly_rent",
-        "rent_to_income", "score", "note", *(extra or []))
+    row = F.struct("rank", *KEYS, "k4_cluster", "rent_per_m2", "est_monthly_rent", "rent_to_income", "score", "note", *(extra or []))
+    whole = ranked.groupBy(*PROFILE_COLS).agg(F.sort_array(F.collect_list(row)).alias("answer"))
+    return req.select("request_id", "k", *PROFILE_COLS).join(whole, PROFILE_COLS).select(
+        "request_id", F.filter("answer", lambda area: area["rank"] <= F.col("k")).alias("answer"))
+
+
+def recommendations_for(requests: DataFrame, areas: DataFrame,
+                        extra: list[str] | None = None) -> DataFrame:
+    """Recommendations for a batch of distinct requests against an area table, one row per request and rank."""
+    return answers_for(requests, areas, extra).select("request_id", F.inline("answer"))
 
 
 def household_recommendations_df(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ortsblick.plans import recommend as RC
 from ortsblick.sources.tables import SCHEMAS
@@ -96,3 +97,13 @@ def test_rerank_weights_and_order(spark):
                                                        key=lambda x: x.new_rank)] for r in out}
     assert order[1] == ["x", "z", "y"]          # more bars rank first
     assert order[2] == ["x", "y", "z"]          # no weights: old order
+
+
+def test_pairs_of_profiles_and_areas_are_spread_over_tasks(spark, monkeypatch):
+    """200 profiles fit into one partition, their 20,000 pairs don't."""
+    monkeypatch.setattr(RC, "PAIRS_PER_TASK", 1000)
+    profiles = spark.range(0, 200, 1, 1).selectExpr("int(id) AS priced_m2", "0.3D AS threshold", "true AS pref_all", "array(0) AS pref_clusters", "false AS relax")
+    areas = spark.range(0, 100, 1, 1).selectExpr("int(id % 4) AS k4_cluster", "string(id) AS bezirk", "string(id) AS ortsteil")
+    pairs = RC.pair_profiles_with_areas(profiles, areas, 100)
+    per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) < 5000
