@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ortsblick.operators import areas as A
 from ortsblick.operators import poi as P
-from ortsblick.sources.tables import SCHEMAS
+from ortsblick.sources.tables import SCHEMAS, Inputs
 
 
 def test_rent_income_worked_case(spark):
@@ -88,6 +88,13 @@ def test_tag_split_and_groups(spark):
     assert groups == {"bakeries": 2, "Cafe": 1}
 
 
+def test_fetches_are_dealt_out_before_they_are_sorted(spark, sf001):
+    """The memory of a task doesn't grow with the size of an input file."""
+    latest = P.latest_fetch(Inputs(spark, sf001).poi_features, P.FEATURE_KEY)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan and "Sort [" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
 def test_latest_fetch_rules(spark):
     df = poi_rows(spark, [
         (1, "node", "Au", "kiosk", None, None, None, None, None, 1.0, 1.0, T0),
