pois_in_boundaries: start boundary cells from each polygon

Symptom: pois_in_boundaries took 716 CPU seconds per GB of map features, most of it in the join of points and boundary cells.
Evidence: A profile showed 63% of the task time in ray tests. A boundary with distant parts began with cells as wide as the distance, and three splits left cells of up to half a degree, so that nearly every point was tested against it.
Fix: Cells now begin at the size of the largest polygon and only where polygons lie. A boundary with an open ring keeps one box around all of it, as rays can count between its polygons too.
Effect: at 1 GB of input CPU 1317 -> 531 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 203 -> 206 MB; at 6 GB of input CPU 6394 -> 1798 s, shuffle 11.57 -> 11.57 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 5.19 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 319 -> 352 MB; with hot keys, at 1 GB of input CPU 1257 -> 526 s, shuffle 1.91 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 203 -> 206 MB.

@@ -2,12 +2,12 @@
 register reconciliation and cluster colouring of boundaries.
 
 Point-in-polygon is an equi-join on the cells of a quadtree that each boundary
-gets for itself.  It starts with the few cells that hold the whole boundary and
-splits a cell while many edges are near it, so small cells only lie along
-detailed borders, whatever the size of the boundary.  Cells without an edge are
-dropped or lie fully inside; points in the latter belong to the boundary without
-a test.  Other points take the even-odd ray test over the few edges kept with
-their cell, inside generated code.  Cells are broadcast only below a measured
+gets for itself.  It starts with the few cells that hold its polygons, leaving out
+the land between distant ones, and splits a cell while many edges are near it, so
+small cells only lie along detailed borders, whatever the size of the boundary.
+Cells without an edge are dropped or lie fully inside; points in the latter belong
+to the boundary without a test.  Other points take the even-odd ray test over the
+few edges kept with their cell.  Cells are broadcast only below a measured
 size; above it the join shuffles on the cell and adaptive execution splits hot
 cells.
 """
@@ -58,28 +58,39 @@ def feature_name(boundaries: DataFrame) -> Column:
 
 
 def boundary_edges(boundaries: DataFrame) -> DataFrame:
-    """(feature_id, area, edges, bbox) with every ring edge of every polygon."""
+    """(feature_id, area, edges, boxes) with every ring edge of every polygon, and the box around each polygon.
+
+    With a ring that isn't closed, a ray can cross an odd number of edges between the polygons too: one box then holds them all.
+    """
     rings = F.flatten(F.col("coordinates"))
     edges = F.flatten(F.transform(rings, lambda ring: F.transform(
         F.sequence(F.lit(0), F.size(ring) - 2),
         lambda i: F.struct(ring[i][0].alias("x1"), ring[i][1].alias("y1"),
                            ring[i + 1][0].alias("x2"), ring[i + 1][1].alias("y2")))))
-    pts = F.flatten(rings)
+    closed = F.forall(rings, lambda ring: F.get(ring, F.lit(0)) == F.try_element_at(ring, F.lit(-1)))
+
+    def box(polygon: Column) -> Column:
+        points = F.flatten(polygon)
+        x, y = F.transform(points, lambda p: p[0]), F.transform(points, lambda p: p[1])
+        return F.struct(F.array_min(x).alias("minx"), F.array_max(x).alias("maxx"),
+                        F.array_min(y).alias("miny"), F.array_max(y).alias("maxy"))
+
+    boxes = F.when(closed, F.transform("coordinates", box)).otherwise(F.array(box(rings)))
     return boundaries.select(
         "feature_id",
         F.coalesce(F.col("properties.OTEIL"), F.col("properties.spatial_alias")).alias("area"),
         edges.alias("edges"),
-        F.array_min(F.transform(pts, lambda p: p[0])).alias("minx"),
-        F.array_max(F.transform(pts, lambda p: p[0])).alias("maxx"),
-        F.array_min(F.transform(pts, lambda p: p[1])).alias("miny"),
-        F.array_max(F.transform(pts, lambda p: p[1])).alias("maxy"))
+        F.filter(boxes, lambda b: b["minx"].isNotNull() & b["miny"].isNotNull()).alias("boxes"))
+
+
+def at_height(edge: Column, side: Column, cy: Column) -> Column:
+    """Whether an edge reaches into the row of cells at ``cy``."""
+    return (F.greatest(edge["y1"], edge["y2"]) >= cy * side) & (F.least(edge["y1"], edge["y2"]) <= (cy + 1) * side)
 
 
 def edges_for_cell(edges: Column, side: Column, cx: Column, cy: Column) -> Column:
     """Edges that can decide the ray test of a point in the cell: at its height, and not left of it."""
-    return F.filter(edges, lambda e: (F.greatest(e["y1"], e["y2"]) >= cy * side)
-                    & (F.least(e["y1"], e["y2"]) <= (cy + 1) * side)
-                    & (F.greatest(e["x1"], e["x2"]) >= cx * side - CELL_MARGIN))
+    return F.filter(edges, lambda e: at_height(e, side, cy) & (F.greatest(e["x1"], e["x2"]) >= cx * side - CELL_MARGIN))
 
 
 def comes_near(edge: Column, left: Column, low: Column, side: Column) -> Column:
@@ -99,11 +110,15 @@ def boundary_cells(edges: DataFrame, max_edges: int = CELL_EDGES, max_splits: in
     near a cell, its lower left corner decides for all of it: the cell lies inside, or outside and goes.  Other cells split while more than
     ``max_edges`` edges are near, ``max_splits`` times at most; the first ``least_splits`` times one edge is enough.
     """
-    extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+    extent = F.array_max(F.transform("boxes", lambda b: F.greatest(b["maxx"] - b["minx"], b["maxy"] - b["miny"])))
     level = F.when(extent > 0, F.greatest(F.ceil(F.log2(extent)), F.lit(SMALLEST_LEVEL))).otherwise(F.lit(SMALLEST_LEVEL))
 
-    def covered(low: str, high: str) -> Column:
-        return F.explode(F.sequence(F.floor(F.col(low) / F.col("side")), F.floor(F.col(high) / F.col("side"))))
+    def reach(box: Column, axis: str) -> tuple[Column, Column]:
+        """First and last cell that a box touches along an axis."""
+        return F.floor(box[f"min{axis}"] / F.col("side")), F.floor(box[f"max{axis}"] / F.col("side"))
+
+    def covered(boxes: Column, axis: str) -> Column:
+        return F.explode(F.array_distinct(F.flatten(F.transform(boxes, lambda b: F.sequence(*reach(b, axis))))))
 
     def judged(cells: DataFrame) -> DataFrame:
         """Keep the edges that matter in each cell; mark cells fully inside and drop those outside."""
@@ -122,7 +137,10 @@ def boundary_cells(edges: DataFrame, max_edges: int = CELL_EDGES, max_splits: in
         return F.explode(F.when(F.col("near") > most, F.array(*quarters)).otherwise(F.array(F.struct("level", "cx", "cy"))))
 
     cells = edges.select("*", level.cast("int").alias("level")).withColumn("side", F.pow(F.lit(2.0), "level"))
-    cells = cells.select("*", covered("minx", "maxx").alias("cx")).select("*", covered("miny", "maxy").alias("cy"))
+    rows = cells.select("*", covered(F.col("boxes"), "y").alias("cy")).withColumns({
+        "edges": F.filter("edges", lambda e: at_height(e, F.col("side"), F.col("cy"))),
+        "boxes": F.filter("boxes", lambda b: F.col("cy").between(*reach(b, "y")))})
+    cells = rows.select("*", covered(F.col("boxes"), "x").alias("cx"))
     cells = judged(cells.withColumn("inside", F.lit(False)))
     for done in range(max(max_splits, least_splits)):
         most = 0 if done < least_splits else max_edges

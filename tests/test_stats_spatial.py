@@ -148,3 +148,33 @@ def test_far_parts_of_a_boundary_claim_little_of_the_land_between(spark):
     assert sum(4.0 ** c.level for c in cells.collect()) <= 8
     points = spark.createDataFrame([(1, 1.05, 1.05), (2, 3.0, 1.05), (3, 5.05, 1.05), (4, 5.05, 1.2)], "osm_id long, lon double, lat double")
     assert {r.osm_id for r in SP.points_in_cells(points, cells).collect()} == {1, 3}
+
+
+def test_cells_of_far_parts_are_as_small_as_the_parts(spark):
+    """Invented squares of 0.1 degrees, 4 degrees apart: cells may only cover land near them."""
+    far = [[square(1, 1, 1.1, 1.1)], [square(5, 3, 5.1, 3.1)]]
+    boundary = spark.createDataFrame([(1, ("far", None, "B", "x"), "MultiPolygon", far)], SCHEMAS["boundaries"])
+    cells = SP.boundary_cells(SP.boundary_edges(boundary), max_splits=0, least_splits=SP.LEAST_SPLITS).collect()
+    assert 0.02 <= sum(4.0 ** c.level for c in cells) < 0.05
+
+
+def test_points_meet_polygons_that_overlap_or_differ_in_size_once(spark):
+    """Invented boundaries: overlapping and nested polygons, a tiny far one, an empty one, and a ring left open."""
+    shapes = {
+        1: [[square(0, 0, 4, 4)], [square(3, 3, 6, 6)], [square(1, 1, 1.2, 1.2)], [square(9, 9, 9.05, 9.05)], []],
+        2: [[square(0, 5, 1, 6)[:-1]], [square(8, 5, 9, 8)]],
+        3: [[]],
+    }
+    rows = [(i, (str(i), None, "B", "x"), "MultiPolygon", s) for i, s in shapes.items()]
+    boundaries = spark.createDataFrame(rows + rows[:1], SCHEMAS["boundaries"])
+    rng = np.random.default_rng(11)
+    pts = [(i, float(x), float(y)) for i, (x, y) in enumerate(np.vstack([
+        rng.uniform((0, 5), (9, 8), (300, 2)), rng.uniform(0, 9.05, (300, 2)), rng.uniform(9, 9.1, (20, 2)), [[4, 4], [1, 1]]]))]
+    cells = SP.boundary_cells(SP.boundary_edges(boundaries), least_splits=SP.LEAST_SPLITS)
+    found = SP.points_in_cells(spark.createDataFrame(pts, "osm_id long, lon double, lat double"), cells)
+    box = {1: (0, 0, 9.05, 9.05), 2: (0, 5, 9, 8)}
+    want = [(i, n) for i, x, y in pts for n, (x0, y0, x1, y1) in box.items()
+            if x0 <= x <= x1 and y0 <= y <= y1 and brute_inside(x, y, shapes[n])]
+    got = sorted((r.osm_id, r.feature_id) for r in found.collect() if box[r.feature_id][0] <= pts[r.osm_id][1] <= box[r.feature_id][2]
+                 and box[r.feature_id][1] <= pts[r.osm_id][2] <= box[r.feature_id][3])
+    assert got == sorted(want + [pair for pair in want if pair[1] == 1])
