sorted_area_presets: rank all presets from one pass over the areas

Symptom: sorted_area_presets read 445 MB of shuffled data for 0.09 GB of input.
Evidence: The query joined five selections of the area table with a union. Three of them used different amenity columns, so Spark picked the newest map features and counted them three times from the same shuffle.
Fix: The areas are selected once, and each area is stacked into one row per preset before ranking.
Effect: at 1 GB of input CPU 1066 -> 555 s, shuffle 1.51 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4146 -> 2012 s, shuffle 9.20 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.69 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 235 -> 202 MB; with hot keys, at 1 GB of input CPU 1042 -> 608 s, shuffle 1.49 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -68,14 +68,9 @@ def area_profile_report(spark: SparkSession, base: str) -> DataFrame:
                             "area_profile_report", cluster_by=["row_no"])
 
 
-def sorted_area_presets(spark: SparkSession, base: str) -> DataFrame:
-    """Positions of every area under the five sort presets of the profile page.
-
-    All presets are one union ranked together: a numeric and a text sort key
-    per row, numbered per preset with range-partitioned work.
-    """
-    m = final_area_master(spark, base)
-    night = "nightclub" if "nightclub" in m.columns else "bar"
+def preset_rows(areas: DataFrame) -> DataFrame:
+    """One row per area and sort preset, with a numeric and a text sort key; the areas are read once."""
+    night = "nightclub" if "nightclub" in areas.columns else "bar"
     null_num = F.lit(None).cast("double")
     null_txt = F.lit(None).cast("string")
     presets = [
@@ -85,12 +80,17 @@ def sorted_area_presets(spark: SparkSession, base: str) -> DataFrame:
         ("most_night_life", -F.col(night).cast("double"), null_txt),
         ("most_affordable", F.bround(F.col(CLASS_COL), 0).cast("double"), null_txt),
     ]
-    parts = [m.select(F.lit(p).alias("preset"), num.alias("_num"), txt.alias("_txt"), *KEYS)
-             for p, num, txt in presets]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
+    keys = [key for preset, num, txt in presets for key in (F.lit(preset), num, txt)]
+    return areas.select(F.stack(F.lit(len(presets)), *keys).alias("preset", "_num", "_txt"), *KEYS)
+
+
+def sorted_area_presets(spark: SparkSession, base: str) -> DataFrame:
+    """Positions of every area under the five sort presets of the profile page.
+
+    All presets are ranked together, numbered per preset with range-partitioned work.
+    """
+    m = final_area_master(spark, base)
     order = [F.col("_num").asc_nulls_last(), F.col("_txt").asc_nulls_last(), F.col("bezirk"),
              F.col("ortsteil")]
-    out = global_row_number(allp, order, group=["preset"], name="position")
+    out = global_row_number(preset_rows(m), order, group=["preset"], name="position")
     return out.select("preset", "position", *KEYS)

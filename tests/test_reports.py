@@ -28,6 +28,19 @@ def test_sorted_presets(spark, sf001):
         lambda a: (num(half_even(a.subdistrict_avg_mietspiegel_classification)), a.bezirk, a.ortsteil))
 
 
+def test_preset_rows_read_the_areas_once_and_keep_missing_values(spark, tmp_path):
+    """Invented areas, one of them without any value and one that comes twice."""
+    columns = f"bezirk string, ortsteil string, green_space long, schools long, bar long, {RP.CLASS_COL} double"
+    areas = [("Ost", "a", 3, 1, 7, 2.5), (None, "b", None, None, None, None), ("Ost", "a", 3, 1, 7, 2.5)]
+    spark.createDataFrame(areas, columns).write.parquet(f"{tmp_path}/areas")
+    found = RP.preset_rows(spark.read.parquet(f"{tmp_path}/areas"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    first = [("district", None, "ost"), ("most_green", -3.0, None), ("most_schools", -1.0, None),
+             ("most_night_life", -7.0, None), ("most_affordable", 2.0, None)]
+    want = [(*row, "Ost", "a") for row in first] * 2 + [(preset, None, None, None, "b") for preset, _, _ in first]
+    assert sorted(map(repr, map(tuple, found.collect()))) == sorted(map(repr, want))
+
+
 def test_profile_report_and_choices(spark, sf001):
     rows = RP.area_profile_report_df(spark, sf001).collect()
     assert sorted(r.row_no for r in rows) == list(range(1, len(rows) + 1))
