@@ -109,10 +109,13 @@ def pair_profiles_with_areas(profiles: DataFrame, areas: DataFrame, n_areas: int
     handful, fetched by one tiny distinct job), so the join is an equi-join.  A small area table is broadcast;
     above the limit, areas are salted into buckets and profiles replicated per
     bucket so that no cluster key lands in one task.  Profiles are few and short, so
-    they are dealt out by the number of their pairs, not by their own size.
+    they are dealt out by the number of their pairs, not by their own size.  Each gets a
+    number, ``profile``, that deals them out and stands for its columns in the ranking:
+    pairs with a broadcast area table are then ranked where they are made.  ``profiles``
+    must be stored, so that a repeated task gives the same numbers.
     """
     tasks = profiles.count() * n_areas // PAIRS_PER_TASK + 1
-    profiles = profiles.repartition(tasks, *PROFILE_COLS)
+    profiles = profiles.withColumn("profile", F.monotonically_increasing_id()).repartition(tasks, "profile")
     ids = sorted(r[0] for r in areas.select("k4_cluster").distinct().collect())
     p = profiles.withColumn("k4_cluster", F.explode(F.array(*[F.lit(i) for i in ids]).cast("array<int>")))
     if n_areas <= AREA_BROADCAST_LIMIT:
@@ -177,12 +180,11 @@ def recommend_profiles(profiles: DataFrame, areas: DataFrame, n_areas: int, k_ma
                        extra: list[str] | None = None) -> DataFrame:
     """Top ``k_max`` areas of the first non-empty tier for every profile.
 
-    ``extra`` area columns are carried to the result.
+    ``extra`` area columns are carried to the result, as is ``profile``, the number of the profile in this call.
     """
     pairs = pair_profiles_with_areas(profiles, areas, n_areas)
     est = F.col("rent_per_m2") * F.col("priced_m2").cast("double")
-    pairs = pairs.withColumn("est_monthly_rent", est)
-    pairs = pairs.withColumn("rent_to_income", F.try_divide(F.col("est_monthly_rent"), F.col("_income")))
+    pairs = pairs.withColumn("rent_to_income", F.try_divide(est, F.col("_income")))
     aff = F.coalesce(F.col("rent_to_income") <= F.col("threshold"), F.lit(False))
     pref = F.col("pref_all") | F.array_contains(F.col("pref_clusters"), F.col("k4_cluster"))
     pairs = pairs.withColumns({
@@ -190,12 +192,12 @@ def recommend_profiles(profiles: DataFrame, areas: DataFrame, n_areas: int, k_ma
         "level": R.tier_level(pref, aff, F.col("rent_to_income"), F.col("relax")),
     })
     order = R.rank_order()
-    w_tier = Window.partitionBy(*PROFILE_COLS, "level").orderBy(*order)
+    w_tier = Window.partitionBy("profile", "level").orderBy(*order)
     top = pairs.withColumn("_r", F.row_number().over(w_tier)).where(F.col("_r") <= k_max)
-    best = F.min("level").over(Window.partitionBy(*PROFILE_COLS))
+    best = F.min("level").over(Window.partitionBy("profile"))
     top = top.withColumn("_best", best).where(F.col("level") == F.col("_best"))
-    return top.select(*PROFILE_COLS, F.col("_r").cast("int").alias("rank"), *KEYS, "k4_cluster",
-                      "rent_per_m2", "est_monthly_rent", "rent_to_income", "score",
+    return top.select("profile", *PROFILE_COLS, F.col("_r").cast("int").alias("rank"), *KEYS, "k4_cluster",
+                      "rent_per_m2", est.alias("est_monthly_rent"), "rent_to_income", "score",
                       R.tier_note(F.col("level")).alias("note"), *(extra or []))
 
 
@@ -220,7 +222,7 @@ def answers_for(requests: DataFrame, areas: DataFrame, extra: list[str] | None =
     else:
         ranked = recommend_profiles(profiles, areas, n_areas, k, extra)
     row = F.struct("rank", *KEYS, "k4_cluster", "rent_per_m2", "est_monthly_rent", "rent_to_income", "score", "note", *(extra or []))
-    whole = ranked.groupBy(*PROFILE_COLS).agg(F.sort_array(F.collect_list(row)).alias("answer"))
+    whole = ranked.groupBy("profile", *PROFILE_COLS).agg(F.sort_array(F.collect_list(row)).alias("answer"))
     return req.select("request_id", "k", *PROFILE_COLS).join(whole, PROFILE_COLS).select(
         "request_id", F.filter("answer", lambda area: area["rank"] <= F.col("k")).alias("answer"))
 

@@ -107,3 +107,17 @@ def test_pairs_of_profiles_and_areas_are_spread_over_tasks(spark, monkeypatch):
     pairs = RC.pair_profiles_with_areas(profiles, areas, 100)
     per_task = [r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 5000
+
+
+def test_pairs_are_ranked_without_another_shuffle(spark, monkeypatch):
+    """Profiles are dealt out once; their many pairs stay where they are made."""
+    monkeypatch.setattr(RC, "PAIRS_PER_TASK", 4)
+    areas = spark.createDataFrame(BASE, AREAS)
+    profiles = spark.createDataFrame([(m, t, False, [0], True) for m in (1, 2) for t in (0.30, 0.39)], PROFILE)
+    top = RC.recommend_profiles(profiles, areas, len(BASE), 5)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    got = sorted((r.priced_m2, r.threshold, r.rank, r.ortsteil, r.note) for r in top.collect())
+    assert got == [(1, 0.30, 1, "a34", "relaxed_threshold_0.35"), (1, 0.39, 1, "a34", "exact_match"), (1, 0.39, 2, "a38", "exact_match"),
+                   (2, 0.30, 1, "a34", "no_affordable_in_cluster"), (2, 0.30, 2, "a38", "no_affordable_in_cluster"),
+                   (2, 0.39, 1, "a34", "no_affordable_in_cluster"), (2, 0.39, 2, "a38", "no_affordable_in_cluster")]
